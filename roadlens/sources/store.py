@@ -1,0 +1,65 @@
+"""A folder of table versions with a commit log, written and read only through Spark.
+
+Layout under the store path::
+
+    data/version=N/   the table as of version N (Parquet)
+    log/version=N/    one row: version, last_feed_seq, written after data/version=N
+
+A version exists once its log entry exists. A run that stops after writing data
+but before its log entry leaves nothing visible; the next run recomputes the same
+version number and overwrites the partial data. Every read goes to storage, so
+each version also cuts the lineage of the one before.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Commit:
+    version: int
+    last_feed_seq: int
+
+
+class VersionedStore:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def _log(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version long, last_feed_seq long").parquet(f"{self.path}/log")
+        except AnalysisException:
+            return None
+
+    def latest(self) -> Commit | None:
+        log = self._log()
+        if log is None:
+            return None
+        row = log.orderBy(F.desc("version")).select("version", "last_feed_seq").first()
+        return None if row is None else Commit(int(row.version), int(row.last_feed_seq))
+
+    def read(self, version: int) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path}/data/version={version}")
+
+    def write_data(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
+
+    def write_log(self, commit: Commit) -> None:
+        row = self.spark.createDataFrame(
+            [(commit.version, commit.last_feed_seq)], "version long, last_feed_seq long"
+        )
+        row.select("last_feed_seq").coalesce(1).write.mode("overwrite").parquet(f"{self.path}/log/version={commit.version}")
+
+    def commit(self, df: DataFrame, last_feed_seq: int) -> Commit:
+        head = self.latest()
+        version = 0 if head is None else head.version + 1
+        self.write_data(df, version)
+        commit = Commit(version, int(last_feed_seq))
+        self.write_log(commit)
+        return commit
