@@ -56,9 +56,13 @@ def parse_timestamp(text: Column | str) -> Column:
         return F.regexp_extract(t, TIMESTAMP_TEXT, i)
 
     fraction = F.rpad(F.substring(part(7), 1, 6), 6, "0")
-    seconds = F.concat(part(6), F.lit("."), fraction).cast("decimal(8,6)")
+    seconds = F.concat(part(6), F.lit("."), fraction).try_cast("decimal(8,6)")
     stamp = F.try_make_timestamp_ntz(
-        part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-        part(4).cast("int"), part(5).cast("int"), seconds,
+        part(1).try_cast("int"),
+        part(2).try_cast("int"),
+        part(3).try_cast("int"),
+        part(4).try_cast("int"),
+        part(5).try_cast("int"),
+        seconds,
     )
     return F.when(t.rlike(TIMESTAMP_TEXT), stamp)
