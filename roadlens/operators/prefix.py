@@ -13,9 +13,12 @@ def running_max_before(
     value: str,
     block: Column,
     name: str,
+    include_current: bool = False,
 ) -> DataFrame:
     """Add ``name``: the max of ``value`` over earlier rows of the same partition.
 
+    With ``include_current`` the row itself counts as well.
+
     "Earlier" follows ``order``, which must be a total order within a partition.
     ``block`` must be non-decreasing along ``order`` (for example a time bucket of
     the first order column). The max over earlier *blocks* comes from a window over
@@ -27,7 +30,8 @@ def running_max_before(
     per_block = blocked.groupBy(*partition, "_blk").agg(F.max(value).alias("_bmax"))
     w_blocks = Window.partitionBy(*partition).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     prior_blocks = per_block.select(*partition, "_blk", F.max("_bmax").over(w_blocks).alias("_prior"))
-    w_rows = Window.partitionBy(*partition, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    last = 0 if include_current else -1
+    w_rows = Window.partitionBy(*partition, "_blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, last)
     within = blocked.withColumn("_within", F.max(value).over(w_rows))
     joined = within.join(prior_blocks, [*partition, "_blk"], "left")
     return joined.withColumn(name, F.greatest("_prior", "_within")).drop("_blk", "_prior", "_within")
