@@ -66,3 +66,18 @@ def parse_timestamp(text: Column | str) -> Column:
         seconds,
     )
     return F.when(t.rlike(TIMESTAMP_TEXT), stamp)
+
+
+def as_event_time(c: Column | str) -> Column:
+    """A zone-less timestamp as an instant (read as UTC), for watermarks and windows.
+
+    Structured Streaming watermarks need instants; this conversion does not depend
+    on the session time zone.
+    """
+    return F.timestamp_micros(epoch_micros(c))
+
+
+def from_event_time(c: Column | str) -> Column:
+    """Back from an instant to the zone-less wall-clock time it was made from."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), epoch)
