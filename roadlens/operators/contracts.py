@@ -62,3 +62,25 @@ def split_valid(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame
         marked.where(F.size("broken_rules") == 0).drop("broken_rules"),
         marked.where(F.size("broken_rules") > 0),
     )
+
+
+class ContractError(ValueError):
+    """Raised when a table breaks its contract; nothing has been written."""
+
+
+def validated_write(df: DataFrame, contract: Contract, path: str, mode: str = "overwrite", return_rejected: bool = False):
+    """Write ``df`` only if every row meets ``contract``.
+
+    The check is one aggregate over ``df``; on failure nothing is written and either
+    a ``ContractError`` naming the broken rules is raised or, with
+    ``return_rejected``, the failing rows are returned (with ``broken_rules``).
+    Returns ``None`` after a successful write.
+    """
+    violations = contract_violations(df, contract).collect()
+    if violations:
+        if return_rejected:
+            return split_valid(df, contract)[1]
+        detail = ", ".join(f"{v.column_name}:{v.rule} ({v.failing_rows} rows)" for v in violations)
+        raise ContractError(f"{contract.name}: {detail}")
+    df.write.mode(mode).parquet(path)
+    return None

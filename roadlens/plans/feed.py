@@ -30,7 +30,7 @@ from roadlens.operators.lookup import bounded_broadcast
 from roadlens.schemas import FEED_VALUE_COLUMNS, MERGED_COLUMNS, SUMMARY_CONTRACTS
 from roadlens.session import job_folder
 from roadlens.sources import tables
-from roadlens.sources.store import Commit, VersionedStore
+from roadlens.sources.changelog import ChangeLogTable, Commit
 
 
 def deliveries(feed: DataFrame) -> DataFrame:
@@ -98,26 +98,27 @@ def state_counts_after_feed(accidents: DataFrame, feed: DataFrame, centroids: Da
 # --- merging in runs that can stop and resume ----------------------------------------
 
 
-def start_store(store: VersionedStore, accidents: DataFrame) -> Commit:
-    """Version 0 of a merge store: the stored accidents as versions, one per id."""
-    head = store.latest()
+def start_store(table: ChangeLogTable, accidents: DataFrame) -> Commit:
+    """Start a merge table from the stored accidents (one version per id): run 0."""
+    head = table.latest_commit()
     if head is not None:
         return head
-    return store.commit(winning_versions(base_versions(accidents, keep_other=True)), last_feed_seq=-1)
+    table.write_base(winning_versions(base_versions(accidents, keep_other=True)))
+    return table.commit(0, -1)
 
 
-def apply_feed_run(store: VersionedStore, feed: DataFrame, max_deliveries: int | None = None) -> Commit:
+def apply_feed_run(table: ChangeLogTable, feed: DataFrame, max_deliveries: int | None = None) -> Commit:
     """Apply the next deliveries after the last committed one, and commit.
 
     A run takes deliveries in ``feed_seq`` order, at most ``max_deliveries`` of
-    them, merges them into the latest version and writes the next version with the
-    last applied ``feed_seq``. Deliveries with an invalid operation are written to
-    the store's quarantine folder. A run that stops before its commit leaves the
-    store unchanged; the next run starts again from the last commit.
+    them, and writes only their versions (as the table's next change batch) and
+    their invalid ones (to the quarantine folder), then its commit entry with the
+    last applied ``feed_seq``. A run that stops before its commit leaves nothing
+    visible; the next run starts again from the last commit under the same number.
     """
-    head = store.latest()
+    head = table.latest_commit()
     if head is None:
-        raise ValueError("start the store with start_store() first")
+        raise ValueError("start the table with start_store() first")
     pending = feed.where(F.col("feed_seq") > F.lit(head.last_feed_seq))
     seqs = pending.select("feed_seq").distinct()
     if max_deliveries is not None:
@@ -125,31 +126,29 @@ def apply_feed_run(store: VersionedStore, feed: DataFrame, max_deliveries: int |
     cut = seqs.agg(F.max("feed_seq").alias("cut")).first().cut
     if cut is None:
         return head
+    run = head.batch + 1
     batch = pending.where(F.col("feed_seq") <= F.lit(cut))
-    state = store.read(head.version)
-    merged = winning_versions(state.unionByName(feed_versions(batch, keep_other=True)))
-    invalid = feed_invalid_rows(batch)
-    invalid.write.mode("overwrite").parquet(f"{store.path}/quarantine/version={head.version + 1}")
-    return store.commit(merged, last_feed_seq=cut)
+    table.append(feed_versions(batch, keep_other=True), run)
+    feed_invalid_rows(batch).write.mode("overwrite").parquet(f"{table.path}/quarantine/batch={run}")
+    return table.commit(run, cut)
 
 
 def merge_in_runs(
-    store: VersionedStore, accidents: DataFrame, feed: DataFrame, max_deliveries: int | None = None
+    table: ChangeLogTable, accidents: DataFrame, feed: DataFrame, max_deliveries: int | None = None
 ) -> DataFrame:
     """Run :func:`apply_feed_run` until the feed is used up; return the merged rows."""
-    head = start_store(store, accidents)
+    head = start_store(table, accidents)
     while True:
-        nxt = apply_feed_run(store, feed, max_deliveries)
+        nxt = apply_feed_run(table, feed, max_deliveries)
         if nxt == head:
             break
         head = nxt
-    return surviving(store.read(head.version))
+    return table.read()
 
 
-def stored_accidents(store: VersionedStore) -> DataFrame:
-    """The full merged accidents table of the latest version (46 columns + revision)."""
-    head = store.latest()
-    return full_rows(store.read(head.version))
+def stored_accidents(table: ChangeLogTable) -> DataFrame:
+    """The full merged accidents table (46 columns + revision)."""
+    return full_rows(table.winners())
 
 
 # --- rewriting only the summary years a merge touched --------------------------------
@@ -197,23 +196,17 @@ def _version_and_year(df: DataFrame, suffix: str) -> DataFrame:
     )
 
 
-def touched_years(before: DataFrame, after: DataFrame, ids: DataFrame) -> DataFrame:
-    """Years of ids whose winning version changed: the old row's year and the new row's.
-
-    Only ids in ``ids`` (those the applied deliveries name) can change, so both
-    versions are cut down to them before the comparison.
-    """
-    keep = bounded_broadcast(ids.select("id").distinct())
-    b = _version_and_year(before.join(keep, "id", "left_semi"), "b")
-    a = _version_and_year(after.join(keep, "id", "left_semi"), "a")
-    changed = a.join(b, "id", "full_outer").where(~F.col("va").eqNullSafe(F.col("vb")))
+def touched_years(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Years of ids whose winning version changed: the old row's year and the new row's."""
+    changed = _version_and_year(after, "a").join(_version_and_year(before, "b"), "id", "full_outer")
+    changed = changed.where(~F.col("va").eqNullSafe(F.col("vb")))
     years = changed.select(F.explode(F.array_compact(F.array("yb", "ya"))).alias("s"))
     return years.select(F.col("s.y").alias("year")).distinct()
 
 
 def incremental_summary_refresh(
     spark: SparkSession,
-    store_path: str,
+    table_path: str,
     summaries_path: str,
     accidents: DataFrame,
     feed: DataFrame,
@@ -221,22 +214,25 @@ def incremental_summary_refresh(
 ) -> DataFrame:
     """Merge the feed, then rewrite only the touched years of the stored summaries.
 
-    On first use the store is started from ``accidents`` and the summaries are
-    built in full from it. Returns the touched years.
+    On first use the table is started from ``accidents`` and the summaries are built
+    in full from it. Only the ids named by the applied deliveries can change, so the
+    before/after comparison reads just those ids. Returns the touched years.
     """
-    store = VersionedStore(spark, store_path)
-    fresh = store.latest() is None
-    head = start_store(store, accidents)
+    table = ChangeLogTable(spark, table_path)
+    fresh = table.latest_commit() is None
+    head = start_store(table, accidents)
     if fresh:
-        write_summaries(surviving(store.read(head.version)), centroids, summaries_path)
-    nxt = apply_feed_run(store, feed)
+        write_summaries(table.read(), centroids, summaries_path)
+    nxt = apply_feed_run(table, feed)
     if nxt == head:
         return spark.createDataFrame([], "year long")
-    applied = feed.where((F.col("feed_seq") > head.last_feed_seq) & (F.col("feed_seq") <= nxt.last_feed_seq))
-    years = touched_years(store.read(head.version), store.read(nxt.version), applied)
-    years.write.mode("overwrite").parquet(f"{store.path}/touched/version={nxt.version}")
-    years = spark.read.parquet(f"{store.path}/touched/version={nxt.version}")
-    write_summaries(surviving(store.read(nxt.version)), centroids, summaries_path, years)
+    ids = spark.read.parquet(f"{table.path}/changes/batch={nxt.batch}").select("id")
+    years = touched_years(
+        table.winners(before_batch=nxt.batch, ids=ids), table.winners(before_batch=nxt.batch + 1, ids=ids)
+    )
+    years.write.mode("overwrite").parquet(f"{table.path}/touched/batch={nxt.batch}")
+    years = spark.read.parquet(f"{table.path}/touched/batch={nxt.batch}")
+    write_summaries(table.read(), centroids, summaries_path, years)
     return years
 
 
@@ -279,9 +275,9 @@ def feed_merge_resume_job(spark: SparkSession, root: str, runs: int = 4) -> Data
     """Merge the feed in ``runs`` runs of equal size into a new store; return the result."""
     feed = tables.feed(spark, root)
     n = feed.select("feed_seq").distinct().count()
-    store = VersionedStore(spark, job_folder(spark, "feed-merge"))
+    table = ChangeLogTable(spark, job_folder(spark, "feed-merge"))
     per_run = max(1, -(-n // runs))
-    return merge_in_runs(store, tables.accidents(spark, root), feed, per_run).select(*MERGED_COLUMNS)
+    return merge_in_runs(table, tables.accidents(spark, root), feed, per_run).select(*MERGED_COLUMNS)
 
 
 def incremental_summary_refresh_job(spark: SparkSession, root: str) -> DataFrame:

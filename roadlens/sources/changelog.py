@@ -3,17 +3,22 @@
 Layout under the table path::
 
     base/              versions of every id at the start (one winning version each)
-    changes/batch=N/   versions delivered by micro-batch N
+    changes/batch=N/   versions delivered by micro-batch (or run) N
+    log/batch=N/       optional commit entry of run N: the last applied feed_seq
 
 Writing a micro-batch costs only that batch: its versions go to their own folder,
 overwritten if the batch is replayed after a restart, so a replay never doubles
 anything. Reading takes the greatest version per id across base and changes (see
 ``roadlens.operators.merge``); because that is idempotent, a delivery written twice
-still counts once. ``compact`` folds the changes into a new base.
+still counts once. When runs commit through ``commit`` (rather than a stream checkpoint), readers only
+see changes up to the last committed run, so a run that stopped before its commit
+entry leaves nothing visible and is redone under the same number.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +27,12 @@ from roadlens.operators.lookup import bounded_broadcast
 from roadlens.operators.merge import surviving, winning_versions
 
 
+@dataclass(frozen=True)
+class Commit:
+    batch: int
+    last_feed_seq: int
+
+
 class ChangeLogTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -40,11 +51,29 @@ class ChangeLogTable:
     def append(self, versions: DataFrame, batch_id: int) -> None:
         versions.write.mode("overwrite").parquet(f"{self.path}/changes/batch={int(batch_id)}")
 
+    def commit(self, batch_id: int, last_feed_seq: int) -> Commit:
+        """Record run ``batch_id`` as applied up to ``last_feed_seq``."""
+        row = self.spark.createDataFrame([(int(last_feed_seq),)], "last_feed_seq long")
+        row.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/log/batch={int(batch_id)}")
+        return Commit(int(batch_id), int(last_feed_seq))
+
+    def latest_commit(self) -> Commit | None:
+        try:
+            log = self.spark.read.schema("batch int, last_feed_seq long").parquet(f"{self.path}/log")
+        except AnalysisException:
+            return None
+        row = log.orderBy(F.desc("batch")).first()
+        return None if row is None else Commit(int(row.batch), int(row.last_feed_seq))
+
     def _changes(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.path}/changes")
+            changes = self.spark.read.parquet(f"{self.path}/changes")
         except AnalysisException:
             return None
+        head = self.latest_commit()
+        if head is not None:
+            changes = changes.where(F.col("batch") <= F.lit(head.batch))
+        return changes
 
     def versions(self, before_batch: int | None = None) -> DataFrame:
         base = self.spark.read.parquet(f"{self.path}/base")

@@ -13,34 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.schemas import ACCIDENTS_SCHEMA
-from roadlens.sources.csv_lines import accepted_records
+from roadlens.sources.csv_lines import accepted_records, read_whole_files, whole_file_lines
 from roadlens.streaming.feed import run_to_end
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``(file_name, line_no, line)`` from ``(file_name, value)`` whole-file rows."""
-    pieces = files.select("file_name", F.posexplode(F.split("value", "\n")).alias("pos", "line"), "value")
-    last_empty = (F.col("line") == F.lit("")) & F.col("value").endswith("\n")
-    n = F.size(F.split("value", "\n"))
-    kept = pieces.where(~(last_empty & (F.col("pos") == n - 1)))
-    return kept.select(
-        "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
-    )
-
-
 def run_csv_file_ingest(spark: SparkSession, landing: str, table_path: str, rejected_path: str, checkpoint: str) -> None:
-    stream = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .load(landing)
-        .select(F.col("_metadata.file_path").alias("file_name"), "value")
-    )
+    stream = read_whole_files(spark.readStream, landing)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = accepted_records(file_lines(batch))
+        accepted, rejected = accepted_records(whole_file_lines(batch))
         accepted.write.mode("overwrite").parquet(f"{table_path}/batch={int(batch_id)}")
         rejected.write.mode("overwrite").parquet(f"{rejected_path}/batch={int(batch_id)}")
 

@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from roadlens.plans import feed, summaries
 from roadlens.sources import tables
-from roadlens.sources.store import VersionedStore
+from roadlens.sources.changelog import ChangeLogTable
 from tests.conftest import assert_same_rows, duck, spark_rows, tables_dir
 
 SETS = ["sf0.001", "odd"]
@@ -35,22 +35,26 @@ def test_runs_equal_one_merge(spark, tmp_path, per_run):
     folder = tables_dir("odd")
     acc, fd = tables.accidents(spark, folder), tables.feed(spark, folder)
     fd = fd.where(F.col("feed_seq") <= 40)
-    store = VersionedStore(spark, str(tmp_path / "store"))
-    got = feed.merge_in_runs(store, acc, fd, per_run)
+    table = ChangeLogTable(spark, str(tmp_path / "store"))
+    got = feed.merge_in_runs(table, acc, fd, per_run)
     assert spark_rows(got) == spark_rows(feed.feed_upsert_merge(acc, fd))
 
 
 def test_stop_before_commit_is_invisible(spark, tmp_path):
     folder = tables_dir("odd")
     acc, fd = tables.accidents(spark, folder), tables.feed(spark, folder)
-    store = VersionedStore(spark, str(tmp_path / "store"))
-    head = feed.start_store(store, acc)
-    first = feed.apply_feed_run(store, fd, 30)
-    # A run that wrote its data but stopped before the commit entry.
-    store.write_data(store.read(first.version).limit(3), first.version + 1)
-    assert store.latest() == first
-    got = feed.merge_in_runs(store, acc, fd, 40)
-    assert head.version == 0
+    table = ChangeLogTable(spark, str(tmp_path / "store"))
+    head = feed.start_store(table, acc)
+    first = feed.apply_feed_run(table, fd, 30)
+    before = spark_rows(table.read())
+    # A run that wrote its changes but stopped before its commit entry.
+    from roadlens.operators.merge import feed_versions
+
+    table.append(feed_versions(fd.where(F.col("feed_seq") > first.last_feed_seq).limit(5)), first.batch + 1)
+    assert table.latest_commit() == first
+    assert spark_rows(table.read()) == before
+    got = feed.merge_in_runs(table, acc, fd, 40)
+    assert head.batch == 0
     assert spark_rows(got) == spark_rows(feed.feed_upsert_merge(acc, fd))
 
 
@@ -74,9 +78,9 @@ def test_refresh_equals_rebuild(spark, tmp_path):
 def test_full_rows_keep_other_columns(spark, tmp_path):
     folder = tables_dir("sf0.001")
     acc, fd = tables.accidents(spark, folder), tables.feed(spark, folder)
-    store = VersionedStore(spark, str(tmp_path / "store"))
-    feed.merge_in_runs(store, acc, fd)
-    full = feed.stored_accidents(store)
+    table = ChangeLogTable(spark, str(tmp_path / "store"))
+    feed.merge_in_runs(table, acc, fd)
+    full = feed.stored_accidents(table)
     assert full.count() == feed.feed_upsert_merge(acc, fd).count()
     corrected = full.join(acc.select("id", F.col("description").alias("d0")).distinct(), "id").where(
         F.col("revision") > 1

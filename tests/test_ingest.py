@@ -157,3 +157,30 @@ def test_clustered_round_trip(spark, tmp_path):
 
     only = clustered_scan(spark, str(tmp_path / "c"), [" TX", None])
     assert spark_rows(only) == spark_rows(acc.where("state = ' TX' OR state IS NULL"))
+
+
+def test_export_files_on_disk(spark, tmp_path):
+    good = ",".join(["A-1", "S", "2", "2020-01-01 00:00:00"] + [""] * 25 + ["0"] * 13 + ["Night"] * 4)
+    # Export files made up for the test, with Windows line ends in one of them.
+    (tmp_path / "e1.csv").write_text("a,b\r\n" + good + "\r\n")
+    (tmp_path / "e2.csv").write_text("header\n" + good + "\n" + good)
+    lines = csv_lines.export_file_lines(spark, str(tmp_path))
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no) for r in lines.collect())
+    assert got == [("e1.csv", 1), ("e1.csv", 2), ("e2.csv", 1), ("e2.csv", 2), ("e2.csv", 3)]
+    accepted, rejected = csv_lines.accepted_records(lines)
+    assert accepted.count() == 3 and rejected.count() == 0
+
+
+def test_validated_write(spark, tmp_path):
+    from roadlens.operators.contracts import ContractError, validated_write
+    from roadlens.schemas import WEATHER_CONTRACT
+
+    # Summary rows made up for the test; the second lacks its year.
+    df = spark.createDataFrame([(2020, "Rain", 2, 1.0), (None, "Fog", 1, 1.0)], "year long, condition string, count long, perc double")
+    with pytest.raises(ContractError):
+        validated_write(df, WEATHER_CONTRACT, str(tmp_path / "w"))
+    assert not (tmp_path / "w").exists()
+    rejected = validated_write(df, WEATHER_CONTRACT, str(tmp_path / "w"), return_rejected=True)
+    assert [r.condition for r in rejected.collect()] == ["Fog"]
+    validated_write(df.where("year IS NOT NULL"), WEATHER_CONTRACT, str(tmp_path / "w"))
+    assert spark.read.parquet(str(tmp_path / "w")).count() == 1
