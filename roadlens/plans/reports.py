@@ -1,4 +1,4 @@
-"""Report views over the yearly summaries: what the dashboard charts show.
+"""Report views over the yearly summaries: the inputs of line charts and a map.
 
 * ``report_totals``, ``report_locations``, ``report_weather`` -- line-chart inputs
   without the incomplete last year (2023 by default); the weather view also drops
