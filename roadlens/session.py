@@ -39,11 +39,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     fresh folder is created and set, which is what tests rely on.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        try:
-            root = spark.sparkContext.getCheckpointDir()
-        except Exception:
-            root = None
+    context_dir = spark.sparkContext.getCheckpointDir()
+    if root and not context_dir:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or context_dir
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
