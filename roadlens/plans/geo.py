@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import haversine_km, haversine_sql
 from roadlens.functions.time import year_of
 from roadlens.operators.aggregates import count_by_keys
-from roadlens.operators.lookup import bounded_broadcast
+from roadlens.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast
 from roadlens.sources import tables
 
 # Above this many centre points the nearest-centre search is refused: every
-# accident is compared with every centre.
+# occupied grid cell is compared with every centre.
 MAX_CENTROIDS = 10_000
 
 
@@ -39,42 +41,94 @@ def accidents_far_from_state(accidents: DataFrame, centroids: DataFrame, limit_k
     return far.dropDuplicates(["id"])
 
 
-def nearest_centroid_mismatch(accidents: DataFrame, centroids: DataFrame) -> DataFrame:
-    """Distinct accidents whose nearest state centre is not their recorded state.
+def _nearest(lat, lng, centres):
+    """The (code, distance) of the closest centre in an array sorted by code.
 
-    The centre table is folded into one row holding a sorted array (its size is
-    checked first) and broadcast to every task; each accident then scans that
-    array with a built-in ``aggregate``, so no accident-by-centre pairs are ever
-    materialised. Ties go to the smaller state code because the array is sorted
-    by code and only a strictly closer centre replaces the current best.
+    Only a strictly closer centre replaces the current best, so ties go to the
+    smaller code.
+    """
+    start = F.struct(F.lit(None).cast("string").alias("code"), F.lit(None).cast("double").alias("d"))
+
+    def step(best, c):
+        d = haversine_km(lat, lng, c["lat"], c["lon"])
+        closer = best["d"].isNull() | (d < best["d"])
+        return F.when(closer, F.struct(c["code"].alias("code"), d.alias("d"))).otherwise(best)
+
+    return F.aggregate(centres, start, step)
+
+
+def candidate_centres(points: DataFrame, centroids: DataFrame, cell: float = 1.0) -> DataFrame:
+    """Per grid cell that holds points, the centres that can be nearest to any of them.
+
+    For a point p in a cell with centre m and radius R (the distance from m to the
+    cell's farthest corner, plus a margin), every centre c satisfies
+    d(m, c) - R <= d(p, c) <= d(m, c) + R. A centre whose lower bound exceeds the
+    smallest upper bound can never be nearest, so it is dropped; the kept list is
+    exact and usually holds a few centres instead of all of them. The work depends
+    on the number of occupied cells (at most 64,800 for 1-degree cells), not on
+    the number of accidents.
     """
     n = centroids.limit(MAX_CENTROIDS + 1).count()
     if n > MAX_CENTROIDS:
         raise ValueError(f"more than {MAX_CENTROIDS} centre points")
     packed = centroids.agg(
-        F.array_sort(F.collect_list(F.struct(F.col("state").alias("code"), "lat", "lon"))).alias("_centres")
-    ).withColumn("_k", F.lit(1))
+        F.array_sort(F.collect_list(F.struct(F.col("state").alias("code"), "lat", "lon"))).alias("centres")
+    )
+    cells = points.select(
+        F.floor(F.col("start_lat") / F.lit(cell)).alias("cy"), F.floor(F.col("start_lng") / F.lit(cell)).alias("cx")
+    ).distinct()
+    lo_lat, lo_lng = F.col("cy") * F.lit(cell), F.col("cx") * F.lit(cell)
+    mid_lat, mid_lng = lo_lat + F.lit(cell / 2), lo_lng + F.lit(cell / 2)
+    corners = [(lo_lat, lo_lng), (lo_lat + F.lit(cell), lo_lng), (lo_lat, lo_lng + F.lit(cell)),
+               (lo_lat + F.lit(cell), lo_lng + F.lit(cell))]
+    radius = F.greatest(*[haversine_km(mid_lat, mid_lng, a, b) for a, b in corners]) * F.lit(1.01) + F.lit(1e-6)
+    one = F.lit(1).alias("_k")
+    cells = cells.select("*", one).join(F.broadcast(packed.select("*", one)), "_k").drop("_k")
+    # Distances from the cell's middle are computed once per centre and cell, then
+    # the bounds are read off them.
+    measured = cells.select(
+        "cy",
+        "cx",
+        radius.alias("r"),
+        F.transform("centres", lambda c: F.struct(c.alias("c"), haversine_km(mid_lat, mid_lng, c["lat"], c["lon"]).alias("d"))).alias("m"),
+    )
+    bounded = measured.select("cy", "cx", "r", "m", (F.array_min(F.transform("m", lambda x: x["d"])) + F.col("r")).alias("u"))
+    kept = F.transform(F.filter("m", lambda x: x["d"] - F.col("r") <= F.col("u")), lambda x: x["c"])
+    return bounded.select("cy", "cx", kept.alias("candidates"))
+
+
+def grid_cells_bound(cell: float) -> int:
+    """The number of grid cells on the globe: an upper bound on occupied cells."""
+    return int(math.ceil(180.0 / cell) + 1) * int(math.ceil(360.0 / cell) + 1)
+
+
+def nearest_centroid_mismatch(accidents: DataFrame, centroids: DataFrame, cell: float = 1.0) -> DataFrame:
+    """Distinct accidents whose nearest state centre is not their recorded state.
+
+    Each accident is compared only with the candidate centres of its grid cell
+    (:func:`candidate_centres`), a short list broadcast to every task; the result
+    equals comparing it with every centre, ties going to the smaller state code.
+    """
     pts = (
         accidents.where(F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull())
         .select("id", "state", "start_lat", "start_lng")
         .dropDuplicates(["id"])
-        .withColumn("_k", F.lit(1))
-        .join(F.broadcast(packed), "_k")
+        .withColumn("cy", F.floor(F.col("start_lat") / F.lit(cell)))
+        .withColumn("cx", F.floor(F.col("start_lng") / F.lit(cell)))
     )
-    start = F.struct(F.lit(None).cast("string").alias("code"), F.lit(None).cast("double").alias("d"))
-
-    def step(best, c):
-        d = haversine_km(F.col("start_lat"), F.col("start_lng"), c["lat"], c["lon"])
-        closer = best["d"].isNull() | (d < best["d"])
-        return F.when(closer, F.struct(c["code"].alias("code"), d.alias("d"))).otherwise(best)
-
-    nearest = F.aggregate("_centres", start, step)
-    out = pts.select("id", "state", nearest.alias("n"))
+    cand = candidate_centres(pts, centroids, cell)
+    # One row per occupied grid cell: the globe bounds that count, so the table is
+    # broadcast outright when the bound is small, and only after a count otherwise.
+    cand = F.broadcast(cand) if grid_cells_bound(cell) <= MAX_BROADCAST_ROWS else bounded_broadcast(cand)
+    located = pts.join(cand, ["cy", "cx"])
+    out = located.select("id", "state", _nearest(F.col("start_lat"), F.col("start_lng"), F.col("candidates")).alias("n"))
     return out.where(~F.col("state").eqNullSafe(F.col("n.code"))).select(
         "id", "state", F.col("n.code").alias("nearest_state"), F.col("n.d").alias("distance_km")
     )
 
 
+
+
 def accident_hotspot_kmeans(accidents: DataFrame, k: int = 8, seed: int = 7, max_iter: int = 30) -> DataFrame:
     """Cluster start points into ``k`` hotspots with Spark ML's k-means.
 
