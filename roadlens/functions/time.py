@@ -13,7 +13,7 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def year_of(c: Column | str) -> Column:
+def extract_year(c: Column | str) -> Column:
     """Calendar year of a zone-less timestamp, as written; null stays null."""
     return F.year(_col(c)).cast("long")
 

@@ -13,19 +13,34 @@ from pyspark.sql import functions as F
 from roadlens.schemas import Contract
 
 
-def _checks(df: DataFrame, contract: Contract) -> list[tuple[str, str, Column]]:
-    """``(column, rule, row_fails)`` for every rule that applies to ``df``."""
+Check = tuple[str, str, Column]
+
+
+def check_required(df: DataFrame, contract: Contract) -> list[Check]:
+    """A required column must exist and be non-null in every row."""
+    present = set(df.columns)
+    return [(c, "required", F.col(c).isNull() if c in present else F.lit(True)) for c in contract.required]
+
+
+def check_types(df: DataFrame, contract: Contract) -> list[Check]:
+    """A typed column must have exactly its type (an int does not pass as a long)."""
     types = {f.name: f.dataType for f in df.schema.fields}
-    out = []
-    for c in contract.required:
-        out.append((c, "required", F.col(c).isNull() if c in types else F.lit(True)))
-    for c, t in contract.types.items():
-        if c in types and types[c] != t:
-            out.append((c, "type", F.lit(True)))
-    for c, values in contract.enums.items():
-        if c in types:
-            out.append((c, "enum", F.col(c).isNotNull() & ~F.col(c).isin(values)))
-    return out
+    return [(c, "type", F.lit(True)) for c, t in contract.types.items() if c in types and types[c] != t]
+
+
+def check_enum(df: DataFrame, contract: Contract) -> list[Check]:
+    """A non-null value of an enumerated column must be one of its values."""
+    present = set(df.columns)
+    return [
+        (c, "enum", F.col(c).isNotNull() & ~F.col(c).isin(values))
+        for c, values in contract.enums.items()
+        if c in present
+    ]
+
+
+def _checks(df: DataFrame, contract: Contract) -> list[Check]:
+    """``(column, rule, row_fails)`` for every rule that applies to ``df``."""
+    return check_required(df, contract) + check_types(df, contract) + check_enum(df, contract)
 
 
 def contract_violations(df: DataFrame, contract: Contract) -> DataFrame:

@@ -34,3 +34,23 @@ def slice_value(df: DataFrame, column: str, value) -> DataFrame:
 def sort_by(df: DataFrame, first: str, *then: str) -> DataFrame:
     """Ascending order, nulls last, with tie-breaking columns."""
     return df.orderBy(F.asc_nulls_last(first), *[F.asc_nulls_last(c) for c in then])
+
+
+def exclude_years(df: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Drop the given years; rows with a null year stay."""
+    return exclude_values(df, "year", years)
+
+
+def exclude_conditions(df: DataFrame, conditions: Iterable[str]) -> DataFrame:
+    """Drop rows whose condition equals one of ``conditions`` exactly."""
+    return exclude_values(df, "condition", conditions)
+
+
+def slice_year(df: DataFrame, year: int | None) -> DataFrame:
+    """The rows of one year; a null year selects nothing."""
+    return slice_value(df, "year", year)
+
+
+def sort_by_year(df: DataFrame, *then: str) -> DataFrame:
+    """Ascending by year (nulls last), then by the given columns."""
+    return sort_by(df, "year", *then)

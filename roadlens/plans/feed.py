@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.functions.time import days_between, year_of
+from roadlens.functions.time import days_between, extract_year
 from roadlens.operators.merge import (
     base_versions,
     feed_versions,
@@ -170,7 +170,7 @@ def write_summaries(facts: DataFrame, centroids: DataFrame, folder: str, years:
     """
     if years is not None:
         touched = bounded_broadcast(years.select(F.col("year").alias("_touched")))
-        facts = facts.join(touched, year_of("start_time").eqNullSafe(F.col("_touched")), "left_semi")
+        facts = facts.join(touched, extract_year("start_time").eqNullSafe(F.col("_touched")), "left_semi")
     for name, build in SUMMARY_BUILDERS.items():
         out = build(facts, centroids)
         (
@@ -192,7 +192,7 @@ def _version_and_year(df: DataFrame, suffix: str) -> DataFrame:
     return df.select(
         "id",
         F.struct("revision", "origin", "feed_seq").alias(f"v{suffix}"),
-        F.when(~F.col("is_delete"), F.struct(year_of("start_time").alias("y"))).alias(f"y{suffix}"),
+        F.when(~F.col("is_delete"), F.struct(extract_year("start_time").alias("y"))).alias(f"y{suffix}"),
     )
 
 

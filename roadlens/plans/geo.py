@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import haversine_km, haversine_sql
-from roadlens.functions.time import year_of
+from roadlens.functions.time import extract_year
 from roadlens.operators.aggregates import count_by_keys
 from roadlens.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast
 from roadlens.sources import tables
@@ -23,7 +23,7 @@ def grid_cell_counts(accidents: DataFrame, cell: float = 1.0) -> DataFrame:
         F.col("start_time").isNotNull() & F.col("start_lat").isNotNull() & F.col("start_lng").isNotNull()
     )
     cells = df.select(
-        year_of("start_time").alias("year"),
+        extract_year("start_time").alias("year"),
         F.floor(F.col("start_lat") / F.lit(cell)).cast("long").alias("cell_lat"),
         F.floor(F.col("start_lng") / F.lit(cell)).cast("long").alias("cell_lng"),
     )

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roadlens.operators.aggregates import distinct_values, series_by_category
 from roadlens.operators.density import density_grid
-from roadlens.operators.filters import exclude_values, slice_value, sort_by
+from roadlens.operators.filters import exclude_conditions, exclude_years, slice_year, sort_by_year
 from roadlens.plans import summaries
 from roadlens.sources import tables
 
@@ -40,11 +40,11 @@ DEFAULT_MAP_YEAR = 2023
 
 
 def report_totals(totals: DataFrame, excluded_years: Iterable[int] = INCOMPLETE_YEARS) -> DataFrame:
-    return sort_by(exclude_values(totals, "year", excluded_years), "year")
+    return sort_by_year(exclude_years(totals, excluded_years))
 
 
 def report_locations(locations: DataFrame, excluded_years: Iterable[int] = INCOMPLETE_YEARS) -> DataFrame:
-    return sort_by(exclude_values(locations, "year", excluded_years), "year", "location")
+    return sort_by_year(exclude_years(locations, excluded_years), "location")
 
 
 def report_weather(
@@ -52,12 +52,12 @@ def report_weather(
     excluded_years: Iterable[int] = INCOMPLETE_YEARS,
     excluded_conditions: Iterable[str] = FAIR_WEATHER,
 ) -> DataFrame:
-    kept = exclude_values(exclude_values(weather, "year", excluded_years), "condition", excluded_conditions)
-    return sort_by(kept, "year", "condition")
+    kept = exclude_conditions(exclude_years(weather, excluded_years), excluded_conditions)
+    return sort_by_year(kept, "condition")
 
 
 def report_heatmap(states: DataFrame, year: int | None = DEFAULT_MAP_YEAR) -> DataFrame:
-    return slice_value(states, "year", year)
+    return slice_year(states, year)
 
 
 def report_years(states: DataFrame) -> DataFrame:

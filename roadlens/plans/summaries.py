@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.labels import condition_tokens, is_present_label, tokens_sql
-from roadlens.functions.time import year_of
+from roadlens.functions.time import extract_year
 from roadlens.operators.aggregates import count_by_keys, share_of_partition, sum_by_keys
 from roadlens.operators.flags import flag_counts
 from roadlens.operators.lookup import lookup_centroid
@@ -29,12 +29,12 @@ from roadlens.sources import tables
 
 
 def with_year(df: DataFrame, source: str = "start_time") -> DataFrame:
-    return df.withColumn("year", year_of(source))
+    return df.withColumn("year", extract_year(source))
 
 
 def yearly_totals(accidents: DataFrame) -> DataFrame:
     """Rows per calendar year of ``start_time``; repeated rows count."""
-    return count_by_keys(accidents.select(year_of("start_time").alias("year")), "year")
+    return count_by_keys(accidents.select(extract_year("start_time").alias("year")), "year")
 
 
 def location_shares(accidents: DataFrame) -> DataFrame:
@@ -61,13 +61,18 @@ def label_counts(accidents: DataFrame, keys: list[str]) -> DataFrame:
     return kept.groupBy(*keys, F.col("weather_condition").alias("label")).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def explode_conditions(df: DataFrame, label: str = "label") -> DataFrame:
+    """One row per cleaned token of each row's label, in order, repeats kept."""
+    return df.select("*", F.explode(condition_tokens(label)).alias("condition"))
+
+
 def token_counts(labels: DataFrame, keys: list[str]) -> DataFrame:
     """Explode counted labels into tokens and sum per (keys, condition).
 
     Tokenising after counting makes the string work scale with the number of
     distinct labels, not with the number of accidents.
     """
-    exploded = labels.select(*keys, F.explode(condition_tokens("label")).alias("condition"), "rows")
+    exploded = explode_conditions(labels.select(*keys, "label", "rows"))
     return sum_by_keys(exploded, [*keys, "condition"], value="rows")
 
 

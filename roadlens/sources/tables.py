@@ -1,6 +1,6 @@
 """Table scans.
 
-Every job reads its inputs through :func:`read_table`, so the storage format is a
+Every job reads its inputs through :func:`table_scan`, so the storage format is a
 parameter: Parquet by default, or any Spark data source (for example a document
 store connector) given its format name and options. Scans are lazy; Catalyst prunes
 columns and pushes filters into them.
@@ -18,7 +18,7 @@ def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
 
-def read_table(
+def table_scan(
     spark: SparkSession,
     root: str | None,
     name: str,
@@ -42,19 +42,19 @@ def read_table(
 
 
 def accidents(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "accidents")
+    return table_scan(spark, root, "accidents")
 
 
 def centroids(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "state_centroids")
+    return table_scan(spark, root, "state_centroids")
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "accident_feed")
+    return table_scan(spark, root, "accident_feed")
 
 
 def csv_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "accident_csv_lines")
+    return table_scan(spark, root, "accident_csv_lines")
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

@@ -122,7 +122,7 @@ def test_infer_types(spark, lines):
         else:
             t = "string"
         want.append((pos, name, t))
-    assert spark_rows(csv_lines.infer_column_types(sdf)) == rows_of(want)
+    assert spark_rows(csv_lines.infer_types(sdf)) == rows_of(want)
 
 
 def test_csv_edge_cases(spark, tmp_path):
