@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.time import month_start
+from roadlens.operators.aggregates import share_of_partition
 from roadlens.plans.approx import uniform_key
 from roadlens.schemas import FLAG_COLUMNS
 from roadlens.sources import tables
@@ -128,6 +129,53 @@ def monthly_count_forecast(
     return joined.select("state", F.col("month").cast("date").alias("month"), forecast.alias("forecast"))
 
 
+def severity_confusion_matrix(accidents: DataFrame) -> DataFrame:
+    """Held-out accidents per (true severity, predicted severity), with each cell's
+    share of its true severity (the recall on the diagonal)."""
+    scored = severity_classifier(accidents)
+    cells = scored.groupBy("severity", "predicted").agg(F.count(F.lit(1)).alias("accidents"))
+    return share_of_partition(cells, ["severity"], value="accidents", name="share")
+
+
+def forecast_backtest(accidents: DataFrame, horizon: int = 6) -> DataFrame:
+    """Per state, the forecast's mean absolute error over the last ``horizon`` months.
+
+    The forecast is fitted on the accidents before those months and compared with
+    what happened, next to a baseline that repeats the mean of the 12 months before
+    the cut-off. Months without accidents count as zero.
+    """
+    counts = monthly_state_counts(accidents)
+    last = counts.agg(F.max("month").alias("m")).first().m
+    if last is None:
+        return accidents.sparkSession.createDataFrame(
+            [], "state string, months int, forecast_mae double, baseline_mae double"
+        )
+    cut = F.add_months(F.lit(last), -(horizon - 1))
+    past = accidents.where(F.to_date("start_time") < cut)
+    forecast = monthly_count_forecast(past, horizon)
+    actual = counts.where(F.col("month") >= cut)
+    since = F.add_months(cut, -12)
+    baseline = (
+        counts.where((F.col("month") >= since) & (F.col("month") < cut))
+        .groupBy("state")
+        .agg((F.sum("count") / F.lit(12.0)).alias("baseline"))
+    )
+    compared = (
+        forecast.join(actual, ["state", "month"], "left")
+        .join(baseline, "state", "left")
+        .select(
+            "state",
+            F.abs(F.col("forecast") - F.coalesce("count", F.lit(0))).alias("e_model"),
+            F.abs(F.coalesce("baseline", F.lit(0.0)) - F.coalesce("count", F.lit(0))).alias("e_base"),
+        )
+    )
+    return compared.groupBy("state").agg(
+        F.count(F.lit(1)).cast("int").alias("months"),
+        F.avg("e_model").alias("forecast_mae"),
+        F.avg("e_base").alias("baseline_mae"),
+    )
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -137,3 +185,11 @@ def severity_classifier_job(spark: SparkSession, root: str) -> DataFrame:
 
 def monthly_count_forecast_job(spark: SparkSession, root: str) -> DataFrame:
     return monthly_count_forecast(tables.accidents(spark, root))
+
+
+def severity_confusion_matrix_job(spark: SparkSession, root: str) -> DataFrame:
+    return severity_confusion_matrix(tables.accidents(spark, root))
+
+
+def forecast_backtest_job(spark: SparkSession, root: str) -> DataFrame:
+    return forecast_backtest(tables.accidents(spark, root))

@@ -47,3 +47,20 @@ def test_forecast_backtest(spark):
     acc = tables.accidents(spark, tables_dir("sf0.1"))
     errors = [_backtest(acc, dt.datetime(y, 7, 1)) for y in (2020, 2021, 2022)]
     assert sum(e[0] for e in errors) < sum(e[1] for e in errors)
+
+
+def test_confusion_matrix_rows_sum_to_one(spark):
+    acc = tables.accidents(spark, tables_dir("sf0.01"))
+    cm = models.severity_confusion_matrix(acc)
+    sums = {r.severity: r.s for r in cm.groupBy("severity").agg(F.sum("share").alias("s")).collect()}
+    assert sums and all(abs(v - 1.0) < 1e-9 for v in sums.values())
+    held_out = models.severity_classifier(acc).count()
+    assert cm.agg(F.sum("accidents")).first()[0] == held_out
+
+
+def test_forecast_backtest_per_state(spark):
+    acc = tables.accidents(spark, tables_dir("sf0.1"))
+    rows = models.forecast_backtest(acc).collect()
+    states = {r.state for r in acc.where(F.col("state").isNotNull()).select("state").distinct().collect()}
+    assert {r.state for r in rows} <= states and len(rows) >= 50
+    assert all(r.months == 6 and r.forecast_mae >= 0 and r.baseline_mae >= 0 for r in rows)
