@@ -99,11 +99,16 @@ def state_counts_after_feed(accidents: DataFrame, feed: DataFrame, centroids: Da
 
 
 def start_store(table: ChangeLogTable, accidents: DataFrame) -> Commit:
-    """Start a merge table from the stored accidents (one version per id): run 0."""
+    """Start a merge table from the stored accidents: run 0.
+
+    The stored rows are written as versions without first reducing them to one per
+    id: reads take the greatest version per id anyway, and repeated rows are equal
+    versions, so the start costs one scan and one write, no shuffle.
+    """
     head = table.latest_commit()
     if head is not None:
         return head
-    table.write_base(winning_versions(base_versions(accidents, keep_other=True)))
+    table.write_base(base_versions(accidents, keep_other=True))
     return table.commit(0, -1)
 
 

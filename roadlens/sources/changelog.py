@@ -2,7 +2,7 @@
 
 Layout under the table path::
 
-    base/              versions of every id at the start (one winning version each)
+    base/              versions of every id at the start (repeated rows allowed)
     changes/batch=N/   versions delivered by micro-batch (or run) N
     log/batch=N/       optional commit entry of run N: the last applied feed_seq
 
@@ -37,6 +37,8 @@ class ChangeLogTable:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
+        # The last commit seen or written through this object; one writer per table.
+        self._head: Commit | None = None
 
     def has_base(self) -> bool:
         try:
@@ -55,15 +57,19 @@ class ChangeLogTable:
         """Record run ``batch_id`` as applied up to ``last_feed_seq``."""
         row = self.spark.createDataFrame([(int(last_feed_seq),)], "last_feed_seq long")
         row.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/log/batch={int(batch_id)}")
-        return Commit(int(batch_id), int(last_feed_seq))
+        self._head = Commit(int(batch_id), int(last_feed_seq))
+        return self._head
 
     def latest_commit(self) -> Commit | None:
+        if self._head is not None:
+            return self._head
         try:
             log = self.spark.read.schema("batch int, last_feed_seq long").parquet(f"{self.path}/log")
         except AnalysisException:
             return None
         row = log.orderBy(F.desc("batch")).first()
-        return None if row is None else Commit(int(row.batch), int(row.last_feed_seq))
+        self._head = None if row is None else Commit(int(row.batch), int(row.last_feed_seq))
+        return self._head
 
     def _changes(self) -> DataFrame | None:
         try:

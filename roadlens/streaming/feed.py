@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.time import as_event_time, from_event_time
 from roadlens.operators.aggregates import share_of_partition
-from roadlens.operators.merge import base_versions, feed_versions, normalized_op, surviving, winning_versions
+from roadlens.operators.merge import base_versions, feed_versions, normalized_op, surviving
 from roadlens.plans import summaries
 from roadlens.schemas import FEED_COLUMNS, FEED_SCHEMA, MERGED_COLUMNS
 from roadlens.sources.changelog import ChangeLogTable
@@ -184,7 +184,7 @@ def start_merged_table(table: ChangeLogTable, accidents: DataFrame, summaries_ou
     """Write the table's base from the stored accidents, and base summary deltas."""
     if table.has_base():
         return
-    table.write_base(winning_versions(base_versions(accidents)))
+    table.write_base(base_versions(accidents))
     if summaries_out:
         base_rows = table.read()
         _write_deltas(summaries_out, -1, summary_counts(base_rows), None)
