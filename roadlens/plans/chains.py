@@ -44,6 +44,22 @@ def incident_chains(accidents: DataFrame, block: str = "hour") -> DataFrame:
     return chained.join(big, [*key, "chain"], "inner").select("id", "chain_id", "chain_size")
 
 
+def city_chain_hotspots(accidents: DataFrame) -> DataFrame:
+    """Per (state, city): how many incident chains, how many accidents in them, the largest."""
+    chains = incident_chains(accidents)
+    places = accidents.select("id", "state", "city").dropDuplicates(["id"])
+    located = chains.join(places, "id")
+    return located.groupBy("state", "city").agg(
+        F.count_distinct("chain_id").alias("chains"),
+        F.count(F.lit(1)).alias("chained_accidents"),
+        F.max("chain_size").alias("largest_chain"),
+    )
+
+
+def city_chain_hotspots_job(spark: SparkSession, root: str) -> DataFrame:
+    return city_chain_hotspots(tables.accidents(spark, root))
+
+
 def incident_chains_job(spark: SparkSession, root: str) -> DataFrame:
     return incident_chains(tables.accidents(spark, root))
 
@@ -61,3 +77,11 @@ g AS (SELECT state, city, chain, min(id) AS chain_id, CAST(count(*) AS BIGINT) A
       FROM c GROUP BY 1, 2, 3)
 SELECT c.id, g.chain_id, g.chain_size FROM c JOIN g USING (state, city, chain) WHERE g.chain_size >= 2
 """
+
+CITY_CHAIN_HOTSPOTS_SQL = f"""
+WITH c AS ({INCIDENT_CHAINS_SQL}),
+p AS (SELECT DISTINCT id, state, city FROM accidents)
+SELECT p.state, p.city, CAST(count(DISTINCT c.chain_id) AS BIGINT) AS chains,
+       CAST(count(*) AS BIGINT) AS chained_accidents, max(c.chain_size) AS largest_chain
+FROM c JOIN p USING (id) GROUP BY 1, 2
+"""

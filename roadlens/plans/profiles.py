@@ -231,6 +231,13 @@ def weather_reading_gaps(accidents: DataFrame, limit_minutes: float = 60.0) -> D
     return gaps.where(F.abs("gap_minutes") > F.lit(float(limit_minutes))).dropDuplicates(["id"])
 
 
+def weather_token_monthly(accidents: DataFrame) -> DataFrame:
+    """Cleaned weather-condition tokens per calendar month of start time, for seasonal charts."""
+    df = _timed(accidents, "weather_condition").withColumn("month", F.month("start_time"))
+    counted = token_counts(label_counts(df, ["year", "month"]), ["year", "month"])
+    return counted.select("year", "month", "condition", "count")
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -263,6 +270,7 @@ weather_token_severity_job = _job(weather_token_severity)
 location_shares_by_state_job = _job(location_shares_by_state)
 airport_station_load_job = _job(airport_station_load)
 weather_reading_gaps_job = _job(weather_reading_gaps)
+weather_token_monthly_job = _job(weather_token_monthly)
 
 
 # --- the same results stated in SQL (DuckDB dialect), used to test the jobs -------
@@ -424,3 +432,11 @@ FROM accidents
 WHERE start_time IS NOT NULL AND weather_timestamp IS NOT NULL
   AND abs({_MINUTES.format(start='start_time', end='weather_timestamp')}) > 60
 """
+
+WEATHER_TOKEN_MONTHLY_SQL = f"""
+WITH t AS (SELECT {_YEAR} AS year, CAST(month(start_time) AS INTEGER) AS month,
+                  unnest({tokens_sql('weather_condition')}) AS condition
+           FROM accidents
+           WHERE start_time IS NOT NULL AND weather_condition IS NOT NULL AND weather_condition <> '')
+SELECT year, month, condition, CAST(count(*) AS BIGINT) AS count FROM t GROUP BY 1, 2, 3
+"""

@@ -18,6 +18,7 @@ SETS = ["sf0.001", "odd"]
         (geo.accidents_far_from_state_job, geo.ACCIDENTS_FAR_FROM_STATE_SQL),
         (geo.nearest_centroid_mismatch_job, geo.NEAREST_CENTROID_MISMATCH_SQL),
         (chains.incident_chains_job, chains.INCIDENT_CHAINS_SQL),
+        (chains.city_chain_hotspots_job, chains.CITY_CHAIN_HOTSPOTS_SQL),
     ],
 )
 def test_matches_sql(spark, tables_name, job, sql):

@@ -25,6 +25,7 @@ NAMES = [
     "location_shares_by_state",
     "airport_station_load",
     "weather_reading_gaps",
+    "weather_token_monthly",
 ]
 
 
