@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.labels import condition_tokens, is_present_label, tokens_sql
-from roadlens.functions.time import minutes_between, month_start, extract_year
-from roadlens.operators.aggregates import count_by_keys, share_of_partition, sum_by_keys
+from roadlens.functions.time import minutes_between, month_start
+from roadlens.operators.aggregates import count_by_keys, share_of_partition
 from roadlens.operators.flags import any_flag, flag_counts
 from roadlens.operators.ranking import top_k_per_group
 from roadlens.plans.summaries import label_counts, token_counts, with_year, yearly_totals

@@ -5,7 +5,6 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from roadlens.operators.merge import base_versions, feed_versions, merge_feed, winning_versions
-from roadlens.plans import feed as feed_plans
 from roadlens.plans import summaries
 from roadlens.schemas import ACCIDENTS_SCHEMA, FEED_SCHEMA
 from roadlens.sources.changelog import ChangeLogTable
