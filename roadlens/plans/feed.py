@@ -293,13 +293,13 @@ def incremental_summary_refresh_job(spark: SparkSession, root: str) -> DataFrame
 
 # --- the same results stated in SQL (DuckDB dialect), used to test the jobs -------
 
-_NOP = f"lower(trim(op, {whitespace_sql()}))"
+NORMALIZED_OP_SQL = f"lower(trim(op, {whitespace_sql()}))"
 _VALUES = ", ".join(FEED_VALUE_COLUMNS)
 
 _RANKED_VERSIONS = f"""
 WITH fv AS (
-  SELECT DISTINCT id, revision, 1 AS origin, feed_seq, {_NOP} AS nop, {_VALUES}
-  FROM accident_feed WHERE {_NOP} IN ('upsert', 'delete')),
+  SELECT DISTINCT id, revision, 1 AS origin, feed_seq, {NORMALIZED_OP_SQL} AS nop, {_VALUES}
+  FROM accident_feed WHERE {NORMALIZED_OP_SQL} IN ('upsert', 'delete')),
 bv AS (SELECT DISTINCT id, 1 AS revision, 0 AS origin, CAST(NULL AS BIGINT) AS feed_seq, 'upsert' AS nop, {_VALUES}
        FROM accidents),
 v AS (SELECT * FROM fv UNION ALL SELECT * FROM bv),
@@ -316,18 +316,18 @@ FEED_MERGE_RESUME_SQL = FEED_UPSERT_MERGE_SQL
 
 FEED_INVALID_ROWS_SQL = f"""
 SELECT DISTINCT feed_seq, id, op, CASE WHEN op IS NULL THEN 'null_op' ELSE 'unknown_op' END AS reason
-FROM accident_feed WHERE op IS NULL OR {_NOP} NOT IN ('upsert', 'delete')
+FROM accident_feed WHERE op IS NULL OR {NORMALIZED_OP_SQL} NOT IN ('upsert', 'delete')
 """
 
 FEED_LATE_ARRIVALS_SQL = f"""
 SELECT DISTINCT feed_seq, id, (epoch_us(received_at) - epoch_us(start_time)) / 86400000000.0 AS lag_days
 FROM accident_feed
-WHERE {_NOP} = 'upsert' AND start_time IS NOT NULL
+WHERE {NORMALIZED_OP_SQL} = 'upsert' AND start_time IS NOT NULL
   AND (epoch_us(received_at) - epoch_us(start_time)) / 86400000000.0 > 7
 """
 
 FEED_REVISION_CONFLICTS_SQL = f"""
-WITH d AS (SELECT DISTINCT feed_seq, id, revision FROM accident_feed WHERE {_NOP} IN ('upsert', 'delete')),
+WITH d AS (SELECT DISTINCT feed_seq, id, revision FROM accident_feed WHERE {NORMALIZED_OP_SQL} IN ('upsert', 'delete')),
 m AS (SELECT *, max(revision) OVER (PARTITION BY id ORDER BY feed_seq
                                    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_earlier_revision FROM d)
 SELECT feed_seq, id, revision, CAST(max_earlier_revision AS INTEGER) AS max_earlier_revision
@@ -335,7 +335,7 @@ FROM m WHERE revision < max_earlier_revision
 """
 
 FEED_DAILY_VOLUME_SQL = f"""
-WITH d AS (SELECT CAST(received_at AS DATE) AS day, feed_seq, {_NOP} AS nop, count(*) AS copies
+WITH d AS (SELECT CAST(received_at AS DATE) AS day, feed_seq, {NORMALIZED_OP_SQL} AS nop, count(*) AS copies
            FROM accident_feed GROUP BY 1, 2, 3)
 SELECT day, CAST(count(*) AS BIGINT) AS deliveries,
        CAST(count(*) FILTER (WHERE nop = 'upsert') AS BIGINT) AS upserts,

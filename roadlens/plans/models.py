@@ -56,13 +56,17 @@ def severity_classifier(
 
     data = severity_features(accidents).withColumn("_test", uniform_key("id", seed) < F.lit(holdout))
     train, test = data.where(~F.col("_test")), data.where(F.col("_test"))
+    # Trees need at least as many bins as any categorical feature has values
+    # (plus one for values first seen when scoring).
+    widest = train.agg(F.greatest(*[F.count_distinct(c) for c in CATEGORY_FEATURES]).alias("n")).first().n or 0
+    bins = max(128, int(widest) + 2)
     imputed = [f"{c}_i" for c in NUMERIC_FEATURES]
     indexed = [f"{c}_ix" for c in CATEGORY_FEATURES]
     stages = [
         Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median"),
         StringIndexer(inputCols=CATEGORY_FEATURES, outputCols=indexed, handleInvalid="keep"),
         VectorAssembler(inputCols=["hour", "weekday", "month", *imputed, *FLAG_COLUMNS, *indexed], outputCol="features"),
-        RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, seed=seed, labelCol="label"),
+        RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed, labelCol="label"),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(test)
