@@ -131,3 +131,26 @@ def test_kmeans_assignments_are_nearest(spark):
         sizes[d.index(min(d))] += 1
     assert sizes == [r.accidents for r in sorted(out, key=lambda r: r.hotspot)]
     assert sum(sizes) == len(pts)
+
+
+def test_top_tokens_sketch_evicts_within_bound(spark):
+    from roadlens.schemas import ACCIDENTS_SCHEMA
+
+    # Labels made up for the test: three frequent tokens and many rare ones.
+    labels = ["Rain"] * 800 + ["Fog"] * 400 + ["Snow and Hail"] * 100 + [f"Rare{i}" for i in range(600)]
+    idx = ACCIDENTS_SCHEMA.fieldNames().index("weather_condition")
+    rows = []
+    for i, label in enumerate(labels):
+        r = [None] * len(ACCIDENTS_SCHEMA.fields)
+        r[0], r[idx] = f"A-{i}", label
+        rows.append(tuple(r))
+    acc = spark.createDataFrame(rows, ACCIDENTS_SCHEMA).repartition(4)
+    n = 800 + 400 + 200 + 600
+    k = 20
+    got = {r.condition: r.est_count for r in approx.approx_top_weather_tokens(acc, support=0.15, counters=k).collect()}
+    exact = {"Rain": 800, "Fog": 400, "Snow": 100, "Hail": 100}
+    assert {"Rain", "Fog"} <= set(got)
+    for tok, est in got.items():
+        true = exact.get(tok, 1)
+        assert true - n / (k + 1) <= est <= true
+        assert true >= (0.15 - 2 / (k + 1)) * n
