@@ -27,6 +27,6 @@ def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     out = {}
     for module in MODULES:
         for attr in dir(module):
-            if attr.endswith("_job") and callable(getattr(module, attr)):
+            if attr.endswith("_job") and not attr.startswith("_") and callable(getattr(module, attr)):
                 out[attr[: -len("_job")]] = getattr(module, attr)
     return dict(sorted(out.items()))

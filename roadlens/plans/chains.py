@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.operators.prefix import running_max_before
+from roadlens.session import checkpoint_root
 from roadlens.sources import tables
 
 
@@ -25,7 +26,13 @@ def incident_chains(accidents: DataFrame, block: str = "hour") -> DataFrame:
         & F.col("end_time").isNotNull()
         & (F.col("end_time") >= F.col("start_time"))
     )
-    rows = accidents.where(ok).select("id", "state", "city", "start_time", "end_time").dropDuplicates(["id"])
+    checkpoint_root(accidents.sparkSession)
+    # Each running maximum reads its input twice (per block and per row); the
+    # inputs are checkpointed to the shared folder so that no step recomputes the
+    # ones before it, and a lost executor only repeats the current step.
+    rows = (
+        accidents.where(ok).select("id", "state", "city", "start_time", "end_time").dropDuplicates(["id"])
+    ).checkpoint(eager=True)
     key = ["state", "city"]
     order = ["start_time", "id"]
     blk = F.date_trunc(block, "start_time")
@@ -35,8 +42,9 @@ def incident_chains(accidents: DataFrame, block: str = "hour") -> DataFrame:
         F.when(
             F.col("prev_end").isNull() | (F.col("start_time") > F.col("prev_end")), F.struct("start_time", "id")
         ),
-    )
+    ).checkpoint(eager=True)
     chained = running_max_before(starts, key, order, "chain_start", blk, "chain", include_current=True)
+    chained = chained.select("id", *key, "chain").checkpoint(eager=True)
     groups = chained.groupBy(*key, "chain").agg(
         F.min("id").alias("chain_id"), F.count(F.lit(1)).alias("chain_size")
     )

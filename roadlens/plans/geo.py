@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.functions.geo import haversine_km, haversine_sql
@@ -13,9 +13,9 @@ from roadlens.operators.aggregates import count_by_keys
 from roadlens.operators.lookup import MAX_BROADCAST_ROWS, bounded_broadcast
 from roadlens.sources import tables
 
-# Above this many centre points the nearest-centre search is refused: every
-# occupied grid cell is compared with every centre.
-MAX_CENTROIDS = 10_000
+# Above this many centre points the nearest-centre search is refused: the centres
+# travel as a literal array and every occupied grid cell is compared with each.
+MAX_CENTROIDS = 1_000
 
 
 def grid_cell_counts(accidents: DataFrame, cell: float = 1.0) -> DataFrame:
@@ -41,6 +41,28 @@ def accidents_far_from_state(accidents: DataFrame, centroids: DataFrame, limit_k
     return far.dropDuplicates(["id"])
 
 
+def centre_array(centroids: DataFrame) -> Column:
+    """The centre table as one literal array of (code, lat, lon), sorted by code.
+
+    The table is read once (at most ``MAX_CENTROIDS`` rows, checked) and travels
+    inside the plan like a broadcast value, so attaching it needs no join.
+    """
+    rows = centroids.select("state", "lat", "lon").limit(MAX_CENTROIDS + 1).collect()
+    if len(rows) > MAX_CENTROIDS:
+        raise ValueError(f"more than {MAX_CENTROIDS} centre points")
+    rows = sorted(rows, key=lambda r: (r.state is None, r.state or ""))
+    return F.array(
+        *[
+            F.struct(
+                F.lit(r.state).cast("string").alias("code"),
+                F.lit(r.lat).cast("double").alias("lat"),
+                F.lit(r.lon).cast("double").alias("lon"),
+            )
+            for r in rows
+        ]
+    )
+
+
 def _nearest(lat, lng, centres):
     """The (code, distance) of the closest centre in an array sorted by code.
 
@@ -68,12 +90,7 @@ def candidate_centres(points: DataFrame, centroids: DataFrame, cell: float = 1.0
     on the number of occupied cells (at most 64,800 for 1-degree cells), not on
     the number of accidents.
     """
-    n = centroids.limit(MAX_CENTROIDS + 1).count()
-    if n > MAX_CENTROIDS:
-        raise ValueError(f"more than {MAX_CENTROIDS} centre points")
-    packed = centroids.agg(
-        F.array_sort(F.collect_list(F.struct(F.col("state").alias("code"), "lat", "lon"))).alias("centres")
-    )
+    centres = centre_array(centroids)
     cells = points.select(
         F.floor(F.col("start_lat") / F.lit(cell)).alias("cy"), F.floor(F.col("start_lng") / F.lit(cell)).alias("cx")
     ).distinct()
@@ -82,8 +99,7 @@ def candidate_centres(points: DataFrame, centroids: DataFrame, cell: float = 1.0
     corners = [(lo_lat, lo_lng), (lo_lat + F.lit(cell), lo_lng), (lo_lat, lo_lng + F.lit(cell)),
                (lo_lat + F.lit(cell), lo_lng + F.lit(cell))]
     radius = F.greatest(*[haversine_km(mid_lat, mid_lng, a, b) for a, b in corners]) * F.lit(1.01) + F.lit(1e-6)
-    one = F.lit(1).alias("_k")
-    cells = cells.select("*", one).join(F.broadcast(packed.select("*", one)), "_k").drop("_k")
+    cells = cells.withColumn("centres", centres)
     # Distances from the cell's middle are computed once per centre and cell, then
     # the bounds are read off them.
     measured = cells.select(
