@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.time import minutes_between
 from roadlens.functions.labels import condition_tokens, is_present_label
+from roadlens.session import checkpoint_root
 from roadlens.sources import tables
 
 # States whose estimate is below this are counted exactly.
@@ -115,11 +116,14 @@ def stratified_sample_by_state(accidents: DataFrame, fraction: float = 0.01, see
     keys per state (one row per state and bucket), so only the ids in each state's
     boundary bucket are ranked. No state, however large, is sorted whole.
     """
+    checkpoint_root(accidents.sparkSession)
+    # The distinct ids feed both the histogram and the selection: checkpoint them
+    # once rather than repeating the dedup shuffle for each.
     ids = (
         accidents.where(F.col("state").isNotNull()).select("id", "state").dropDuplicates(["id"])
         .withColumn("u", uniform_key("id", seed))
         .withColumn("b", F.floor(F.col("u") * F.lit(SAMPLE_BUCKETS)).cast("int"))
-    )
+    ).checkpoint(eager=True)
     frac = F.lit(Decimal(str(fraction)))
     hist = ids.groupBy("state", "b").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("state").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)

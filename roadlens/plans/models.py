@@ -9,6 +9,7 @@ from roadlens.functions.time import month_start
 from roadlens.operators.aggregates import share_of_partition
 from roadlens.plans.approx import uniform_key
 from roadlens.schemas import FLAG_COLUMNS
+from roadlens.session import checkpoint_root
 from roadlens.sources import tables
 
 NUMERIC_FEATURES = [
@@ -102,7 +103,9 @@ def monthly_count_forecast(
     Months without accidents count as zero without being materialised. All steps
     are aggregates per state or per (state, calendar month).
     """
-    counts = monthly_state_counts(accidents)
+    checkpoint_root(accidents.sparkSession)
+    # One row per state and month, read by every step below: computed once.
+    counts = monthly_state_counts(accidents).checkpoint(eager=True)
     tagged = counts.withColumn("last", F.max("month").over(Window.partitionBy(F.lit(0))))
     tagged = tagged.withColumn("age", _months_between(F.col("last"), F.col("month")))
     per_state = tagged.groupBy("state").agg(
