@@ -2,9 +2,12 @@
 
 Layout under the table path::
 
-    base/              versions of every id at the start (repeated rows allowed)
-    changes/batch=N/   versions delivered by micro-batch (or run) N
-    log/batch=N/       optional commit entry of run N: the last applied feed_seq
+    base/bucket=B/             versions of every id at the start (repeated rows allowed)
+    changes/batch=N/bucket=B/  versions delivered by micro-batch (or run) N
+    log/batch=N/               optional commit entry of run N: the last applied feed_seq
+
+Rows are placed in one of ``buckets`` folders by a hash of their id, so looking up
+the versions of a set of ids reads only the buckets those ids fall in.
 
 Writing a micro-batch costs only that batch: its versions go to their own folder,
 overwritten if the batch is replayed after a restart, so a replay never doubles
@@ -33,10 +36,20 @@ class Commit:
     last_feed_seq: int
 
 
+def bucket_of(id_col: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(id_col)), F.lit(buckets)).cast("int")
+
+
 class ChangeLogTable:
-    def __init__(self, spark: SparkSession, path: str):
+    """See the module docstring. ``buckets`` applies when the table is created
+    (default: the session's shuffle partitions) and is stored with it, so every
+    later reader places ids in the same folders."""
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._requested_buckets = buckets
+        self._buckets: int | None = None
         # The last commit seen or written through this object; one writer per table.
         self._head: Commit | None = None
 
@@ -47,11 +60,29 @@ class ChangeLogTable:
         except AnalysisException:
             return False
 
+    @property
+    def buckets(self) -> int:
+        if self._buckets is None:
+            try:
+                self._buckets = int(self.spark.read.parquet(f"{self.path}/meta").first().buckets)
+            except AnalysisException:
+                default = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+                self._buckets = self._requested_buckets or max(1, default)
+        return self._buckets
+
+    def _bucketed(self, versions: DataFrame) -> DataFrame:
+        return versions.withColumn("bucket", bucket_of("id", self.buckets))
+
     def write_base(self, versions: DataFrame) -> None:
-        versions.write.mode("overwrite").parquet(f"{self.path}/base")
+        meta = self.spark.createDataFrame([(self.buckets,)], "buckets int")
+        meta.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/meta")
+        self._bucketed(versions).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/base")
 
     def append(self, versions: DataFrame, batch_id: int) -> None:
-        versions.write.mode("overwrite").parquet(f"{self.path}/changes/batch={int(batch_id)}")
+        # A batch is small: group it by bucket first so each bucket gets one file.
+        out = f"{self.path}/changes/batch={int(batch_id)}"
+        grouped = self._bucketed(versions).repartition("bucket")
+        grouped.write.mode("overwrite").partitionBy("bucket").parquet(out)
 
     def commit(self, batch_id: int, last_feed_seq: int) -> Commit:
         """Record run ``batch_id`` as applied up to ``last_feed_seq``."""
@@ -81,20 +112,29 @@ class ChangeLogTable:
             changes = changes.where(F.col("batch") <= F.lit(head.batch))
         return changes
 
-    def versions(self, before_batch: int | None = None) -> DataFrame:
+    def versions(self, before_batch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
         base = self.spark.read.parquet(f"{self.path}/base")
         changes = self._changes()
-        if changes is None:
-            return base
-        if before_batch is not None:
-            changes = changes.where(F.col("batch") < F.lit(int(before_batch)))
-        return base.unionByName(changes.drop("batch"))
+        if changes is not None:
+            if before_batch is not None:
+                changes = changes.where(F.col("batch") < F.lit(int(before_batch)))
+            base = base.unionByName(changes.drop("batch"))
+        if buckets is not None:
+            base = base.where(F.col("bucket").isin(buckets))
+        return base.drop("bucket")
 
     def winners(self, before_batch: int | None = None, ids: DataFrame | None = None) -> DataFrame:
-        versions = self.versions(before_batch)
-        if ids is not None:
-            versions = versions.join(bounded_broadcast(ids.select("id").distinct()), "id", "left_semi")
-        return winning_versions(versions)
+        """Winning versions per id; with ``ids``, only for those ids.
+
+        The ids' buckets (at most ``buckets`` numbers) are read first, so the scan
+        is pruned to those bucket folders before the ids are matched.
+        """
+        if ids is None:
+            return winning_versions(self.versions(before_batch))
+        wanted = ids.select("id").distinct()
+        touched = [r.b for r in wanted.select(bucket_of("id", self.buckets).alias("b")).distinct().collect()]
+        versions = self.versions(before_batch, touched)
+        return winning_versions(versions.join(bounded_broadcast(wanted), "id", "left_semi"))
 
     def read(self) -> DataFrame:
         return surviving(self.winners())
