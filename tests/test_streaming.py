@@ -130,3 +130,20 @@ def test_csv_folder_stream(spark, tmp_path):
     assert len(rows) == 2 and all(r.start_time == dt.datetime(2020, 1, 1) for r in rows)
     rejected = spark.read.parquet(rej).collect()
     assert [r.file_name.rsplit("/", 1)[-1] for r in rejected] == ["b.csv"]
+
+
+def test_compaction_keeps_the_merged_table(spark, tmp_path):
+    acc = _acc(spark)
+    first, second = _feed_parts()
+    table = ChangeLogTable(spark, str(tmp_path / "t"), buckets=4)
+    table.write_base(base_versions(acc))
+    table.append(feed_versions(spark.createDataFrame(first, FEED_SCHEMA)), 0)
+    before = spark_rows(table.read())
+    assert table.compact() == 1
+    assert spark_rows(table.read()) == before
+    table.append(feed_versions(spark.createDataFrame(second, FEED_SCHEMA)), 1)
+    merged = merge_feed(acc, spark.createDataFrame(first + second, FEED_SCHEMA))
+    assert spark_rows(table.read()) == spark_rows(merged)
+    # A fresh reader of the same folder sees the same generation and result.
+    again = ChangeLogTable(spark, str(tmp_path / "t"))
+    assert again.buckets == 4 and spark_rows(again.read()) == spark_rows(merged)
