@@ -13,6 +13,7 @@ consecutive words with some item, which no text within the permitted edits avoid
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -132,7 +133,10 @@ class Items:
         return np.flatnonzero(np.cumsum(edge)[:-1])
 
     def search(self, texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
-        """For every text, the items it contains, with their edits and first word."""
+        """For every text, the items it contains, with their edits and first word.
+
+        Where an item occurs several times, the place most walks point to is told.
+        """
         found: list[dict[int, tuple[int, int]]] = [{} for _ in texts]
         if not self.ids:
             return [[] for _ in texts]
@@ -143,7 +147,7 @@ class Items:
             starts = self.window_starts(words, group.offsets[owner])
             for part in np.array_split(starts, len(starts) // 4096 + 1):
                 ends = group.offsets[owner[part] + 1]
-                pairs = set()
+                pairs: Counter = Counter()
                 for c, keys in (walk_keys(words, part, ends, list(self.keys)) if len(part) else {}).items():
                     known, items = self.keys[c]
                     low, high = np.searchsorted(known, keys, "left"), np.searchsorted(known, keys, "right")
@@ -151,17 +155,19 @@ class Items:
                         for item in items[low[walk, n] : high[walk, n]].tolist():
                             # Windows a few words apart are verified together.
                             slack = edits_allowed(len(self.words[item])) + 1
-                            pairs.add((item, int(part[n]) // slack * slack, int(owner[part[n]])))
-                for item, start, text in sorted(pairs):
-                    wanted = self.words[item]
+                            pairs[item, int(part[n]) // slack * slack, int(owner[part[n]])] += 1
+                for (item, start, text), _ in sorted(pairs.items(), key=lambda p: (-p[1], p[0])):
+                    wanted, best = self.words[item], found[group.first + text]
+                    if item in best:
+                        continue
                     edits = edits_allowed(len(wanted))
                     begin = max(start - edits, group.offsets[text])
                     region = words[begin : min(start + len(wanted) + 2 * edits + 1, group.offsets[text + 1])]
+                    if np.isin(wanted, region).sum() < len(wanted) - edits:
+                        continue
                     distance, end = edit_distance_within(wanted, region)
-                    first = max(0, int(begin + end - len(wanted) - group.offsets[text]))
-                    best = found[group.first + text]
                     if distance <= edits:
-                        best[item] = min(best.get(item, (distance, first)), (distance, first))
+                        best[item] = distance, max(0, int(begin + end - len(wanted) - group.offsets[text]))
         return [[(self.ids[i], *at) for i, at in sorted(f.items())] for f in found]
 
 
