@@ -1,12 +1,12 @@
 """Removal of passages that an earlier document already has.
 
 Every run of 13 words is a window. Neighbouring windows that share their minimiser, the
-three-word group with the smallest hash in the window, travel together as one packed string
+two-word group with the smallest hash in the window, travel together as one packed string
 to the minimiser's bucket, instead of 13 words for each. Equal windows have equal minimisers,
 so each bucket can sort its windows and find the first document of every one by itself.
 
 Windows are combined before they travel: a group of documents settles repeats among its own.
-Three-word groups that are very frequent are minimisers only where a window has no other, so
+Two-word groups that are very frequent are minimisers only where a window has no other, so
 what surrounds a widespread passage is spread over many buckets.
 """
 
@@ -24,16 +24,14 @@ from roadlens.llm.frames import read_table, saved
 from roadlens.llm.words import mix, run_hashes, split_words, words_of
 
 WINDOW = 13
-MINIMISER = 3
+MINIMISER = 2
 # Text handled at a time before the shuffle, and text behind one bucket of windows.
 GROUP_BYTES, BUCKET_BYTES = 1 << 22, 3 << 20
 # Rows sampled for frequent word groups; they shape the buckets, not the result.
 SAMPLE_ROWS, FREQUENT_SHARE = 2_000, 0.0005
 _OTHER = np.uint64(0xA0761D6478BD642F)
 
-COMPRESSION = {"compression": "zstd", "compression_level": 5}
-
-RANGES = "id long, text_hash long, first int, last int"
+RANGES = "id long, text_hash int, first int, last int"
 PACKED = "bucket long, ids binary, text_hashes binary, places binary, counts binary, text binary"
 
 
@@ -47,12 +45,23 @@ class Pieces:
     counts: np.ndarray
 
     def packed(self) -> list[bytes]:
-        kinds = (np.int64, np.int64, np.int32, np.int32)
-        return [x.astype(kind).tobytes() for x, kind in zip((self.ids, self.text_hashes, self.places, self.counts), kinds)]
+        return [_squeezed(x.astype(kind).tobytes()) for x, kind in zip(vars(self).values(), _KINDS)]
+
+
+_KINDS = (np.int64, np.int32, np.int32, np.int32)
+
+
+def _squeezed(data: bytes) -> bytes:
+    codec = pa.Codec("zstd", compression_level=5)
+    return len(data).to_bytes(8, "little") + codec.compress(data, asbytes=True)
+
+
+def _expanded(data: bytes) -> bytes:
+    return pa.Codec("zstd").decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True)
 
 
 def _unpack(packed: list[bytes]) -> Pieces:
-    return Pieces(*(np.frombuffer(x, kind) for x, kind in zip(packed, (np.int64, np.int64, np.int32, np.int32))))
+    return Pieces(*(np.frombuffer(_expanded(x), kind) for x, kind in zip(packed, _KINDS)))
 
 
 def repeated_windows(words: np.ndarray, pieces: Pieces) -> tuple[np.ndarray, np.ndarray, Pieces]:
@@ -99,9 +108,8 @@ def minimisers(words: np.ndarray, frequent: np.ndarray) -> np.ndarray:
 
 def _pack_batches(frequent: np.ndarray, n_buckets: int):
     def pack(batches):
-        codec = pa.Codec(**COMPRESSION)
         for batch in batches:
-            texts = [t.encode() for t in batch["text"].to_pylist()]
+            texts = batch["text"].cast(pa.binary()).to_pylist()
             ids, text_hashes = (batch[c].to_numpy(zero_copy_only=False) for c in ("id", "text_hash"))
             for words in words_of(texts, GROUP_BYTES):
                 n = np.diff(words.offsets)
@@ -125,7 +133,7 @@ def _pack_batches(frequent: np.ndarray, n_buckets: int):
                     for a, b in zip(cuts, cuts[1:]):
                         part = Pieces(*(x[a:b] for x in vars(travelling).values()))
                         text = b"\n".join(strings[a:b])
-                        rows.append([int(bucket[a]), *part.packed(), len(text).to_bytes(8, "little") + codec.compress(text, asbytes=True)])
+                        rows.append([int(bucket[a]), *part.packed(), _squeezed(text)])
                 if rows:
                     names = ["bucket", "ids", "text_hashes", "places", "counts", "text"]
                     kinds = [pa.int64(), *[pa.binary()] * 5]
@@ -135,14 +143,13 @@ def _pack_batches(frequent: np.ndarray, n_buckets: int):
 
 
 def _search_bucket(table: pa.Table) -> pa.Table:
-    settled, pieces, words, codec = [], [], [], pa.Codec(**COMPRESSION)
+    settled, pieces, words = [], [], []
     for row in table.to_pylist():
         part = _unpack([row[c] for c in ("ids", "text_hashes", "places", "counts")])
         if row["text"] is None:
             settled.append(part)
         else:
-            size = int.from_bytes(row["text"][:8], "little")
-            words.append(split_words(codec.decompress(row["text"][8:], size, asbytes=True))[2])
+            words.append(split_words(_expanded(row["text"]))[2])
             pieces.append(part)
     if pieces:
         every = Pieces(*(np.concatenate(c) for c in zip(*(vars(p).values() for p in pieces))))
@@ -158,7 +165,7 @@ def _frequent_groups(texts: DataFrame, n_rows: int) -> np.ndarray:
 
     def count(batches):
         for batch in batches:
-            for words in words_of([t.encode() for t in batch["text"].to_pylist()]):
+            for words in words_of(batch["text"].cast(pa.binary()).to_pylist()):
                 groups, n = np.unique(run_hashes(words.hashes, MINIMISER), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(groups.astype(np.int64)), pa.array(n)], ["key", "n"])
 
@@ -176,7 +183,7 @@ def repeated_ranges(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     may overlap. Rows without an id count as the smallest.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.xxhash64(text).alias("text_hash"), text.alias("text"))
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(2**63))).alias("id"), F.hash(text).alias("text_hash"), text.alias("text"))
     size = texts.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
     n_buckets = (size["bytes"] or 0) // BUCKET_BYTES + 1
     packed = texts.mapInArrow(_pack_batches(_frequent_groups(texts, size["n"]), n_buckets), PACKED)
@@ -214,7 +221,7 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     cuts = repeated_ranges(docs, id_col, text_col)
     cuts = cuts.groupBy(F.col("id").alias("cut_id"), F.col("text_hash").alias("cut_hash")).agg(F.collect_list(F.struct("first", "last")).alias("cuts"))
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.xxhash64(text).alias("text_hash"))
+    texts = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.hash(text).alias("text_hash"))
     joined = texts.join(cuts, (F.col("id") == F.col("cut_id")) & (F.col("text_hash") == F.col("cut_hash")), "left")
     return joined.select("id", _without("text", "cuts").alias("kept")).select("id", "kept.*")
 
