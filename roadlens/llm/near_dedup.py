@@ -74,7 +74,7 @@ def sketches(runs: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _sketch_batches(batches):
     for batch in batches:
-        texts = [t.encode() for t in batch["text"].to_pylist()]
+        texts = batch["text"].cast(pa.binary()).to_pylist()
         found: list[bytes | None] = [None] * len(texts)
         for words in words_of(texts):
             if len(words.hashes):
@@ -178,7 +178,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     parts = parts.join(degrees, F.col("node") == F.col("linked")).select(F.col("node").alias("linked"), "component", "links")
     grouped = members.join(parts, F.col("node") == F.col("linked"), "left")
     grouped = saved(grouped.select("id", "node", F.coalesce("component", "node").alias("part"), F.coalesce("links", F.lit(0)).alias("links")))
-    largest = grouped.groupBy(F.col("part").alias("group_part")).agg(F.max("id").alias("group_id"))
+    largest = saved(grouped.groupBy(F.col("part").alias("group_part")).agg(F.max("id").alias("group_id")))
     grouped = grouped.join(largest, F.col("part") == F.col("group_part"))
     return grouped.select("id", F.col("node").alias("digest"), "group_id", "links")
 
