@@ -84,7 +84,7 @@ class LineRuns:
 
 def unrepeated(lines: DataFrame, runs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """The ``lines`` that stay: those in few documents, or in the last document holding them."""
-    repeated = runs.where(F.col("n_docs") >= min_docs).withColumnsRenamed({c: f"run_{c}" for c in _HASH})
+    repeated = saved(runs.where(F.col("n_docs") >= min_docs)).withColumnsRenamed({c: f"run_{c}" for c in _HASH})
     same = (F.col("hash_a") == F.col("run_hash_a")) & (F.col("hash_b") == F.col("run_hash_b"))
     earlier = ~F.col("id").eqNullSafe(F.col("last_id"))
     return lines.join(repeated.hint("merge"), same & earlier, "left_anti")
