@@ -149,11 +149,11 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
-    """The group of near-duplicates of every row: ``id``, ``digest``, ``group_id``, ``links``.
+    """The group of near-duplicates of every row: ``id``, ``digest``, ``part``, ``group_id``, ``links``.
 
     Equal texts are in one group. Different texts are linked when their similarity is at
-    least ``least``, and groups are chains of links. ``group_id`` is the largest id in the
-    group, and ``links`` counts the other texts that this one was found alike to. A null
+    least ``least``, and groups are chains of links. ``part`` tells groups apart even where
+    different texts share an id. ``group_id`` is the largest id in the group, and ``links`` counts the other texts that this one was found alike to. A null
     text counts as empty; texts without a word are alike only if equal. Repeated rows get
     a row each. Other columns are ignored, and an empty table gives no rows.
     """
@@ -180,7 +180,7 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     grouped = saved(grouped.select("id", "node", F.coalesce("component", "node").alias("part"), F.coalesce("links", F.lit(0)).alias("links")))
     largest = saved(grouped.groupBy(F.col("part").alias("group_part")).agg(F.max("id").alias("group_id")))
     grouped = grouped.join(largest, F.col("part") == F.col("group_part"))
-    return grouped.select("id", F.col("node").alias("digest"), "group_id", "links")
+    return grouped.select("id", F.col("node").alias("digest"), "part", "group_id", "links")
 
 
 def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,5 +191,5 @@ def near_copies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of near-duplicates, all columns unchanged."""
-    groups = near_groups(docs, id_col, text_col).where(F.col("id").eqNullSafe(F.col("group_id")))
-    return rows_chosen(docs, groups.groupBy("id", "group_id").agg(F.max("digest").alias("digest")), id_col, text_col)
+    best = near_groups(docs, id_col, text_col).groupBy("part").agg(F.max(F.struct("id", "digest")).alias("best"))
+    return rows_chosen(docs, best.select("best.*"), id_col, text_col)
