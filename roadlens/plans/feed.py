@@ -22,12 +22,13 @@ from roadlens.operators.merge import (
     is_valid_op,
     merge_feed,
     normalized_op,
+    winning_versions,
 )
 from roadlens.operators.prefix import running_max_before
 from roadlens.plans import summaries
 from roadlens.schemas import FEED_VALUE_COLUMNS, MERGED_COLUMNS, SUMMARY_CONTRACTS
 from roadlens.session import job_folder
-from roadlens.sources import tables
+from roadlens.sources import sinks, tables
 from roadlens.sources.changelog import ChangeLogTable, Commit
 
 
@@ -81,6 +82,20 @@ def feed_upsert_merge(accidents: DataFrame, feed: DataFrame) -> DataFrame:
     return merge_feed(accidents, feed)
 
 
+def store_merged_feed(accidents: DataFrame, feed: DataFrame, folder: str) -> DataFrame:
+    """Store the merged accidents and the deliveries that could not be applied.
+
+    ``{folder}/accidents`` has all accident columns and the revision: those the feed does
+    not carry keep their values for corrected ids and are null for new ones.
+    ``{folder}/quarantine`` lists deliveries with an invalid operation. Returns the merged
+    columns as read back.
+    """
+    versions = base_versions(accidents, keep_other=True).unionByName(feed_versions(feed, keep_other=True))
+    sinks.replace_table(full_rows(winning_versions(versions)), f"{folder}/accidents")
+    sinks.replace_table(feed_invalid_rows(feed), f"{folder}/quarantine")
+    return accidents.sparkSession.read.parquet(f"{folder}/accidents").select(*MERGED_COLUMNS)
+
+
 def yearly_totals_after_feed(accidents: DataFrame, feed: DataFrame) -> DataFrame:
     return summaries.yearly_totals(merge_feed(accidents, feed))
 
@@ -229,7 +244,7 @@ def incremental_summary_refresh(
     nxt = apply_feed_run(table, feed)
     if nxt == head:
         return spark.createDataFrame([], "year long")
-    ids = spark.read.parquet(f"{table.path}/changes/batch={nxt.batch}").select("id")
+    ids = spark.read.schema("id string").parquet(f"{table.path}/changes/batch={nxt.batch}")
     years = touched_years(
         table.winners(before_batch=nxt.batch, ids=ids), table.winners(before_batch=nxt.batch + 1, ids=ids)
     )
@@ -259,7 +274,7 @@ def feed_daily_volume_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feed_upsert_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    return feed_upsert_merge(tables.accidents(spark, root), tables.feed(spark, root))
+    return store_merged_feed(tables.accidents(spark, root), tables.feed(spark, root), job_folder(spark, "feed-merge"))
 
 
 def yearly_totals_after_feed_job(spark: SparkSession, root: str) -> DataFrame:

@@ -114,8 +114,9 @@ def monthly_count_forecast(
         (F.sum(F.when((F.col("age") >= 12) & (F.col("age") < 24), F.col("count")).otherwise(0)) / 12.0).alias("prev"),
         F.max("age").alias("span"),
     )
-    history = tagged.where(F.col("age") >= 12)
     years = F.greatest(F.floor((F.col("span") - 11) / 12.0), F.lit(0))
+    full = per_state.select("state", (years * 12 + 12).alias("full_until"))
+    history = tagged.where(F.col("age") >= 12).join(full, "state").where(F.col("age") < F.col("full_until"))
     seasonal_sums = history.groupBy("state", F.month("month").alias("moy")).agg(F.sum("count").alias("moy_sum"))
     hist_total = history.groupBy("state").agg(F.sum("count").alias("hist_sum"))
     raw_trend = F.when(F.col("prev") > 0, F.pow(F.col("level") / F.col("prev"), 1.0 / 12.0)).otherwise(F.lit(1.0))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.labels import is_present_label
 from roadlens.operators.lookup import bounded_broadcast, matches_dimension
-from roadlens.schemas import ACCIDENT_COLUMNS, FLAG_COLUMNS
-from roadlens.sources import tables
+from roadlens.schemas import ACCIDENT_COLUMNS, ACCIDENTS_SCHEMA, FLAG_COLUMNS
+from roadlens.session import job_folder
+from roadlens.sources import sinks, tables
 
 # Validity rules, in the order they are checked.
 RULES = ["null_start_time", "end_before_start", "unknown_state", "blank_weather", "bad_coordinates", "null_flag"]
@@ -88,7 +89,10 @@ def accident_record_validation_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_accidents_job(spark: SparkSession, root: str) -> DataFrame:
-    return dedupe_accidents(tables.accidents(spark, root))
+    """Store the deduplicated accidents as a table and return it as read back."""
+    path = f"{job_folder(spark, 'deduplicated')}/accidents"
+    sinks.replace_table(dedupe_accidents(tables.accidents(spark, root)), path)
+    return sinks.read_back(spark, path, ACCIDENTS_SCHEMA)
 
 
 def duplicate_accident_rows_job(spark: SparkSession, root: str) -> DataFrame:

@@ -161,11 +161,13 @@ def run_state_sessions(spark: SparkSession, landing: str, out: str, checkpoint:
     ups = stream.where(
         (normalized_op("op") == "upsert") & F.col("state").isNotNull() & F.col("_started").isNotNull()
     )
-    sessions = ups.groupBy("state", F.session_window("_started", gap)).agg(F.count(F.lit(1)).alias("deliveries"))
+    # Spark joins events exactly one gap apart; a microsecond less keeps them separate.
+    window = F.session_window("_started", f"{gap} -1 microseconds")
+    sessions = ups.groupBy("state", window).agg(F.count(F.lit(1)).alias("deliveries"))
     rows = sessions.select(
         "state",
         from_event_time(F.col("session_window.start")).alias("session_start"),
-        from_event_time(F.col("session_window.end")).alias("session_end"),
+        from_event_time(F.col("session_window.end") + F.expr("INTERVAL 0.000001 SECOND")).alias("session_end"),
         "deliveries",
     )
     run_to_end(_writer(rows, checkpoint, "complete").foreachBatch(_batch_writer(out)).start())

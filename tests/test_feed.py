@@ -88,3 +88,14 @@ def test_full_rows_keep_other_columns(spark, tmp_path):
     assert corrected.where(~F.col("description").eqNullSafe(F.col("d0"))).count() == 0
     new_ids = full.join(acc.select("id"), "id", "left_anti")
     assert new_ids.where(F.col("description").isNotNull()).count() == 0
+
+
+def test_merged_feed_is_stored_in_full(spark, tmp_path):
+    acc, changes = tables.accidents(spark, tables_dir("odd")), tables.feed(spark, tables_dir("odd"))
+    merged = feed.store_merged_feed(acc, changes, str(tmp_path))
+    assert spark_rows(merged) == spark_rows(feed.feed_upsert_merge(acc, changes))
+    stored = spark.read.parquet(f"{tmp_path}/accidents")
+    assert stored.columns == [*acc.columns, "revision"]
+    kept = stored.join(acc.select("id", acc.street.alias("before")).distinct(), "id")
+    assert kept.where("NOT street <=> before").count() == 0
+    assert spark_rows(spark.read.parquet(f"{tmp_path}/quarantine")) == spark_rows(feed.feed_invalid_rows(changes))

@@ -184,3 +184,26 @@ def test_validated_write(spark, tmp_path):
     assert [r.condition for r in rejected.collect()] == ["Fog"]
     validated_write(df.where("year IS NOT NULL"), WEATHER_CONTRACT, str(tmp_path / "w"))
     assert spark.read.parquet(str(tmp_path / "w")).count() == 1
+
+
+def test_clustered_files_are_ordered(spark, tmp_path):
+    acc = tables.accidents(spark, tables_dir("sf0.01"))
+    path = str(tmp_path / "c")
+    ingest.clustered_fact_write(spark, acc, path)
+    ingest.clustered_fact_write(spark, acc.where("state = 'CA' OR state = 'TX'"), path)
+    files = sorted((tmp_path / "c").rglob("*.parquet"))
+    assert {f.parent.name for f in files} == {"_partition=s_CA", "_partition=s_TX"}
+    for f in files:
+        labels = [r.weather_condition for r in spark.read.parquet(str(f)).select("weather_condition").collect()]
+        assert labels == sorted(labels, key=lambda x: (x is not None, (x or "").encode()))
+
+
+def test_very_wide_line_rejects_its_file(spark):
+    # Lines made up for the test: one export file has a line of 300 fields.
+    good = ",".join(["A-1", "S", "2", "2020-01-01 00:00:00"] + [""] * 25 + ["0"] * 13 + ["Night"] * 4)
+    rows = [("ok", 1, "h"), ("ok", 2, good), ("wide", 1, "h"), ("wide", 2, good), ("wide", 3, "x," * 299)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+    accepted, rejected = csv_lines.accepted_records(lines)
+    assert accepted.count() == 1
+    assert [tuple(r) for r in rejected.collect()] == [("wide", 1)]
+    assert [tuple(r) for r in csv_lines.quarantine_lines(lines).collect()] == [("wide", 3, "field_count", None)]

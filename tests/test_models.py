@@ -64,3 +64,11 @@ def test_forecast_backtest_per_state(spark):
     states = {r.state for r in acc.where(F.col("state").isNotNull()).select("state").distinct().collect()}
     assert {r.state for r in rows} <= states and len(rows) >= 50
     assert all(r.months == 6 and r.forecast_mae >= 0 and r.baseline_mae >= 0 for r in rows)
+
+
+def test_flat_history_forecasts_flat(spark):
+    # Accidents made up for the test: ten a month over three and a half years.
+    rows = [(f"A-{m}-{i}", "TX", dt.datetime(2019 + m // 12, m % 12 + 1, 5)) for m in range(42) for i in range(10)]
+    acc = spark.createDataFrame(rows, "id string, state string, start_time timestamp_ntz")
+    forecast = [r.forecast for r in models.monthly_count_forecast(acc).collect()]
+    assert forecast and all(abs(f - 10) < 1e-6 for f in forecast)

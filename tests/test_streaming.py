@@ -147,3 +147,15 @@ def test_compaction_keeps_the_merged_table(spark, tmp_path):
     # A fresh reader of the same folder sees the same generation and result.
     again = ChangeLogTable(spark, str(tmp_path / "t"))
     assert again.buckets == 4 and spark_rows(again.read()) == spark_rows(merged)
+
+
+def test_sessions_exactly_one_gap_apart_stay_separate(spark, tmp_path):
+    # Upserts made up for the test.
+    t = dt.datetime(2022, 10, 2, 10, 0)
+    rows = [_delivery(i, "upsert", 1, f"A-{i}", i, start=t + dt.timedelta(minutes=30 * i)) for i in range(2)]
+    landing, out, ckpt = (str(tmp_path / x) for x in ("landing", "out", "ckpt"))
+    _land(spark, landing, rows)
+    streams.run_state_sessions(spark, landing, out, ckpt)
+    got = streams.read_state_sessions(spark, out).orderBy("session_start").collect()
+    half = dt.timedelta(minutes=30)
+    assert [(r.session_start, r.session_end, r.deliveries) for r in got] == [(t, t + half, 1), (t + half, t + 2 * half, 1)]
