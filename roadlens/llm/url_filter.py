@@ -120,7 +120,9 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str, str]], id_col: str
     judged = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), url.alias("told"), host.alias("host"), path.alias("path"))
     judged = judged.withColumn("by_rule", fitting_rule(F.col("host"), F.col("path"), rules))
 
-    urls = saved(judged.groupBy("told").agg(F.count("*").alias("n"), F.first("by_rule.verdict").alias("verdict")))
+    urls = judged.groupBy("told").agg(F.count("*").alias("n"), F.first("by_rule.verdict").alias("verdict"))
+    # Few bytes, but much work for each: a fixed number of parts keeps all cores busy.
+    urls = saved(urls.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "told"))
     trained = F.pmod(F.xxhash64(F.lit("hold out"), "told"), F.lit(HOLD_OUT)) != 0
     grams = urls.select("told", "verdict", F.when(trained, F.col("n")).otherwise(0).alias("n"), F.explode(url_grams(F.col("told"))).alias("gram"))
     counted = [F.sum(F.when(F.col("verdict") == c, F.col("n")).otherwise(0)).alias(c) for c in ("allow", "block")]
