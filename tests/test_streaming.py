@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from roadlens.operators.merge import base_versions, feed_versions, merge_feed, winning_versions
 from roadlens.plans import summaries
