@@ -9,18 +9,21 @@ from pyspark.sql import DataFrame, SparkSession
 from roadlens.plans import (
     approx,
     chains,
+    dashboard,
     feed,
     geo,
+    history,
     ingest,
     models,
     profiles,
     quality,
     reports,
+    risk,
     stores,
     summaries,
 )
 
-MODULES = [summaries, reports, profiles, quality, feed, ingest, stores, geo, approx, chains, models]
+MODULES = [summaries, reports, profiles, quality, feed, ingest, stores, geo, approx, chains, models, risk, history, dashboard]
 
 
 def batch_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -108,6 +108,42 @@ def state_counts_after_feed(accidents: DataFrame, feed: DataFrame, centroids: Da
     return summaries.state_counts(merge_feed(accidents, feed), centroids)
 
 
+def feed_year_impact(accidents: DataFrame, feed: DataFrame) -> DataFrame:
+    """Per year: records before and after the merge, and how the feed changed them.
+
+    One grouping by id yields the record's stored year and its merged year (a null
+    year is a year of its own). Ids are then counted per pair of years, so only a few
+    rows are turned into per-year counts.
+    """
+    columns = ["id", "revision", "origin", "feed_seq", "is_delete", F.struct(extract_year("start_time").alias("year")).alias("at")]
+    versions = base_versions(accidents).select(*columns).unionByName(feed_versions(feed).select(*columns))
+    per_id = versions.groupBy("id").agg(
+        F.max(F.when(F.col("origin") == 0, F.col("at"))).alias("stored"),
+        F.max(F.struct(*columns[1:5], "at")).alias("last"),
+    )
+    moves = per_id.groupBy("stored", F.when(~F.col("last.is_delete"), F.col("last.at")).alias("merged")).agg(
+        F.count(F.lit(1)).alias("ids")
+    )
+    was, remains = F.col("stored").isNotNull(), F.col("merged").isNotNull()
+    moved = was & remains & ~F.col("stored").eqNullSafe(F.col("merged"))
+    effects = {
+        "stored": ("stored", was),
+        "inserted": ("merged", ~was & remains),
+        "moved_in": ("merged", moved),
+        "moved_out": ("stored", moved),
+        "deleted": ("stored", was & ~remains),
+        "merged": ("merged", remains),
+    }
+    rows = [
+        F.when(happened, F.struct(F.col(f"{side}.year"), F.lit(effect).alias("effect")))
+        for effect, (side, happened) in effects.items()
+    ]
+    listed = moves.select("ids", F.explode(F.array_compact(F.array(*rows))).alias("e")).select("e.*", "ids")
+    return listed.groupBy("year").agg(
+        *[F.sum(F.when(F.col("effect") == e, F.col("ids")).otherwise(0)).alias(e) for e in effects]
+    )
+
+
 # --- merging in runs that can stop and resume ----------------------------------------
 
 
@@ -289,6 +325,10 @@ def state_counts_after_feed_job(spark: SparkSession, root: str) -> DataFrame:
     return state_counts_after_feed(tables.accidents(spark, root), tables.feed(spark, root), tables.centroids(spark, root))
 
 
+def feed_year_impact_job(spark: SparkSession, root: str) -> DataFrame:
+    return feed_year_impact(tables.accidents(spark, root), tables.feed(spark, root))
+
+
 def feed_merge_resume_job(spark: SparkSession, root: str, runs: int = 4) -> DataFrame:
     """Merge the feed in ``runs`` runs of equal size into a new store; return the result."""
     feed = tables.feed(spark, root)
@@ -366,6 +406,24 @@ YEARLY_TOTALS_AFTER_FEED_SQL = f"{_MERGED_CTE} SELECT * FROM ({summaries.YEARLY_
 WEATHER_SHARES_AFTER_FEED_SQL = f"{_MERGED_CTE} SELECT * FROM ({summaries.WEATHER_SHARES_SQL})"
 STATE_COUNTS_AFTER_FEED_SQL = f"{_MERGED_CTE} SELECT * FROM ({summaries.STATE_COUNTS_SQL})"
 
+FEED_YEAR_IMPACT_SQL = f"""{_RANKED_VERSIONS},
+b AS (SELECT id, CAST(year(start_time) AS BIGINT) AS y FROM bv),
+m AS (SELECT id, CAST(year(start_time) AS BIGINT) AS y FROM w WHERE nop <> 'delete'),
+e AS (
+  SELECT b.y AS year, 1 AS stored, 0 AS inserted, 0 AS moved_in,
+         CASE WHEN m.id IS NOT NULL AND m.y IS DISTINCT FROM b.y THEN 1 ELSE 0 END AS moved_out,
+         CASE WHEN m.id IS NULL THEN 1 ELSE 0 END AS deleted, 0 AS merged
+  FROM b LEFT JOIN m ON b.id = m.id
+  UNION ALL
+  SELECT m.y, 0, CASE WHEN b.id IS NULL THEN 1 ELSE 0 END,
+         CASE WHEN b.id IS NOT NULL AND m.y IS DISTINCT FROM b.y THEN 1 ELSE 0 END, 0, 0, 1
+  FROM m LEFT JOIN b ON b.id = m.id)
+SELECT year, CAST(sum(stored) AS BIGINT) AS stored, CAST(sum(inserted) AS BIGINT) AS inserted,
+       CAST(sum(moved_in) AS BIGINT) AS moved_in, CAST(sum(moved_out) AS BIGINT) AS moved_out,
+       CAST(sum(deleted) AS BIGINT) AS deleted, CAST(sum(merged) AS BIGINT) AS merged
+FROM e GROUP BY year
+"""
+
 INCREMENTAL_SUMMARY_REFRESH_SQL = f"""{_RANKED_VERSIONS}
 SELECT DISTINCT year FROM (
   SELECT CAST(year(b.start_time) AS BIGINT) AS year FROM w JOIN bv b USING (id) WHERE w.origin = 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadlens.functions.labels import is_present_label
@@ -81,6 +81,29 @@ def unknown_state_values(accidents: DataFrame, centroids: DataFrame) -> DataFram
     return per_value.join(codes, F.col("state_value") == F.col("code"), "left_anti")
 
 
+def source_coverage_gaps(accidents: DataFrame, min_days: int = 30) -> DataFrame:
+    """Runs of at least ``min_days`` days on which a source reported nothing for a state.
+
+    Days are looked for between the first and the last date of all accidents. Rows are
+    reduced to one per source, state and day before they are ordered, so a group holds
+    at most as many rows as there are days.
+    """
+    known = F.col("source").isNotNull() & F.col("state").isNotNull() & F.col("start_time").isNotNull()
+    reports = accidents.where(known).select("source", "state", F.to_date("start_time").alias("day"))
+    span = reports.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    first, last = F.lit(span.first).cast("date"), F.lit(span.last).cast("date")
+
+    days = Window.partitionBy("source", "state").orderBy("day")
+    before = F.when(F.lag("day").over(days).isNull(), F.struct(first.alias("gap_start"), F.date_sub("day", 1).alias("gap_end")))
+    after = F.struct(
+        F.date_add("day", 1).alias("gap_start"), F.coalesce(F.date_sub(F.lead("day").over(days), 1), last).alias("gap_end")
+    )
+    gaps = reports.distinct().select("source", "state", F.array_compact(F.array(before, after)).alias("gaps"))
+    listed = gaps.select("source", "state", F.inline("gaps"))
+    length = (F.date_diff("gap_end", "gap_start") + 1).cast("long")
+    return listed.withColumn("days", length).where(F.col("days") >= max(1, min_days))
+
+
 # --- jobs over a folder of tables -------------------------------------------------
 
 
@@ -107,6 +130,10 @@ def unknown_state_values_job(spark: SparkSession, root: str) -> DataFrame:
     return unknown_state_values(tables.accidents(spark, root), tables.centroids(spark, root))
 
 
+def source_coverage_gaps_job(spark: SparkSession, root: str) -> DataFrame:
+    return source_coverage_gaps(tables.accidents(spark, root))
+
+
 # --- the same results stated in SQL (DuckDB dialect), used to test the jobs -------
 
 _FLAG_NULL = " OR ".join(f"{c} IS NULL" for c in FLAG_COLUMNS)
@@ -143,3 +170,14 @@ UNKNOWN_STATE_VALUES_SQL = """
 SELECT state AS state_value, CAST(count(*) AS BIGINT) AS accident_rows FROM accidents
 WHERE state IS NULL OR state NOT IN (SELECT state FROM state_centroids) GROUP BY 1
 """
+
+SOURCE_COVERAGE_GAPS_SQL = """
+WITH r AS (SELECT DISTINCT source, state, CAST(start_time AS DATE) AS day FROM accidents
+           WHERE source IS NOT NULL AND state IS NOT NULL AND start_time IS NOT NULL),
+calendar AS (SELECT CAST(unnest(generate_series((SELECT min(day) FROM r), (SELECT max(day) FROM r), INTERVAL 1 DAY)) AS DATE) AS day),
+empty AS (SELECT p.source, p.state, c.day FROM (SELECT DISTINCT source, state FROM r) p, calendar c
+          ANTI JOIN r ON r.source = p.source AND r.state = p.state AND r.day = c.day),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY source, state ORDER BY day) AS INTEGER) AS run FROM empty)
+SELECT source, state, min(day) AS gap_start, max(day) AS gap_end, CAST(count(*) AS BIGINT) AS days
+FROM runs GROUP BY source, state, run HAVING count(*) >= 30
+"""

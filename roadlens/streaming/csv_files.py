@@ -1,8 +1,7 @@
 """CSV export files loaded as they land in a folder, each accepted or rejected whole.
 
-Each landed file is read whole (``wholetext``), so a micro-batch always holds
-complete files and the per-file accept/reject rule of the strict CSV load applies
-unchanged. The stream's checkpoint records which files were processed, so a restart
+A micro-batch always holds complete files, each read in as many splits as its size asks
+for, so the per-file accept/reject rule of the strict CSV load applies unchanged. The stream's checkpoint records which files were processed, so a restart
 loads every file exactly once; writes are keyed by micro-batch id, so a replayed
 batch overwrites its own output instead of adding to it.
 """
@@ -13,15 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadlens.schemas import ACCIDENTS_SCHEMA
-from roadlens.sources.csv_lines import accepted_records, read_whole_files, whole_file_lines
+from roadlens.sources.csv_lines import accept_files, export_file_records
 from roadlens.streaming.feed import run_to_end
 
 
 def run_csv_file_ingest(spark: SparkSession, landing: str, table_path: str, rejected_path: str, checkpoint: str) -> None:
-    stream = read_whole_files(spark.readStream, landing)
+    stream = export_file_records(spark.readStream, landing)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = accepted_records(whole_file_lines(batch))
+        accepted, rejected = accept_files(batch)
         accepted.write.mode("overwrite").parquet(f"{table_path}/batch={int(batch_id)}")
         rejected.write.mode("overwrite").parquet(f"{rejected_path}/batch={int(batch_id)}")
 

@@ -17,6 +17,7 @@ NAMES = [
     "weather_shares_after_feed",
     "state_counts_after_feed",
     "feed_merge_resume",
+    "feed_year_impact",
     "incremental_summary_refresh",
 ]
 

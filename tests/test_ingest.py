@@ -159,16 +159,37 @@ def test_clustered_round_trip(spark, tmp_path):
     assert spark_rows(only) == spark_rows(acc.where("state = ' TX' OR state IS NULL"))
 
 
+# An export line made up for the tests.
+GOOD_LINE = ",".join(["A-1", "S", "2", "2020-01-01 00:00:00"] + [""] * 25 + ["0"] * 13 + ["Night"] * 4)
+
+
 def test_export_files_on_disk(spark, tmp_path):
-    good = ",".join(["A-1", "S", "2", "2020-01-01 00:00:00"] + [""] * 25 + ["0"] * 13 + ["Night"] * 4)
-    # Export files made up for the test, with Windows line ends in one of them.
-    (tmp_path / "e1.csv").write_text("a,b\r\n" + good + "\r\n")
-    (tmp_path / "e2.csv").write_text("header\n" + good + "\n" + good)
-    lines = csv_lines.export_file_lines(spark, str(tmp_path))
-    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no) for r in lines.collect())
-    assert got == [("e1.csv", 1), ("e1.csv", 2), ("e2.csv", 1), ("e2.csv", 2), ("e2.csv", 3)]
-    accepted, rejected = csv_lines.accepted_records(lines)
-    assert accepted.count() == 3 and rejected.count() == 0
+    # Made up for the test: Windows line ends in one file, a line of 300 fields in another.
+    (tmp_path / "e1.csv").write_text("a,b\r\n" + GOOD_LINE + "\r\n")
+    (tmp_path / "e2.csv").write_text("header\n" + GOOD_LINE + "\n" + GOOD_LINE)
+    (tmp_path / "wide.csv").write_text("header\n" + GOOD_LINE + "\n" + "x," * 299)
+    (tmp_path / "short.csv").write_text("header\na,b\n" + GOOD_LINE)
+    accepted, rejected = csv_lines.csv_typed_ingest(spark, str(tmp_path))
+    assert accepted.count() == 3
+    assert {r.file_name.rsplit("/", 1)[-1]: r.bad_lines for r in rejected.collect()} == {"wide.csv": 1, "short.csv": 1}
+
+
+def test_large_export_is_read_in_splits(spark, tmp_path):
+    export, table = tmp_path / "export.csv", str(tmp_path / "accidents")
+    lines = [GOOD_LINE.replace("A-1", f"A-{i}") for i in range(5000)]
+    export.write_text("\n".join(["header", *lines]))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert csv_lines.export_file_records(spark.read, str(export)).rdd.getNumPartitions() > 4
+        for _ in range(2):
+            stored = ingest.load_export(spark, str(export), table)
+            assert sorted(r.id for r in stored.select("id").collect()) == sorted(f"A-{i}" for i in range(5000))
+        export.write_text("\n".join(["header", *lines, GOOD_LINE.replace("2020-01-01", "01/01/2020")]))
+        with pytest.raises(ValueError, match="1 lines"):
+            ingest.load_export(spark, str(export), table)
+        assert spark.read.parquet(table).count() == 5000
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
 def test_validated_write(spark, tmp_path):
