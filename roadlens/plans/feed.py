@@ -8,13 +8,12 @@ that is missing or unknown. The merge rule lives in ``roadlens.operators.merge``
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roadlens.functions.labels import whitespace_sql
 from roadlens.functions.time import days_between, extract_year
-from roadlens.operators.lookup import bounded_broadcast
 from roadlens.operators.merge import (
     base_versions,
     feed_versions,
@@ -26,8 +25,8 @@ from roadlens.operators.merge import (
 )
 from roadlens.operators.prefix import running_max_before
 from roadlens.plans import summaries
-from roadlens.schemas import FEED_VALUE_COLUMNS, MERGED_COLUMNS, SUMMARY_CONTRACTS
-from roadlens.session import job_folder
+from roadlens.schemas import COUNTED_FLAGS, FEED_VALUE_COLUMNS, MERGED_COLUMNS, SUMMARY_CONTRACTS
+from roadlens.session import checkpoint_root, job_folder
 from roadlens.sources import sinks, tables
 from roadlens.sources.changelog import ChangeLogTable, Commit
 
@@ -161,6 +160,22 @@ def start_store(table: ChangeLogTable, accidents: DataFrame) -> Commit:
     return table.commit(0, -1)
 
 
+def first_deliveries(seqs: DataFrame, n: int, block_size: int = 65_536) -> DataFrame:
+    """The last part of the first ``n`` delivery numbers, holding the greatest of them.
+
+    Numbers are counted per block first; only the block in which the ``n``-th one falls
+    is ordered, so no task sees more than a block.
+    """
+    block = F.floor(F.col("feed_seq") / F.lit(block_size))
+    counts = seqs.groupBy(block.alias("block")).agg(F.count(F.lit(1)).alias("held"))
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    reached = counts.withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0))).where(F.col("before") < n)
+    edge = reached.orderBy(F.desc("block")).first()
+    if edge is None:
+        return seqs
+    return seqs.where(block == edge.block).orderBy("feed_seq").limit(n - edge.before)
+
+
 def apply_feed_run(table: ChangeLogTable, feed: DataFrame, max_deliveries: int | None = None) -> Commit:
     """Apply the next deliveries after the last committed one, and commit.
 
@@ -176,7 +191,7 @@ def apply_feed_run(table: ChangeLogTable, feed: DataFrame, max_deliveries: int |
     pending = feed.where(F.col("feed_seq") > F.lit(head.last_feed_seq))
     seqs = pending.select("feed_seq").distinct()
     if max_deliveries is not None:
-        seqs = seqs.orderBy("feed_seq").limit(max_deliveries)
+        seqs = first_deliveries(seqs, max_deliveries)
     cut = seqs.agg(F.max("feed_seq").alias("cut")).first().cut
     if cut is None:
         return head
@@ -218,21 +233,32 @@ SUMMARY_BUILDERS = {
 def write_summaries(facts: DataFrame, centroids: DataFrame, folder: str, years: DataFrame | None = None) -> None:
     """Write the four summaries partitioned by year; with ``years``, only those years.
 
-    Writes use dynamic partition overwrite, so year folders that are not written
-    stay as they are. Shares are per year, so a rewritten year is complete on its
-    own.
+    The needed columns of the facts are saved once, so a merge behind ``facts`` runs once
+    for all four. Writes replace the years they hold and leave others as they are; a
+    given year for which a summary has no row any more is replaced by an empty partition.
+    Shares are per year, so a rewritten year is complete on its own.
     """
+    spark = facts.sparkSession
+    checkpoint_root(spark)
+    given = None
     if years is not None:
-        touched = bounded_broadcast(years.select(F.col("year").alias("_touched")))
+        # At most one row per calendar year.
+        given = {r.year for r in years.collect()}
+        touched = F.broadcast(years.select(F.col("year").alias("_touched")))
         facts = facts.join(touched, extract_year("start_time").eqNullSafe(F.col("_touched")), "left_semi")
+    facts = facts.select("start_time", "state", "weather_condition", *COUNTED_FLAGS).checkpoint()
     for name, build in SUMMARY_BUILDERS.items():
-        out = build(facts, centroids)
+        out = build(facts, centroids).checkpoint()
         (
             out.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year")
             .parquet(f"{folder}/{name}")
         )
+        if given is not None:
+            for year in given - {r.year for r in out.select("year").distinct().collect()}:
+                part = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+                out.drop("year").limit(0).write.mode("overwrite").parquet(f"{folder}/{name}/year={part}")
 
 
 def read_summary(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -269,24 +295,27 @@ def incremental_summary_refresh(
     """Merge the feed, then rewrite only the touched years of the stored summaries.
 
     On first use the table is started from ``accidents`` and the summaries are built
-    in full from it. Only the ids named by the applied deliveries can change, so the
-    before/after comparison reads just those ids. Returns the touched years.
+    in full from it. The table records which run the summaries include, apart from the
+    run's own commit, so whatever a stopped process left behind is caught up by the next
+    call. Only ids named by the runs since then can have changed, so the before/after
+    comparison reads just those ids. Returns the years rewritten.
     """
     table = ChangeLogTable(spark, table_path)
-    fresh = table.latest_commit() is None
     head = start_store(table, accidents)
-    if fresh:
+    included = table.summarised_batch()
+    if included is None:
         write_summaries(table.read(), centroids, summaries_path)
-    nxt = apply_feed_run(table, feed)
-    if nxt == head:
+        table.mark_summarised(head.batch)
+        included = head.batch
+    head = apply_feed_run(table, feed)
+    if head.batch == included:
         return spark.createDataFrame([], "year long")
-    ids = spark.read.schema("id string").parquet(f"{table.path}/changes/batch={nxt.batch}")
-    years = touched_years(
-        table.winners(before_batch=nxt.batch, ids=ids), table.winners(before_batch=nxt.batch + 1, ids=ids)
-    )
-    years.write.mode("overwrite").parquet(f"{table.path}/touched/batch={nxt.batch}")
-    years = spark.read.parquet(f"{table.path}/touched/batch={nxt.batch}")
+    ids = table.changed_ids(included)
+    years = touched_years(table.winners(before_batch=included + 1, ids=ids), table.winners(ids=ids))
+    years.write.mode("overwrite").parquet(f"{table.path}/touched/batch={head.batch}")
+    years = spark.read.schema("year long").parquet(f"{table.path}/touched/batch={head.batch}")
     write_summaries(table.read(), centroids, summaries_path, years)
+    table.mark_summarised(head.batch)
     return years
 
 

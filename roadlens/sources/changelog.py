@@ -2,11 +2,11 @@
 
 Layout under the table path::
 
-    meta/gen=G/                bucket count, and the last batch folded into base G
-    base/gen=G/bucket=B/       versions of every id as of generation G
-                               (generation 0: the start; repeated rows allowed)
+    meta/                      bucket count; written last, it makes the base visible
+    base/bucket=B/             versions of the stored rows (repeated rows allowed)
     changes/batch=N/bucket=B/  versions delivered by micro-batch (or run) N
     log/batch=N/               optional commit entry of run N: the last applied feed_seq
+    summarised/batch=N/        optional mark: derived summaries include run N
 
 Rows are placed in one of ``buckets`` folders by a hash of their id, so looking up
 the versions of a set of ids reads only the buckets those ids fall in.
@@ -15,10 +15,8 @@ Writing a micro-batch costs only that batch: its versions go to their own folder
 overwritten if the batch is replayed after a restart, so a replay never doubles
 anything. Reading takes the greatest version per id across base and changes (see
 ``roadlens.operators.merge``); because that is idempotent, a delivery written twice
-still counts once. ``compact`` folds the changes read so far into the next base
-generation, so reads stop growing with the number of batches; the new generation
-becomes visible only once its meta entry is written. When runs commit through ``commit`` (rather than a stream checkpoint), readers only
-see changes up to the last committed run, so a run that stopped before its commit
+still counts once. When runs commit through ``commit`` (rather than a stream
+checkpoint), readers only see changes up to the last committed run, so a run that stopped before its commit
 entry leaves nothing visible and is redone under the same number.
 """
 
@@ -53,66 +51,41 @@ class ChangeLogTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self._requested_buckets = buckets
-        self._state: tuple[int, int, int] | None = None
+        self._stored_buckets: int | None = None
         # The last commit seen or written through this object; one writer per table.
         self._head: Commit | None = None
 
-    def _meta(self) -> tuple[int, int, int] | None:
-        """``(generation, buckets, through_batch)`` of the newest base, if any."""
-        if self._state is None:
-            try:
-                meta = self.spark.read.schema("gen int, buckets int, through long").parquet(f"{self.path}/meta")
-                row = meta.orderBy(F.desc("gen")).first()
-            except AnalysisException:
-                row = None
-            if row is not None:
-                self._state = (int(row.gen), int(row.buckets), int(row.through))
-        return self._state
-
-    def _write_meta(self, gen: int, through: int) -> None:
-        row = self.spark.createDataFrame([(self.buckets, int(through))], "buckets int, through long")
-        row.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/meta/gen={gen}")
-        self._state = (gen, self.buckets, int(through))
+    def _read_buckets(self) -> int | None:
+        """The bucket count stored with the base, if there is one."""
+        if self._stored_buckets is None:
+            row = self._last("meta", "buckets int", "buckets")
+            self._stored_buckets = None if row is None else int(row.buckets)
+        return self._stored_buckets
+
+    def _last(self, folder: str, schema: str, order: str):
+        """The greatest entry of one of the table's small bookkeeping folders, if any."""
+        try:
+            entries = self.spark.read.schema(schema).parquet(f"{self.path}/{folder}")
+        except AnalysisException:
+            return None
+        return entries.orderBy(F.desc(order)).first()
 
     def has_base(self) -> bool:
-        return self._meta() is not None
+        return self._read_buckets() is not None
 
     @property
     def buckets(self) -> int:
-        state = self._meta()
-        if state is not None:
-            return state[1]
         default = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return self._requested_buckets or max(1, default)
+        return self._read_buckets() or self._requested_buckets or max(1, default)
 
     def _bucketed(self, versions: DataFrame) -> DataFrame:
         return versions.withColumn("bucket", bucket_of("id", self.buckets))
 
-    def _write_generation(self, versions: DataFrame, gen: int) -> None:
-        out = f"{self.path}/base/gen={gen}"
-        self._bucketed(versions).write.mode("overwrite").partitionBy("bucket").parquet(out)
-
     def write_base(self, versions: DataFrame) -> None:
-        """Write generation 0 from the stored rows."""
-        self._write_generation(versions, 0)
-        self._write_meta(0, -1)
-
-    def compact(self) -> int:
-        """Fold every visible change batch into a new base generation; return it.
-
-        Run it while no stream is writing to the table. Change folders stay on
-        disk but are no longer read.
-        """
-        gen, _, through = self._meta()
-        changes = self._changes()
-        if changes is None:
-            return gen
-        last = changes.agg(F.max("batch").alias("b")).first().b
-        if last is None:
-            return gen
-        self._write_generation(winning_versions(self.versions()), gen + 1)
-        self._write_meta(gen + 1, int(last))
-        return gen + 1
+        """Write the base from the stored rows."""
+        buckets = self.buckets
+        self._bucketed(versions).write.mode("overwrite").partitionBy("bucket").parquet(f"{self.path}/base")
+        self.spark.createDataFrame([(buckets,)], "buckets int").write.mode("overwrite").parquet(f"{self.path}/meta")
 
     def append(self, versions: DataFrame, batch_id: int) -> None:
         # A batch is small: group it by bucket first so each bucket gets one file.
@@ -130,11 +103,7 @@ class ChangeLogTable:
     def latest_commit(self) -> Commit | None:
         if self._head is not None:
             return self._head
-        try:
-            log = self.spark.read.schema("batch int, last_feed_seq long").parquet(f"{self.path}/log")
-        except AnalysisException:
-            return None
-        row = log.orderBy(F.desc("batch")).first()
+        row = self._last("log", "batch int, last_feed_seq long", "batch")
         self._head = None if row is None else Commit(int(row.batch), int(row.last_feed_seq))
         return self._head
 
@@ -146,13 +115,25 @@ class ChangeLogTable:
         head = self.latest_commit()
         if head is not None:
             changes = changes.where(F.col("batch") <= F.lit(head.batch))
-        state = self._meta()
-        if state is not None and state[2] >= 0:
-            changes = changes.where(F.col("batch") > F.lit(state[2]))
         return changes
 
+    def changed_ids(self, after_batch: int) -> DataFrame:
+        """Ids named by the visible changes of later batches than ``after_batch``."""
+        changes = self.spark.read.schema("id string, batch int").parquet(f"{self.path}/changes")
+        later = (F.col("batch") > after_batch) & (F.col("batch") <= self.latest_commit().batch)
+        return changes.where(later).select("id").distinct()
+
+    def mark_summarised(self, batch_id: int) -> None:
+        """Record that summaries derived from this table include run ``batch_id``."""
+        mark = self.spark.createDataFrame([(True,)], "complete boolean")
+        mark.write.mode("overwrite").parquet(f"{self.path}/summarised/batch={int(batch_id)}")
+
+    def summarised_batch(self) -> int | None:
+        row = self._last("summarised", "batch int, complete boolean", "batch")
+        return None if row is None else int(row.batch)
+
     def versions(self, before_batch: int | None = None, buckets: list[int] | None = None) -> DataFrame:
-        base = self.spark.read.parquet(f"{self.path}/base/gen={self._meta()[0]}")
+        base = self.spark.read.parquet(f"{self.path}/base")
         changes = self._changes()
         if changes is not None:
             if before_batch is not None:

@@ -8,27 +8,26 @@ processed file, and a restart neither loses nor repeats a delivery.
 * Stateless or idempotent sinks (the merged table, per-batch delta folders) run in
   ``foreachBatch`` and key every write by the micro-batch id, so a replayed batch
   overwrites its own output.
-* Stream dedup, hourly windows, alerts and sessions use Spark's stateful operators
-  with a watermark on the arrival time; re-deliveries are exact copies that share
-  the arrival time of the original, so the watermark bounds the dedup state.
+* Re-deliveries are recognised by comparing each micro-batch with the deliveries stored
+  before for the same arrival dates, so no delivery is lost however late its file lands.
+* Event-time windows use Spark's watermark, because there later arrivals are to be dropped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.time import as_event_time, from_event_time
 from roadlens.operators.aggregates import share_of_partition
-from roadlens.operators.merge import base_versions, feed_versions, normalized_op, surviving
+from roadlens.operators.merge import base_versions, feed_versions, normalized_op, surviving, winning_versions
 from roadlens.plans import summaries
 from roadlens.schemas import FEED_COLUMNS, FEED_SCHEMA, MERGED_COLUMNS
+from roadlens.session import checkpoint_root
 from roadlens.sources.changelog import ChangeLogTable
 
-# How long after a delivery's arrival time a re-delivery may still come.
-REDELIVERY_DELAY = "1 day"
-
 
 def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Deliveries as they land, with event-time columns for watermarks."""
@@ -42,11 +41,6 @@ def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     )
 
 
-def deduplicated(stream: DataFrame, delay: str = REDELIVERY_DELAY) -> DataFrame:
-    """Each ``feed_seq`` once; the dedup state is dropped once arrivals pass ``delay``."""
-    return stream.withWatermark("_arrived", delay).dropDuplicatesWithinWatermark(["feed_seq"])
-
-
 def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     err = query.exception()
@@ -58,16 +52,45 @@ def _writer(df: DataFrame, checkpoint: str, mode: str = "append"):
     return df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
 
 
-# --- dedup, alerts: append-only file sinks (exactly once through the sink log) ---------
+# --- dedup, alerts, hourly counts: each delivery once -----------------------------------
+
+
+def _stored_deliveries(spark: SparkSession, out: str, columns: list[str]) -> DataFrame:
+    fields = [f for f in FEED_SCHEMA.fields if f.name in columns]
+    schema = T.StructType([*fields, T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(out)
+
+
+def _store_new_deliveries(stream: DataFrame, out: str, checkpoint: str, columns: list[str]) -> None:
+    """Store each delivery of ``stream`` once, by micro-batch and arrival date.
+
+    A re-delivery is an exact copy, so it has the arrival date of the original, and only
+    the stored deliveries of a micro-batch's own dates are read to recognise it.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        new = batch.select(*columns, F.to_date("received_at").alias("day")).dropDuplicates(["feed_seq"])
+        if batch_id > 0:
+            days = [r.day for r in new.select("day").distinct().collect()]
+            earlier = _stored_deliveries(spark, out, columns).where((F.col("batch") < batch_id) & F.col("day").isin(days))
+            new = new.join(earlier.select("day", "feed_seq"), ["day", "feed_seq"], "left_anti")
+        (
+            new.write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+            .partitionBy("day")
+            .parquet(f"{out}/batch={int(batch_id)}")
+        )
+
+    run_to_end(_writer(stream, checkpoint).foreachBatch(write).start())
 
 
 def run_dedup_deliveries(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-    stream = deduplicated(feed_stream(spark, landing)).select(*FEED_COLUMNS)
-    run_to_end(_writer(stream, checkpoint).format("parquet").start(out))
+    _store_new_deliveries(feed_stream(spark, landing), out, checkpoint, FEED_COLUMNS)
 
 
 def read_dedup_deliveries(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.schema(FEED_SCHEMA).parquet(out).select(*FEED_COLUMNS)
+    return _stored_deliveries(spark, out, FEED_COLUMNS).select(*FEED_COLUMNS)
 
 
 ALERT_COLUMNS = ["feed_seq", "id", "severity", "state", "start_time", "received_at"]
@@ -76,52 +99,44 @@ ALERT_COLUMNS = ["feed_seq", "id", "severity", "state", "start_time", "received_
 def run_severe_accident_alerts(
     spark: SparkSession, landing: str, out: str, checkpoint: str, min_severity: int = 3
 ) -> None:
-    stream = deduplicated(feed_stream(spark, landing))
-    severe = stream.where(
+    severe = feed_stream(spark, landing).where(
         (normalized_op("op") == "upsert") & (F.col("severity") >= F.lit(min_severity))
-    ).select(*ALERT_COLUMNS)
-    run_to_end(_writer(severe, checkpoint).format("parquet").start(out))
+    )
+    _store_new_deliveries(severe, out, checkpoint, ALERT_COLUMNS)
 
 
 def read_alerts(spark: SparkSession, out: str) -> DataFrame:
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in FEED_SCHEMA.fields if f.name in ALERT_COLUMNS)
-    return spark.read.schema(schema).parquet(out).select(*ALERT_COLUMNS)
+    return _stored_deliveries(spark, out, ALERT_COLUMNS).select(*ALERT_COLUMNS)
 
 
-# --- windowed counts -------------------------------------------------------------------
+ARRIVAL_COLUMNS = ["feed_seq", "received_at", "op"]
 
 
-def _batch_writer(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch={int(batch_id)}")
-
-    return write
-
-
-def _latest_per_key(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Rows of the latest batch that emitted each key (update-mode output)."""
-    rows = spark.read.parquet(out)
-    latest = rows.groupBy(*keys).agg(F.max("batch").alias("batch"))
-    return rows.join(latest, [*keys, "batch"], "left_semi").drop("batch")
+def run_hourly_arrivals(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
+    """Keep what the count of deliveries per arrival hour needs, as deliveries land."""
+    _store_new_deliveries(feed_stream(spark, landing), out, checkpoint, ARRIVAL_COLUMNS)
 
 
-def run_hourly_arrivals(spark: SparkSession, landing: str, out: str, checkpoint: str) -> None:
-    """Running count of deliveries per arrival hour, updated as deliveries land."""
-    stream = deduplicated(feed_stream(spark, landing))
+def read_hourly_arrivals(spark: SparkSession, out: str) -> DataFrame:
+    """Deliveries per hour of arrival so far, by operation."""
     op = normalized_op("op")
-    counts = stream.groupBy(F.window("_arrived", "1 hour")).agg(
+    hour = F.window(as_event_time("received_at"), "1 hour")
+    counts = _stored_deliveries(spark, out, ARRIVAL_COLUMNS).groupBy(hour).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.count_if(op == "upsert").alias("upserts"),
         F.count_if(op == "delete").alias("deletes"),
     )
-    rows = counts.select(
-        from_event_time(F.col("window.start")).alias("window_start"), "deliveries", "upserts", "deletes"
-    )
-    run_to_end(_writer(rows, checkpoint, "update").foreachBatch(_batch_writer(out)).start())
+    return counts.select(from_event_time(F.col("window.start")).alias("window_start"), "deliveries", "upserts", "deletes")
 
 
-def read_hourly_arrivals(spark: SparkSession, out: str) -> DataFrame:
-    return _latest_per_key(spark, out, ["window_start"]).select("window_start", "deliveries", "upserts", "deletes")
+# --- windows over event time ------------------------------------------------------------
+
+
+def _batch_writer(out: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out}/batch={int(batch_id)}")
+
+    return write
 
 
 def run_event_time_windows(
@@ -155,9 +170,10 @@ def run_state_sessions(spark: SparkSession, landing: str, out: str, checkpoint:
     """Bursts of upserts per state separated by ``gap`` of start time; nothing dropped as late.
 
     Sessions may merge when a late delivery fills a gap, so the full session table
-    is emitted each micro-batch (complete mode) and the latest emission is kept.
+    is emitted each micro-batch (complete mode) and the latest emission is kept. Every
+    delivery number stays in the state too, so that no re-delivery counts twice.
     """
-    stream = deduplicated(feed_stream(spark, landing))
+    stream = feed_stream(spark, landing).dropDuplicates(["feed_seq"])
     ups = stream.where(
         (normalized_op("op") == "upsert") & F.col("state").isNotNull() & F.col("_started").isNotNull()
     )
@@ -183,13 +199,15 @@ def read_state_sessions(spark: SparkSession, out: str) -> DataFrame:
 
 
 def start_merged_table(table: ChangeLogTable, accidents: DataFrame, summaries_out: str | None = None) -> None:
-    """Write the table's base from the stored accidents, and base summary deltas."""
-    if table.has_base():
-        return
-    table.write_base(base_versions(accidents))
-    if summaries_out:
-        base_rows = table.read()
-        _write_deltas(summaries_out, -1, summary_counts(base_rows), None)
+    """Write the table's base from the stored accidents, and its summary counts.
+
+    Each is written unless an earlier start completed it.
+    """
+    if not table.has_base():
+        table.write_base(base_versions(accidents))
+    if summaries_out and table.summarised_batch() is None:
+        _write_deltas(summaries_out, -1, summary_counts(surviving(table.winners(before_batch=0))), None)
+        table.mark_summarised(-1)
 
 
 def summary_counts(merged: DataFrame) -> dict[str, DataFrame]:
@@ -231,15 +249,16 @@ def run_feed_upsert(
     """
     table = ChangeLogTable(spark, table_path)
     start_merged_table(table, accidents, summaries_out)
+    checkpoint_root(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         versions = feed_versions(batch)
         table.append(versions, batch_id)
         if summaries_out:
-            ids = versions.select("id")
-            before = surviving(table.winners(before_batch=batch_id, ids=ids))
-            after = surviving(table.winners(before_batch=batch_id + 1, ids=ids))
-            _write_deltas(summaries_out, batch_id, summary_counts(after), summary_counts(before))
+            # The stored table is read once; what the batch makes of it follows from the result.
+            before = table.winners(before_batch=batch_id, ids=versions.select("id")).checkpoint()
+            after = winning_versions(before.unionByName(versions)).checkpoint()
+            _write_deltas(summaries_out, batch_id, summary_counts(surviving(after)), summary_counts(surviving(before)))
 
     stream = feed_stream(spark, landing).select(*FEED_COLUMNS)
     run_to_end(_writer(stream, checkpoint).foreachBatch(apply).start())

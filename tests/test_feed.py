@@ -41,6 +41,14 @@ def test_runs_equal_one_merge(spark, tmp_path, per_run):
     assert spark_rows(got) == spark_rows(feed.feed_upsert_merge(acc, fd))
 
 
+def test_first_deliveries_are_found_by_block(spark):
+    # Delivery numbers made up for the test, with gaps.
+    numbers = [n for n in range(60) if n % 7]
+    seqs = spark.createDataFrame([(n,) for n in numbers], "feed_seq long")
+    for n in (1, 8, 9, 30, len(numbers), 1000):
+        assert max(r.feed_seq for r in feed.first_deliveries(seqs, n, 10).collect()) == numbers[:n][-1]
+
+
 def test_stop_before_commit_is_invisible(spark, tmp_path):
     folder = tables_dir("odd")
     acc, fd = tables.accidents(spark, folder), tables.feed(spark, folder)
@@ -76,6 +84,28 @@ def test_refresh_equals_rebuild(spark, tmp_path):
         assert spark_rows(got) == spark_rows(want), name
 
 
+def test_refresh_catches_up_after_a_stop_and_empties_years(spark, tmp_path):
+    folder = tables_dir("odd")
+    acc, fd, cen = tables.accidents(spark, folder), tables.feed(spark, folder), tables.centroids(spark, folder)
+    # Made up for the test: the only accident of 1999, which the feed deletes.
+    lone = acc.where("weather_condition = 'Fair'").limit(1).withColumn("id", F.lit("lone")).withColumn(
+        "start_time", F.lit("1999-05-01 00:00:00").cast("timestamp_ntz")
+    )
+    acc = acc.unionByName(lone)
+    delete = spark.createDataFrame([(10**9, "delete", 5, "lone")], "feed_seq long, op string, revision int, id string")
+    changes = fd.unionByName(delete, allowMissingColumns=True)
+    args = spark, str(tmp_path / "acc"), str(tmp_path / "sum"), acc
+    feed.incremental_summary_refresh(*args, fd.limit(0), cen)
+    assert feed.read_summary(spark, args[2], "totals").where("year = 1999").count() == 1
+    # A process that stopped after committing the feed, before it wrote the summaries.
+    feed.apply_feed_run(ChangeLogTable(spark, args[1]), changes)
+    assert 1999 in {r.year for r in feed.incremental_summary_refresh(*args, changes, cen).collect()}
+    merged = feed.feed_upsert_merge(acc, changes)
+    for name, build in feed.SUMMARY_BUILDERS.items():
+        assert spark_rows(feed.read_summary(spark, args[2], name)) == spark_rows(build(merged, cen)), name
+    assert feed.incremental_summary_refresh(*args, changes, cen).count() == 0
+
+
 def test_full_rows_keep_other_columns(spark, tmp_path):
     folder = tables_dir("sf0.001")
     acc, fd = tables.accidents(spark, folder), tables.feed(spark, folder)

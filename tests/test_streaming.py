@@ -131,21 +131,28 @@ def test_csv_folder_stream(spark, tmp_path):
     assert [r.file_name.rsplit("/", 1)[-1] for r in rejected] == ["b.csv"]
 
 
-def test_compaction_keeps_the_merged_table(spark, tmp_path):
-    acc = _acc(spark)
-    first, second = _feed_parts()
-    table = ChangeLogTable(spark, str(tmp_path / "t"), buckets=4)
-    table.write_base(base_versions(acc))
-    table.append(feed_versions(spark.createDataFrame(first, FEED_SCHEMA)), 0)
-    before = spark_rows(table.read())
-    assert table.compact() == 1
-    assert spark_rows(table.read()) == before
-    table.append(feed_versions(spark.createDataFrame(second, FEED_SCHEMA)), 1)
+def test_file_landing_days_late_loses_nothing(spark, tmp_path):
+    # Deliveries made up for the test: the second file holds older ones and a re-delivery.
+    day = 24 * 60
+    landing = str(tmp_path / "landing")
+    for part in ([(2, 3 * day), (3, 4 * day)], [(1, 0), (2, 3 * day)]):
+        _land(spark, landing, [_delivery(n, "upsert", 1, f"A-{n}", minutes) for n, minutes in part])
+        streams.run_dedup_deliveries(spark, landing, str(tmp_path / "out"), str(tmp_path / "c1"))
+        streams.run_hourly_arrivals(spark, landing, str(tmp_path / "hours"), str(tmp_path / "c2"))
+        streams.run_state_sessions(spark, landing, str(tmp_path / "sessions"), str(tmp_path / "c3"))
+    assert sorted(r.feed_seq for r in streams.read_dedup_deliveries(spark, str(tmp_path / "out")).collect()) == [1, 2, 3]
+    assert [r.deliveries for r in streams.read_hourly_arrivals(spark, str(tmp_path / "hours")).collect()] == [1, 1, 1]
+    assert [r.deliveries for r in streams.read_state_sessions(spark, str(tmp_path / "sessions")).collect()] == [3]
+
+
+def test_stop_between_base_and_its_summaries(spark, tmp_path):
+    acc, (first, second) = _acc(spark), _feed_parts()
+    landing, table, ckpt, sums = (str(tmp_path / x) for x in ("landing", "table", "ckpt", "sums"))
+    ChangeLogTable(spark, table).write_base(base_versions(acc))
+    _land(spark, landing, first + second)
+    streams.run_feed_upsert(spark, landing, table, ckpt, acc, summaries_out=sums)
     merged = merge_feed(acc, spark.createDataFrame(first + second, FEED_SCHEMA))
-    assert spark_rows(table.read()) == spark_rows(merged)
-    # A fresh reader of the same folder sees the same generation and result.
-    again = ChangeLogTable(spark, str(tmp_path / "t"))
-    assert again.buckets == 4 and spark_rows(again.read()) == spark_rows(merged)
+    assert spark_rows(streams.read_running_totals(spark, sums)) == spark_rows(summaries.yearly_totals(merged))
 
 
 def test_sessions_exactly_one_gap_apart_stay_separate(spark, tmp_path):
