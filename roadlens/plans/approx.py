@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roadlens.functions.time import minutes_between
 from roadlens.functions.labels import condition_tokens, is_present_label
+from roadlens.operators.lookup import bounded_broadcast
 from roadlens.session import checkpoint_root
 from roadlens.sources import tables
 
@@ -27,7 +28,7 @@ def approx_distinct_streets(accidents: DataFrame, rsd: float = 0.01) -> DataFram
     est = df.groupBy("state").agg(F.approx_count_distinct("street", rsd).alias("est"))
     small = est.where(F.col("est") < EXACT_BELOW).select("state")
     exact = (
-        df.join(small, "state", "left_semi").distinct().groupBy("state").agg(F.count(F.lit(1)).alias("exact"))
+        df.join(bounded_broadcast(small), "state", "left_semi").distinct().groupBy("state").agg(F.count(F.lit(1)).alias("exact"))
     )
     out = est.join(exact, "state", "left")
     return out.select("state", F.coalesce("exact", "est").cast("double").alias("streets_estimate"))
@@ -136,7 +137,7 @@ def stratified_sample_by_state(accidents: DataFrame, fraction: float = 0.01, see
     cut = hist.where((F.col("cum") >= F.col("k")) & (F.col("cum") - F.col("c") < F.col("k"))).select(
         "state", F.col("b").alias("cut_b"), (F.col("k") - (F.col("cum") - F.col("c"))).alias("need")
     )
-    tagged = ids.join(cut, "state", "inner")
+    tagged = ids.join(bounded_broadcast(cut), "state", "inner")
     below = tagged.where(F.col("b") < F.col("cut_b"))
     edge = tagged.where(F.col("b") == F.col("cut_b"))
     ranked = edge.withColumn("r", F.row_number().over(Window.partitionBy("state").orderBy("u", "id")))

@@ -109,18 +109,6 @@ FEED_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in FEED_FIELDS])
 MERGED_FIELDS: list[tuple[str, T.DataType]] = [("id", STRING), ("revision", INT), *FEED_VALUE_FIELDS]
 MERGED_COLUMNS: list[str] = [n for n, _ in MERGED_FIELDS]
 
-CENTROIDS_SCHEMA = T.StructType(
-    [T.StructField("state", STRING, True), T.StructField("lat", DOUBLE, True), T.StructField("lon", DOUBLE, True)]
-)
-
-CSV_LINES_SCHEMA = T.StructType(
-    [
-        T.StructField("file_name", STRING, True),
-        T.StructField("line_no", LONG, True),
-        T.StructField("line", STRING, True),
-    ]
-)
-
 
 class Contract:
     """What a stored summary table must hold.

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from roadlens import schemas
-
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
@@ -55,14 +53,3 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
 
 def csv_lines(spark: SparkSession, root: str) -> DataFrame:
     return table_scan(spark, root, "accident_csv_lines")
-
-
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select and cast ``df``'s columns to ``schema``, in its order."""
-    from pyspark.sql import functions as F
-
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def conform_accidents(df: DataFrame) -> DataFrame:
-    return conform(df, schemas.ACCIDENTS_SCHEMA)
