@@ -43,10 +43,12 @@ def dedupe_accidents(accidents: DataFrame) -> DataFrame:
 def duplicate_accident_rows(accidents: DataFrame) -> DataFrame:
     """Ids on two or more rows, with the number of copies and whether they agree.
 
-    Groups by every column first (nulls group together), then by id: ``copies``
-    sums the group sizes and the copies are identical when there is one group.
+    Rows are counted per id first, so that only rows of repeated ids are compared in
+    full: grouped by every column (nulls group together), then by id. ``copies`` sums the
+    group sizes and the copies are identical when there is one group.
     """
-    variants = accidents.groupBy(*ACCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    repeated = accidents.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
+    variants = accidents.join(bounded_broadcast(repeated), "id", "left_semi").groupBy(*ACCIDENT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_id = variants.groupBy("id").agg(F.sum("n").cast("long").alias("copies"), F.count(F.lit(1)).alias("v"))
     return per_id.where(F.col("copies") >= 2).select("id", "copies", (F.col("v") == 1).alias("identical"))
 
