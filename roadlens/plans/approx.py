@@ -49,53 +49,22 @@ def approx_duration_quantiles(
     return q.select("severity", *[F.col("q")[i].alias(f"p{int(round(p * 100))}") for i, p in enumerate(quantiles)])
 
 
-def _misra_gries(batches, k: int):
-    """Per-task frequent-items summary with at most ``k`` counters (Misra-Gries).
-
-    Counts each batch, adds it to the counters, and whenever more than ``k``
-    counters exist subtracts the (k+1)-th largest count from all of them and drops
-    those that reach zero. Every estimate undercounts by at most
-    (items seen) / (k + 1).
-    """
-    import pandas as pd
-
-    counters: dict[str, int] = {}
-    for pdf in batches:
-        for token, n in pdf["condition"].value_counts(dropna=False).items():
-            counters[token] = counters.get(token, 0) + int(n)
-        if len(counters) > k:
-            cut = sorted(counters.values(), reverse=True)[k]
-            counters = {t: c - cut for t, c in counters.items() if c > cut}
-    yield pd.DataFrame({"condition": list(counters), "count": list(counters.values())}, dtype=object).astype(
-        {"count": "int64"}
-    )
-
-
-def approx_top_weather_tokens(accidents: DataFrame, support: float = 0.01, counters: int = 1000) -> DataFrame:
+def approx_top_weather_tokens(accidents: DataFrame, support: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """Frequent condition tokens and their estimated counts, in fixed memory.
 
-    Tokens are produced by Spark's own expressions; each task then keeps a
-    Misra-Gries summary of at most ``counters`` entries. Summaries merge by adding
-    counts per token and subtracting the (counters+1)-th largest sum, which keeps
-    the error of every estimate within N / (counters + 1) for N token occurrences
-    (0.001 N for the default). A token is reported when its estimate reaches
-    ``support - 1/(counters+1)`` of N: every token with at least ``support`` of N is
-    then reported, and none with less than ``support`` minus twice that error.
+    One aggregate keeps a mergeable sketch of at most ``tracked`` tokens, whose estimates
+    are off by at most ``3.5 / tracked`` of all N token occurrences. A token is reported
+    when its estimate reaches ``support`` less that error: every token with at least
+    ``support`` of N is then reported, and none with less than ``support`` minus twice
+    the error.
     """
+    error = 3.5 / tracked
+    most = int(1 / (support - 2 * error)) + 1
     present = accidents.where(is_present_label("weather_condition"))
     tokens = present.select(F.explode(condition_tokens("weather_condition")).alias("condition"))
-    summaries = tokens.mapInPandas(lambda it: _misra_gries(it, counters), "condition string, count long")
-    merged = summaries.groupBy("condition").agg(F.sum("count").alias("count"))
-    # The (counters+1)-th largest merged count (0 when there are fewer tokens), from
-    # a distributed top-(counters+1); and N, the number of token occurrences.
-    top = merged.orderBy(F.desc("count")).limit(counters + 1).select("count").collect()
-    cut = top[counters]["count"] if len(top) > counters else 0
-    n = present.agg(F.sum(F.size(condition_tokens("weather_condition"))).alias("n")).first().n or 0
-    floor = (support - 1.0 / (counters + 1)) * n
-    est = (F.col("count") - F.lit(cut)).cast("double")
-    return merged.select("condition", est.alias("est_count")).where(
-        (F.col("est_count") > 0) & (F.col("est_count") >= F.lit(floor))
-    )
+    top = tokens.agg(F.expr(f"approx_top_k(condition, {most}, {tracked})").alias("top"), F.count("*").alias("n"))
+    found = top.select("n", F.inline("top").alias("condition", "est"))
+    return found.where(F.col("est") >= F.lit(support - error) * F.col("n")).select("condition", F.col("est").cast("double").alias("est_count"))
 
 
 # Buckets of the random key used to find each state's cut-off without sorting a

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadlens.functions.labels import condition_tokens
 from roadlens.functions.time import month_start
 from roadlens.operators.aggregates import share_of_partition
 from roadlens.plans.approx import uniform_key
@@ -22,12 +25,16 @@ NUMERIC_FEATURES = [
     "visibility_mi",
     "wind_speed_mph",
 ]
-CATEGORY_FEATURES = ["state", "weather_condition", "sunrise_sunset", "source"]
+CATEGORY_FEATURES = ["state", "sunrise_sunset", "source"]
+# Features that category values and weather tokens are hashed to, however many there are.
+CATEGORY_SLOTS = 128
 
 
 def severity_features(accidents: DataFrame) -> DataFrame:
     """One row per distinct id with a severity: time, place, weather and road features."""
     rows = accidents.where(F.col("severity").isNotNull() & F.col("start_time").isNotNull()).dropDuplicates(["id"])
+    values = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c), F.lit(""))) for c in CATEGORY_FEATURES]
+    weather = condition_tokens(F.coalesce("weather_condition", F.lit("")))
     return rows.select(
         "id",
         F.col("severity").cast("double").alias("label"),
@@ -36,7 +43,7 @@ def severity_features(accidents: DataFrame) -> DataFrame:
         F.month("start_time").cast("double").alias("month"),
         *[F.col(c).cast("double").alias(c) for c in NUMERIC_FEATURES],
         *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in FLAG_COLUMNS],
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in CATEGORY_FEATURES],
+        F.concat(F.array(*values), F.transform(weather, lambda t: F.concat(F.lit("weather="), t))).alias("categories"),
     )
 
 
@@ -52,22 +59,17 @@ def severity_classifier(
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import RandomForestClassifier
-    from pyspark.ml.feature import Imputer, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import HashingTF, Imputer, VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
     data = severity_features(accidents).withColumn("_test", uniform_key("id", seed) < F.lit(holdout))
     train, test = data.where(~F.col("_test")), data.where(F.col("_test"))
-    # Trees need at least as many bins as any categorical feature has values
-    # (plus one for values first seen when scoring).
-    widest = train.agg(F.greatest(*[F.count_distinct(c) for c in CATEGORY_FEATURES]).alias("n")).first().n or 0
-    bins = max(128, int(widest) + 2)
     imputed = [f"{c}_i" for c in NUMERIC_FEATURES]
-    indexed = [f"{c}_ix" for c in CATEGORY_FEATURES]
     stages = [
         Imputer(inputCols=NUMERIC_FEATURES, outputCols=imputed, strategy="median"),
-        StringIndexer(inputCols=CATEGORY_FEATURES, outputCols=indexed, handleInvalid="keep"),
-        VectorAssembler(inputCols=["hour", "weekday", "month", *imputed, *FLAG_COLUMNS, *indexed], outputCol="features"),
-        RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=bins, seed=seed, labelCol="label"),
+        HashingTF(inputCol="categories", outputCol="slots", numFeatures=CATEGORY_SLOTS, binary=True),
+        VectorAssembler(inputCols=["hour", "weekday", "month", *imputed, *FLAG_COLUMNS, "slots"], outputCol="features"),
+        RandomForestClassifier(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", seed=seed, labelCol="label"),
     ]
     model = Pipeline(stages=stages).fit(train)
     scored = model.transform(test)
@@ -88,44 +90,45 @@ def _months_between(later, earlier):
     return (F.year(later) - F.year(earlier)) * 12 + (F.month(later) - F.month(earlier))
 
 
-def monthly_count_forecast(
-    accidents: DataFrame, horizon: int = 6, shrink: float = 12.0, max_monthly_trend: float = 0.02
+def monthly_count_forecast(accidents: DataFrame, horizon: int = 6) -> DataFrame:
+    """Forecast each state's monthly accident count for the ``horizon`` months after the data ends."""
+    checkpoint_root(accidents.sparkSession)
+    # One row per state and month, read by several steps: computed once.
+    return forecast_counts(monthly_state_counts(accidents).checkpoint(), horizon)
+
+
+def forecast_counts(
+    counts: DataFrame, horizon: int = 6, shrink: float = 12.0, pooled: float = 240.0, damping: float = 0.8
 ) -> DataFrame:
-    """Forecast each state's monthly accident count for the ``horizon`` months after the data ends.
+    """Forecast ``counts`` (``state``, ``month``, ``count``) for the ``horizon`` months after the last.
 
-    forecast = level x trend^(months ahead + 5.5) x seasonal index, where
+    forecast = level x growth^(damped months ahead) x seasonal index, where
     * level is the state's mean monthly count over the last 12 months,
-    * trend is the monthly growth from the 12 months before to the last 12
-      (clipped to +/- ``max_monthly_trend``),
+    * growth is the monthly growth from the 12 months before to the last 12. The state's
+      own is drawn towards that of all states, as if it had ``pooled`` more accidents
+      that grew like theirs, and each month ahead counts ``damping`` times the one before,
     * the seasonal index of a calendar month is the state's count in that month
       relative to its mean month, over the full years before the last 12 months,
       shrunk towards 1 by ``shrink`` pseudo-years.
     Months without accidents count as zero without being materialised. All steps
     are aggregates per state or per (state, calendar month).
     """
-    checkpoint_root(accidents.sparkSession)
-    # One row per state and month, read by every step below: computed once.
-    counts = monthly_state_counts(accidents).checkpoint(eager=True)
-    tagged = counts.withColumn("last", F.max("month").over(Window.partitionBy(F.lit(0))))
-    tagged = tagged.withColumn("age", _months_between(F.col("last"), F.col("month")))
-    per_state = tagged.groupBy("state").agg(
-        F.first("last").alias("last"),
-        (F.sum(F.when(F.col("age") < 12, F.col("count")).otherwise(0)) / 12.0).alias("level"),
-        (F.sum(F.when((F.col("age") >= 12) & (F.col("age") < 24), F.col("count")).otherwise(0)) / 12.0).alias("prev"),
-        F.max("age").alias("span"),
-    )
-    years = F.greatest(F.floor((F.col("span") - 11) / 12.0), F.lit(0))
-    full = per_state.select("state", (years * 12 + 12).alias("full_until"))
+    last = F.lit(counts.agg(F.max("month")).first()[0]).cast("date")
+    tagged = counts.withColumn("age", _months_between(last, F.col("month")))
+    recent = F.sum(F.when(F.col("age") < 12, F.col("count")).otherwise(0))
+    before = F.sum(F.when((F.col("age") >= 12) & (F.col("age") < 24), F.col("count")).otherwise(0))
+    overall = tagged.agg(recent.alias("recent"), before.alias("before")).first()
+    common = F.lit(overall.recent / overall.before if overall.before else 1.0)
+    per_state = tagged.groupBy("state").agg(recent.alias("recent"), before.alias("before"), F.max("age").alias("span"))
+    per_state = per_state.withColumn("years", F.greatest(F.floor((F.col("span") - 11) / 12.0), F.lit(0)))
+    full = per_state.select("state", (F.col("years") * 12 + 12).alias("full_until"))
     history = tagged.where(F.col("age") >= 12).join(full, "state").where(F.col("age") < F.col("full_until"))
     seasonal_sums = history.groupBy("state", F.month("month").alias("moy")).agg(F.sum("count").alias("moy_sum"))
     hist_total = history.groupBy("state").agg(F.sum("count").alias("hist_sum"))
-    raw_trend = F.when(F.col("prev") > 0, F.pow(F.col("level") / F.col("prev"), 1.0 / 12.0)).otherwise(F.lit(1.0))
-    trend = F.least(F.greatest(raw_trend, F.lit(1.0 - max_monthly_trend)), F.lit(1.0 + max_monthly_trend))
-    base = per_state.withColumn("trend", trend).withColumn("years", years)
-    ahead = base.select(
-        "state", "level", "trend", "years", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"), "last"
-    ).withColumn("month", F.add_months("last", F.col("h")))
-    ahead = ahead.withColumn("moy", F.month("month"))
+    yearly = (F.col("recent") + pooled * common) / (F.col("before") + pooled)
+    base = per_state.withColumn("growth", F.when(F.col("before") > 0, F.pow(yearly, 1.0 / 12.0)).otherwise(1.0))
+    ahead = base.select("state", "recent", "growth", "years", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    ahead = ahead.withColumn("month", F.add_months(last, F.col("h"))).withColumn("moy", F.month("month"))
     joined = ahead.join(hist_total, "state", "left").join(seasonal_sums, ["state", "moy"], "left")
     mean_month = F.col("hist_sum") / (F.col("years") * 12.0)
     ratio = F.when(
@@ -133,7 +136,9 @@ def monthly_count_forecast(
         (F.coalesce("moy_sum", F.lit(0)) / F.col("years")) / mean_month,
     )
     seasonal = (F.coalesce(ratio, F.lit(1.0)) * F.col("years") + F.lit(shrink)) / (F.col("years") + F.lit(shrink))
-    forecast = F.col("level") * F.pow(F.col("trend"), F.col("h") + 5.5) * seasonal
+    # The level stands for the middle of the last 12 months, 5.5 months before their end.
+    damped = damping * (1 - F.pow(F.lit(damping), F.col("h") + 5.5)) / (1 - damping)
+    forecast = F.col("recent") / 12.0 * F.pow(F.col("growth"), damped) * seasonal
     return joined.select("state", F.col("month").cast("date").alias("month"), forecast.alias("forecast"))
 
 
@@ -145,42 +150,29 @@ def severity_confusion_matrix(accidents: DataFrame) -> DataFrame:
     return share_of_partition(cells, ["severity"], value="accidents", name="share")
 
 
-def forecast_backtest(accidents: DataFrame, horizon: int = 6) -> DataFrame:
-    """Per state, the forecast's mean absolute error over the last ``horizon`` months.
+def forecast_backtest(accidents: DataFrame, horizon: int = 6, cutoffs: int = 4) -> DataFrame:
+    """Per state and cut-off month, the forecast's mean absolute error over ``horizon`` months.
 
-    The forecast is fitted on the accidents before those months and compared with
-    what happened, next to a baseline that repeats the mean of the 12 months before
-    the cut-off. Months without accidents count as zero.
+    The last ``cutoffs`` stretches of ``horizon`` months are each forecast from the accidents
+    before them and compared with what happened, next to a baseline that repeats the mean of
+    the 12 months before the cut-off. Months without accidents count as zero.
     """
-    counts = monthly_state_counts(accidents)
-    last = counts.agg(F.max("month").alias("m")).first().m
-    if last is None:
-        return accidents.sparkSession.createDataFrame(
-            [], "state string, months int, forecast_mae double, baseline_mae double"
-        )
-    cut = F.add_months(F.lit(last), -(horizon - 1))
-    past = accidents.where(F.to_date("start_time") < cut)
-    forecast = monthly_count_forecast(past, horizon)
-    actual = counts.where(F.col("month") >= cut)
-    since = F.add_months(cut, -12)
-    baseline = (
-        counts.where((F.col("month") >= since) & (F.col("month") < cut))
-        .groupBy("state")
-        .agg((F.sum("count") / F.lit(12.0)).alias("baseline"))
-    )
-    compared = (
-        forecast.join(actual, ["state", "month"], "left")
-        .join(baseline, "state", "left")
-        .select(
-            "state",
-            F.abs(F.col("forecast") - F.coalesce("count", F.lit(0))).alias("e_model"),
-            F.abs(F.coalesce("baseline", F.lit(0.0)) - F.coalesce("count", F.lit(0))).alias("e_base"),
-        )
-    )
-    return compared.groupBy("state").agg(
-        F.count(F.lit(1)).cast("int").alias("months"),
-        F.avg("e_model").alias("forecast_mae"),
-        F.avg("e_base").alias("baseline_mae"),
+    checkpoint_root(accidents.sparkSession)
+    counts = monthly_state_counts(accidents).checkpoint()
+    last = F.lit(counts.agg(F.max("month")).first()[0]).cast("date")
+    return reduce(DataFrame.unionByName, [_backtest_from(counts, F.add_months(last, 1 - horizon * n), horizon) for n in range(1, cutoffs + 1)])
+
+
+def _backtest_from(counts: DataFrame, cutoff: Column, horizon: int) -> DataFrame:
+    past = counts.where(F.col("month") < cutoff)
+    year = past.where(F.col("month") >= F.add_months(cutoff, -12))
+    baseline = year.groupBy("state").agg((F.sum("count") / 12.0).alias("baseline"))
+    compared = forecast_counts(past, horizon).join(counts, ["state", "month"], "left").join(baseline, "state", "left")
+    actual = F.coalesce("count", F.lit(0))
+    return compared.groupBy("state", cutoff.alias("cutoff")).agg(
+        F.count("*").cast("int").alias("months"),
+        F.avg(F.abs(F.col("forecast") - actual)).alias("forecast_mae"),
+        F.avg(F.abs(F.coalesce("baseline", F.lit(0.0)) - actual)).alias("baseline_mae"),
     )
 
 

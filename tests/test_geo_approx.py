@@ -146,11 +146,11 @@ def test_top_tokens_sketch_evicts_within_bound(spark):
         rows.append(tuple(r))
     acc = spark.createDataFrame(rows, ACCIDENTS_SCHEMA).repartition(4)
     n = 800 + 400 + 200 + 600
-    k = 20
-    got = {r.condition: r.est_count for r in approx.approx_top_weather_tokens(acc, support=0.15, counters=k).collect()}
+    tracked = 100
+    got = {r.condition: r.est_count for r in approx.approx_top_weather_tokens(acc, support=0.15, tracked=tracked).collect()}
     exact = {"Rain": 800, "Fog": 400, "Snow": 100, "Hail": 100}
     assert {"Rain", "Fog"} <= set(got)
     for tok, est in got.items():
         true = exact.get(tok, 1)
-        assert true - n / (k + 1) <= est <= true
-        assert true >= (0.15 - 2 / (k + 1)) * n
+        assert abs(est - true) <= 3.5 / tracked * n
+        assert true >= (0.15 - 7 / tracked) * n

@@ -144,7 +144,7 @@ def test_csv_edge_cases(spark, tmp_path):
     assert r.description == 'a "q", b' and r.zipcode == "02134" and r.end_time is None
     assert r.start_time == dt.datetime(2022, 12, 31, 23, 59, 59) and r.amenity is True and r.bump is False
     assert r.crossing is True and r.give_way is False
-    q = {(x.file_name, x.line_no): (x.reason, x.column_name) for x in csv_lines.quarantine_lines(df).collect()}
+    q = {(x.file_name, x.line_no): (x.reason, x.column_name) for x in csv_lines.quarantine_lines(csv_lines.parsed_lines(df)).collect()}
     assert q == {("f2", 3): ("bad_value", "start_time"), ("f3", 2): ("bad_value", "bump"), ("f3", 3): ("field_count", None)}
 
 
@@ -227,4 +227,4 @@ def test_very_wide_line_rejects_its_file(spark):
     accepted, rejected = csv_lines.accepted_records(lines)
     assert accepted.count() == 1
     assert [tuple(r) for r in rejected.collect()] == [("wide", 1)]
-    assert [tuple(r) for r in csv_lines.quarantine_lines(lines).collect()] == [("wide", 3, "field_count", None)]
+    assert [tuple(r) for r in csv_lines.quarantine_lines(csv_lines.parsed_lines(lines)).collect()] == [("wide", 3, "field_count", None)]

@@ -18,6 +18,21 @@ def test_classifier_beats_majority_on_held_out(spark):
     assert set(r.predicted for r in scored.select("predicted").distinct().collect()) <= {1, 2, 3, 4}
 
 
+def test_classifier_finds_a_planted_signal(spark):
+    # Accidents made up for the test: snow in the dark is severe, everything else is not.
+    acc = spark.range(4000).selectExpr(
+        "concat('A-', id) AS id", "timestamp_ntz '2022-01-01 00:00:00' + make_dt_interval(0, id) AS start_time",
+        "CASE WHEN id % 4 < 3 THEN 'Light Snow' ELSE 'Fair' END AS weather_condition",
+        "CASE WHEN id % 3 < 2 THEN 'Night' ELSE 'Day' END AS sunrise_sunset",
+        "concat('S', id % 50) AS state", "'Source1' AS source",
+        *[f"CAST(xxhash64(id, '{c}') % 100 AS double) AS {c}" for c in models.NUMERIC_FEATURES],
+        *[f"false AS {c}" for c in models.FLAG_COLUMNS],
+    )
+    acc = acc.withColumn("severity", F.expr("CASE WHEN weather_condition = 'Light Snow' AND sunrise_sunset = 'Night' THEN 4 ELSE 2 END"))
+    scored = models.severity_classifier(acc)
+    assert scored.agg(F.avg((F.col("severity") == F.col("predicted")).cast("int"))).first()[0] > 0.95
+
+
 def _backtest(acc, cut):
     past = acc.where(F.col("start_time") < F.lit(cut))
     end = dt.datetime(cut.year + (cut.month + 5) // 12, (cut.month + 5) % 12 + 1, 1)
@@ -62,7 +77,9 @@ def test_forecast_backtest_per_state(spark):
     acc = tables.accidents(spark, tables_dir("sf0.1"))
     rows = models.forecast_backtest(acc).collect()
     states = {r.state for r in acc.where(F.col("state").isNotNull()).select("state").distinct().collect()}
-    assert {r.state for r in rows} <= states and len(rows) >= 50
+    assert {r.state for r in rows} <= states and len(rows) >= 200
+    assert len({r.cutoff for r in rows}) == 4
+    assert sum(r.forecast_mae for r in rows) < sum(r.baseline_mae for r in rows)
     assert all(r.months == 6 and r.forecast_mae >= 0 and r.baseline_mae >= 0 for r in rows)
 
 
