@@ -20,8 +20,9 @@ from roadlens.llm.frames import read_table, rows_chosen, saved, text_digest
 
 # Digests per index block: about 1 MB, the unit one task builds or searches at a time.
 KEYS_PER_BLOCK = 20_000
-# A block with over a thousandth of all look-ups is searched by several tasks.
-HOT_SHARE = 1_000
+# A block with more than its HOT_SHARE-th part of all look-ups is searched by several tasks.
+# That bounds both the rows of one task and the list of such blocks, which is broadcast.
+HOT_SHARE = 100_000
 SLOT_BITS = 2
 
 BLOCK_SCHEMA = "block long, level_sizes binary, bits binary, digests binary, ids binary, copies binary"
