@@ -3,14 +3,17 @@
 A text's runs of five words are labelled with how often they occurred before, so repeats
 count. Each of several hash functions picks the two labelled runs with the smallest values
 and keeps them in text order; documents with much the same runs in much the same order
-share many of these sketches. Documents are compared with one well-connected document of
-every sketch they share, never with all. A banded alignment of the runs then decides: the
-longest chain of runs that both texts have in the same order must be at least 0.8 of all
-their runs. Chains of such links form the groups.
+share many of these sketches. Documents are first compared with one well-connected document
+of every sketch they share. Where that leaves a sketch's documents in several groups, those
+of different groups are compared too if they share one of their rarest runs, as all texts
+that are alike do. A banded alignment of the runs decides: the longest chain of runs that
+both texts have in the same order must be at least 0.8 of all their runs. Chains of such
+links form the groups.
 """
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 
 import numpy as np
@@ -28,6 +31,8 @@ SIMILARITY = 0.8
 # At the least similarity a sketch agrees with a chance of 0.64. Of 16, fewer than 3 agree
 # once in 15,000 such pairs; those are the pairs that the candidate search may miss.
 SKETCHES, MIN_AGREEING = 16, 3
+# Counters of how common runs are; runs that share one only count as more common.
+RUN_COUNTERS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
 
@@ -148,6 +153,114 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     return pairs.select(F.greatest("self.node", "best.node").alias("a"), F.least("self.node", "best.node").alias("b")).distinct()
 
 
+def _runs_of(batches):
+    """Node, and labelled runs, of every text that has runs."""
+    for batch in batches:
+        nodes = batch["node"].to_pylist()
+        for words in words_of(batch["text"].cast(pa.binary()).to_pylist()):
+            if len(words.hashes):
+                runs, offsets = labelled_runs(words)
+                for i in np.flatnonzero(np.diff(offsets)).tolist():
+                    yield nodes[words.first + i], runs[offsets[i] : offsets[i + 1]]
+
+
+def _counted_runs(batches):
+    counts = np.zeros(RUN_COUNTERS, np.int64)
+    for _, runs in _runs_of(batches):
+        np.add.at(counts, runs % np.uint64(RUN_COUNTERS), 1)
+    used = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+
+
+def prefix_lengths(n_runs: int, least: float) -> tuple[int, int]:
+    """How many of a text's rarest runs must be looked at to meet every text alike to it:
+    for texts that are no shorter, and for any."""
+    return tuple(n_runs - math.ceil(share * n_runs - 1e-9) + 1 for share in (2 * least / (1 + least), least))
+
+
+def rare_runs(texts: DataFrame, least: float) -> DataFrame:
+    """The rarest runs of every text: ``node``, ``run``, its ``place``, ``n_runs`` and ``short``.
+
+    Two texts with a similarity of ``least`` share one of them, and it is ``short`` in the
+    text with fewer runs. That holds for any order of the runs that is the same for all texts.
+    """
+    counted = texts.mapInArrow(_counted_runs, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(RUN_COUNTERS, np.int64)
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches):
+        for node, runs in _runs_of(batches):
+            short, long = prefix_lengths(len(runs), least)
+            first = runs[np.lexsort((runs, shared.value[runs % np.uint64(RUN_COUNTERS)]))[:long]]
+            places = np.arange(len(first))
+            columns = [pa.array([node] * len(first), pa.binary()), first.view(np.int64), places, np.full(len(first), len(runs)), places < short]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "run", "place", "n_runs", "short"])
+
+    return texts.mapInArrow(rarest, "node binary, run long, place long, n_runs long, short boolean")
+
+
+def unsettled_nodes(nodes: DataFrame, parts: DataFrame) -> DataFrame:
+    """Texts that may be alike to one of another group they weren't compared with: ``node``,
+    ``sketch``, ``part``.
+
+    ``parts`` has the group of each linked ``node``. Such a text shares enough sketches with
+    texts of several groups. Of two texts with a sketch in common, both have been compared.
+    """
+    placed = nodes.join(parts.select(F.col("node").alias("linked"), "component"), F.col("node") == F.col("linked"), "left")
+    placed = saved(placed.select("node", "sketch", F.coalesce("component", "node").alias("part")))
+    keys = placed.select("node", "part", F.posexplode("sketch").alias("i", "key"))
+    mixed = keys.groupBy("i", "key").agg(F.count("*").alias("n"), F.min("part").alias("least"), F.max("part").alias("most"))
+    mixed = mixed.where("n > 2 AND least <> most").select(F.col("i").alias("mixed_i"), F.col("key").alias("mixed_key"))
+    open_keys = keys.join(mixed, (F.col("i") == F.col("mixed_i")) & (F.col("key") == F.col("mixed_key")))
+    unsettled = open_keys.groupBy(F.col("node").alias("open")).agg(F.count("*").alias("n")).where(F.col("n") >= MIN_AGREEING)
+    return saved(placed.join(unsettled, F.col("node") == F.col("open")).select("node", "sketch", "part"))
+
+
+def pairs_across_groups(unsettled: DataFrame, texts: DataFrame, least: float) -> DataFrame:
+    """All pairs of texts worth comparing that are in different groups: ``a`` and ``b``.
+
+    ``texts`` has the ``node`` and ``text`` of all ``unsettled`` ones. Pairs within a group
+    are never formed, however large it is.
+    """
+    parts = unsettled.select(F.col("node").alias("placed"), "part")
+    runs = saved(rare_runs(texts, least).join(parts, F.col("node") == F.col("placed")).drop("placed"))
+    useful = runs.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.bool_or("short").alias("any_short"))
+    useful = useful.where("any_short AND low <> high").select(F.col("run").alias("useful"))
+    runs = saved(runs.join(useful, F.col("run") == F.col("useful")).drop("useful"))
+    one = runs.where("short").select(*(F.col(c).alias(f"a_{c}") for c in ("node", "run", "place", "n_runs", "part")))
+    two = runs.select(*(F.col(c).alias(f"b_{c}") for c in ("node", "run", "place", "n_runs", "part")))
+    across = one.select(F.col("a_run").alias("run"), F.col("a_part").alias("from")).distinct()
+    others = two.select("b_run", F.col("b_part").alias("to")).distinct()
+    across = across.join(others, (F.col("run") == F.col("b_run")) & (F.col("from") != F.col("to"))).select("run", "from", "to")
+    # Runs that two texts alike must share; the rarest shared one leaves room for them in both.
+    common = F.lit(least / (1 + least)) * (F.col("a_n_runs") + F.col("b_n_runs")) - 1e-6
+    shorter = F.struct("a_n_runs", "a_node") < F.struct(F.col("b_n_runs").alias("a_n_runs"), F.col("b_node").alias("a_node"))
+    room = (F.col("a_n_runs") - F.col("a_place") >= common) & (F.col("b_n_runs") - F.col("b_place") >= common)
+    met = across.join(one, (F.col("run") == F.col("a_run")) & (F.col("from") == F.col("a_part")))
+    met = met.join(two, (F.col("run") == F.col("b_run")) & (F.col("to") == F.col("b_part")) & shorter & room)
+    pairs = met.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
+    for end in ("a", "b"):
+        sketch = unsettled.select(F.col("node").alias(f"{end}_node"), F.col("sketch").alias(f"{end}_sketch"))
+        pairs = pairs.join(sketch, F.col(end) == F.col(f"{end}_node"))
+    pairs = pairs.where(_agreeing(F.col("a_sketch"), F.col("b_sketch")) >= MIN_AGREEING)
+    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
+def _texts_of(texts: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of every ``wanted`` node, once."""
+    wanted = wanted.join(nodes.select(F.col("node").alias("held"), F.col("id").alias("held_id")), F.col("wanted") == F.col("held"))
+    one_row = (F.col("node") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("held_id"))
+    return saved(texts.join(wanted.select("wanted", "held_id"), one_row).select("node", "text").dropDuplicates(["node"]))
+
+
+def _links(pairs: DataFrame, compared: DataFrame, least: float) -> DataFrame:
+    """The ``pairs`` whose texts are alike."""
+    ends = {end: compared.select(F.col("node").alias(f"{end}_node"), F.col("text").alias(f"{end}_text")) for end in ("a", "b")}
+    both = pairs.join(ends["a"], F.col("a") == F.col("a_node")).join(ends["b"], F.col("b") == F.col("b_node"))
+    return saved(both.select("a", "b", aligned("a_text", "b_text").alias("similarity")).where(F.col("similarity") >= least))
+
+
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
     """The group of near-duplicates of every row: ``id``, ``digest``, ``part``, ``group_id``, ``links``.
 
@@ -162,18 +275,19 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(F.col(id_col).cast("long").alias("id"), digest.alias("node"), text.alias("text"))
     members = saved(texts.mapInArrow(_sketch_batches, "id long, node binary, sketch array<long>"))
     nodes = members.groupBy("node").agg(F.max("id").alias("id"), F.any_value("sketch").alias("sketch"))
-    pairs = saved(candidate_pairs(nodes.where("sketch IS NOT NULL").select("node", "sketch")))
+    sketched = nodes.where("sketch IS NOT NULL").select("node", "sketch")
+    pairs = saved(candidate_pairs(sketched))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    wanted = wanted.join(nodes.select(F.col("node").alias("held"), F.col("id").alias("held_id")), F.col("wanted") == F.col("held"))
-    one_row = (F.col("node") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("held_id"))
-    compared = texts.join(wanted.select("wanted", "held_id"), one_row).select("node", "text").dropDuplicates(["node"])
-    compared = saved(compared)
-    ends = {end: compared.select(F.col("node").alias(f"{end}_node"), F.col("text").alias(f"{end}_text")) for end in ("a", "b")}
-    both = pairs.join(ends["a"], F.col("a") == F.col("a_node")).join(ends["b"], F.col("b") == F.col("b_node"))
-    links = saved(both.select("a", "b", aligned("a_text", "b_text").alias("similarity")).where(F.col("similarity") >= least))
+    compared = _texts_of(texts, nodes, pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct())
+    links = _links(pairs, compared, least)
 
     parts = components(links)
+    unsettled = unsettled_nodes(sketched, parts)
+    if not unsettled.isEmpty():
+        compared = _texts_of(texts, nodes, unsettled.select(F.col("node").alias("wanted")))
+        further = saved(pairs_across_groups(unsettled, compared, least).join(pairs, ["a", "b"], "left_anti"))
+        links = links.unionByName(_links(further, compared, least))
+        parts = components(links)
     degrees = links.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").agg(F.count("*").alias("links"))
     parts = parts.join(degrees, F.col("node") == F.col("linked")).select(F.col("node").alias("linked"), "component", "links")
     grouped = members.join(parts, F.col("node") == F.col("linked"), "left")

@@ -110,6 +110,19 @@ def test_near_copies_of_one_text_with_a_common_passage(spark, odd_docs, no_docs)
     assert near_dedup.drop_near_copies(no_docs).count() == 0
 
 
+def test_near_copies_among_pages_of_one_template(spark):
+    # Made up: pages that are 0.77 alike by their template, in pairs that are 0.81 alike.
+    template = words(870, 7)
+    pages = []
+    for i in range(150):
+        own = words(26, 1000 + i)
+        pages += [(2 * i + k, f"{template} {own} {words(96, 2000 + 2 * i + k)}") for k in (0, 1)]
+    similar = near_dedup.aligned_similarity
+    assert similar(pages[0][1], pages[1][1]) > 0.8 > similar(pages[0][1], pages[2][1]) > 0.76
+    groups = near_dedup.near_groups(spark.createDataFrame(pages, "doc_id long, text string")).collect()
+    assert {r.id: r.group_id for r in groups} == {i: i | 1 for i, _ in pages}
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 100 + i) for i in range(1, 20)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
