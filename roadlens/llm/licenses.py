@@ -8,6 +8,8 @@ expressions.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,15 @@ KNOWN_TEXTS = [
 ]
 
 
+_TERMS_END = "END OF TERMS AND CONDITIONS"
+
+
+def whole_texts() -> list[tuple[str, str]]:
+    """Identifier and text of the longer licences, also without the advice after their terms."""
+    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8")) for f in (files("roadlens.llm") / "license_texts").iterdir()]
+    return sorted(texts + [(name, text[: text.index(_TERMS_END) + len(_TERMS_END)]) for name, text in texts if _TERMS_END in text])
+
+
 def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form; copyright and blank lines become empty."""
     plain = F.regexp_replace(F.lower(text), "©", " copyright ")
@@ -101,6 +112,6 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
 
 def licensed_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents that are, or state in a line of their own, one of the ``KNOWN_TEXTS``."""
-    known = spark.createDataFrame(KNOWN_TEXTS, "license string, text string")
+    """Documents that are, or state in a line of their own, a known licence text."""
+    known = spark.createDataFrame(KNOWN_TEXTS + whole_texts(), "license string, text string")
     return find_licenses(read_table(spark, tables_dir, "documents"), known).withColumnRenamed("id", "doc_id")

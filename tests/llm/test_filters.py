@@ -56,6 +56,15 @@ def test_license_spellings(spark, odd_docs, no_docs):
     assert licenses.find_licenses(odd_docs, known).count() == licenses.find_licenses(no_docs, known).count() == 0
 
 
+def test_whole_license_texts(spark, tmp_path):
+    texts = licenses.whole_texts()
+    docs = spark.createDataFrame([(i, text.upper()) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = {(r.doc_id, r.license) for r in licenses.licensed_documents_job(spark, str(tmp_path)).collect() if r.whole_text}
+    assert got == {(i, name) for i, (name, _) in enumerate(texts)}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= {name for name, _ in texts}
+
+
 def test_chat_reads_back_exactly(spark):
     # Made-up turns that imitate the template, repeat a speaker, or lack values.
     turns = [
