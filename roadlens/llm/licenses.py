@@ -28,6 +28,17 @@ SPELLINGS = [
     ("v 3", "version 3"),
 ]
 
+# Words that follow "copyright" in running text, which can begin a line wherever it is wrapped.
+_PROSE = (
+    "and|are|as|by|disclaimer|doctrines|for|holders?|if|in|interests?|is|laws?|licenses?|notices?|of|on|or|owners?|ownership"
+    "|permission|protection|rights?|statements?|that|the|to|treaty|under"
+)
+# A line that names the holder, with or without a sign or a year, or only reserves all rights.
+COPYRIGHT_LINE = (
+    r"^((copyright|c) (c |copyright )*(\d{4}|year)\b|(copyright c|c copyright)\b"
+    rf"|copyright (?!({_PROSE})\b)[\p{{L}}\p{{N}}]|all rights reserved$)"
+)
+
 _MIT = """MIT License
 
 Copyright (c) <year> <copyright holders>
@@ -77,14 +88,14 @@ def whole_texts() -> list[tuple[str, str]]:
 
 def canonical_lines(text: Column) -> Column:
     """The text's lines in canonical form; copyright and blank lines become empty."""
-    plain = F.regexp_replace(F.lower(text), "©", " copyright ")
+    plain = F.regexp_replace(F.lower(text), "©", " copyright c ")
     plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
     for written, canonical in SPELLINGS:
         plain = F.replace(plain, F.lit(written), F.lit(canonical))
 
     def canonical(line: Column) -> Column:
         line = F.btrim(line)
-        return F.when(line.rlike(r"^(copyright|c) (c |copyright )*(\d{4}|year)\b"), "").otherwise(line)
+        return F.when(line.rlike(COPYRIGHT_LINE), "").otherwise(line)
 
     return F.transform(F.split(plain, "\n"), canonical)
 

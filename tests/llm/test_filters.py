@@ -56,6 +56,21 @@ def test_license_spellings(spark, odd_docs, no_docs):
     assert licenses.find_licenses(odd_docs, known).count() == licenses.find_licenses(no_docs, known).count() == 0
 
 
+def test_license_with_any_copyright_line(spark):
+    # Made-up holders.
+    lines = [
+        "Copyright (c) Jane Doe", "(c) Copyright Jane Doe", "© Jane Doe", "Copyright Jane Doe", "Copyright (c) Example Corporation. 2020",
+        "Copyright 2020 Jane Doe\nAll rights reserved.", "",
+    ]
+    mit = licenses.KNOWN_TEXTS[0][1]
+    texts = [mit.replace("Copyright (c) <year> <copyright holders>", line) for line in lines]
+    texts += [mit.replace(" copyright notice", "\ncopyright notice").replace(" COPYRIGHT HOLDERS", "\nCOPYRIGHT HOLDERS")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    known = spark.createDataFrame(licenses.KNOWN_TEXTS, "license string, text string")
+    got = sorted(tuple(r) for r in licenses.find_licenses(docs, known).collect())
+    assert got == [(i, "MIT", True, 0) for i in range(len(texts))]
+
+
 def test_whole_license_texts(spark, tmp_path):
     texts = licenses.whole_texts()
     docs = spark.createDataFrame([(i, text.upper()) for i, (_, text) in enumerate(texts)], "doc_id long, text string")
