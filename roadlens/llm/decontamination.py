@@ -3,11 +3,12 @@
 Texts are compared as words without case and punctuation. An item counts as contained if a
 stretch of the document turns into it with at most one edited word in five.
 
-The search embeds every item and every item-sized window of a document with the random walk
+The search embeds pieces of every item and piece-sized windows of a document with the random walk
 of Chakraborty, Goldenberg and Koucky: the walk copies the word it stands on and moves on or
 stays, by a random bit that depends on the step and the word. Texts a few edits apart end up
 mostly equal step by step, so sampled steps collide. This is repeated with fresh walks, and
-an exact edit distance decides. Windows are only opened where a document shares a few
+an exact edit distance to the whole item decides. An item's pieces are of bounded length and
+cover all of it, so however long it is, some piece has no more than its share of the edits. Windows are only opened where a document shares a few
 consecutive words with some item, which no text within the permitted edits avoids.
 """
 
@@ -30,6 +31,8 @@ MAX_EDITED = 0.2
 # Walks, and steps sampled from each. One window at the permitted edits collides in a walk
 # with a chance of about 0.1, so 40 walks find 98 in 100; shifted windows add to that.
 WALKS, SAMPLED = 40, 3
+# A piece of an item has at most 2 ** PIECE_CLASS words.
+PIECE_CLASS = 5
 # Items searched for in one pass over the documents, and their bytes: what is broadcast.
 BLOCK_ITEMS, BLOCK_BYTES = 20_000, 16 << 20
 GROUP_BYTES = 1 << 20
@@ -54,14 +57,20 @@ def shared_run(n_words: int) -> int:
 
 
 def _size_class(n_words: int) -> int:
-    return n_words.bit_length() - 1
+    return min(n_words.bit_length() - 1, PIECE_CLASS)
+
+
+def piece_starts(n_words: int) -> np.ndarray:
+    """First words of the equally long pieces that cover an item, the last one up to its end."""
+    size = 1 << _size_class(n_words)
+    return np.linspace(0, n_words - size, -(-n_words // size)).astype(np.int64)
 
 
 def walk_keys(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, classes: list[int]) -> dict[int, np.ndarray]:
     """Hashes of the sampled steps of every walk from each start: per size class, (walks, starts).
 
-    A walk of class c takes ``2 ** (c + 1)`` steps, so it covers about as many words as the
-    shortest items of that class have. Past the end of a text it copies blanks.
+    A walk of class c takes ``2 ** (c + 1)`` steps, so it covers about as many words as a
+    piece of that class has. Past the end of a text it copies blanks.
     """
     walks = np.arange(1, WALKS + 1, dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
     steps = {c: 2 << c for c in classes}
@@ -98,20 +107,21 @@ class Items:
     ids: list[int]
     words: list[np.ndarray]
     runs: dict[int, np.ndarray] = field(default_factory=dict)
-    keys: dict[int, tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    keys: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         runs, keys = {}, {}
         for i, words in enumerate(self.words):
             size, c = shared_run(len(words)), _size_class(len(words))
             runs.setdefault(size, []).append(run_hashes(words, size))
-            found = walk_keys(words, np.array([0]), np.array([len(words)]), [c])[c][:, 0]
-            keys.setdefault(c, []).append((found, np.full(len(found), i)))
+            pieces = piece_starts(len(words))
+            found = walk_keys(words, pieces, np.full(len(pieces), len(words)), [c])[c]
+            keys.setdefault(c, []).append((found.ravel(), np.full(found.size, i), np.tile(pieces, WALKS)))
         self.runs = {size: np.unique(np.concatenate(r)) for size, r in runs.items()}
         for c, found in keys.items():
-            every, items = (np.concatenate(x) for x in zip(*found))
+            every, items, pieces = (np.concatenate(x) for x in zip(*found))
             order = np.argsort(every)
-            self.keys[c] = every[order], items[order]
+            self.keys[c] = every[order], items[order], pieces[order]
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]]) -> Items:
@@ -121,7 +131,7 @@ class Items:
 
     def window_starts(self, words: np.ndarray, owner_start: np.ndarray) -> np.ndarray:
         """Words at which a window could begin that holds a run of words of some item."""
-        longest, edge = max(map(len, self.words)), np.zeros(len(words) + 1, np.int64)
+        longest, edge = min(max(map(len, self.words)), 2 << PIECE_CLASS), np.zeros(len(words) + 1, np.int64)
         for size, runs in self.runs.items():
             maybe = np.zeros(1 << 20, bool)
             maybe[runs & np.uint64((1 << 20) - 1)] = True
@@ -149,20 +159,22 @@ class Items:
                 ends = group.offsets[owner[part] + 1]
                 pairs: Counter = Counter()
                 for c, keys in (walk_keys(words, part, ends, list(self.keys)) if len(part) else {}).items():
-                    known, items = self.keys[c]
+                    known, items, pieces = self.keys[c]
                     low, high = np.searchsorted(known, keys, "left"), np.searchsorted(known, keys, "right")
                     for walk, n in zip(*np.nonzero(high > low)):
-                        for item in items[low[walk, n] : high[walk, n]].tolist():
+                        same = slice(low[walk, n], high[walk, n])
+                        for item, piece in zip(items[same].tolist(), pieces[same].tolist()):
                             # Windows a few words apart are verified together.
                             slack = edits_allowed(len(self.words[item])) + 1
-                            pairs[item, int(part[n]) // slack * slack, int(owner[part[n]])] += 1
+                            pairs[item, (int(part[n]) - piece) // slack * slack, int(owner[part[n]])] += 1
                 for (item, start, text), _ in sorted(pairs.items(), key=lambda p: (-p[1], p[0])):
                     wanted, best = self.words[item], found[group.first + text]
                     if item in best:
                         continue
                     edits = edits_allowed(len(wanted))
-                    begin = max(start - edits, group.offsets[text])
-                    region = words[begin : min(start + len(wanted) + 2 * edits + 1, group.offsets[text + 1])]
+                    # Edits before the piece that was met shift the item's beginning.
+                    begin = max(start - 2 * edits, group.offsets[text])
+                    region = words[begin : min(start + len(wanted) + 3 * edits + 1, group.offsets[text + 1])]
                     if np.isin(wanted, region).sum() < len(wanted) - edits:
                         continue
                     distance, end = edit_distance_within(wanted, region)

@@ -45,6 +45,19 @@ def test_edited_benchmark_items_are_found(spark, odd_docs, no_docs):
     assert decontamination.drop_contaminated(odd_docs, benchmark.limit(0)).columns == odd_docs.columns
 
 
+def test_long_benchmark_items_are_found():
+    # Made-up items of several hundred words; a fifth of the words is replaced, all over or in the first half.
+    rng, texts = random.Random(4), [words(n, 7000 + n) for n in range(250, 510, 10)]
+    items, edited = decontamination.Items.of(list(enumerate(texts))), []
+    for text in texts:
+        for part in (1, 2):
+            found = text.split()
+            for at in rng.sample(range(len(found) // part), len(found) // 5):
+                found[at] = "new"
+            edited.append(f"{words(40, 1)} {' '.join(found)} {words(40, 2)}")
+    assert [[i for i, _, _ in found] for found in items.search(edited)] == [[i // 2] for i in range(len(edited))]
+
+
 def test_license_spellings(spark, odd_docs, no_docs):
     known = spark.createDataFrame(licenses.KNOWN_TEXTS, "license string, text string")
     mit = licenses.KNOWN_TEXTS[0][1].replace("<year> <copyright holders>", "2020 Somebody").replace("License", "LICENCE")
