@@ -104,7 +104,7 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
 class Items:
     """Benchmark items ready to be searched for."""
 
-    ids: list[int]
+    ids: list[int | None]
     words: list[np.ndarray]
     runs: dict[int, np.ndarray] = field(default_factory=dict)
     keys: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = field(default_factory=dict)
@@ -124,7 +124,7 @@ class Items:
             self.keys[c] = every[order], items[order], pieces[order]
 
     @classmethod
-    def of(cls, rows: list[tuple[int, str]]) -> Items:
+    def of(cls, rows: list[tuple[int | None, str]]) -> Items:
         split = [(i, words.hashes) for i, text in rows for words in words_of([plain(text)], 1 << 62)]
         split = [(i, words) for i, words in split if len(words)]
         return cls([i for i, _ in split], [w for _, w in split])
@@ -142,7 +142,7 @@ class Items:
             np.add.at(edge, at + 1, -1)
         return np.flatnonzero(np.cumsum(edge)[:-1])
 
-    def search(self, texts: list[str | None]) -> list[list[tuple[int, int, int]]]:
+    def search(self, texts: list[str | None]) -> list[list[tuple[int | None, int, int]]]:
         """For every text, the items it contains, with their edits and first word.
 
         Where an item occurs several times, the place most walks point to is told.
@@ -186,11 +186,12 @@ class Items:
 def contained_items(text: Column, benchmark: DataFrame, item_col: str = "item_id", item_text_col: str = "text") -> Column:
     """The benchmark items a text contains: an array of item, edits and first word.
 
-    Null texts contain nothing, and items without a word are nowhere contained. Items are
+    Null texts contain nothing, and items without a word are nowhere contained. An item
+    without an id is searched for too, and told as null. Items are
     searched for in blocks of bounded size, each broadcast for one part of the result.
     """
     spark = benchmark.sparkSession
-    items = saved(benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("id IS NOT NULL AND text IS NOT NULL").distinct())
+    items = saved(benchmark.select(F.col(item_col).cast("long").alias("id"), F.col(item_text_col).alias("text")).where("text IS NOT NULL").distinct())
     size = items.agg(F.count("*").alias("n"), F.sum(F.octet_length("text")).alias("bytes")).first()
     n_blocks = max(size["n"] // BLOCK_ITEMS, (size["bytes"] or 0) // BLOCK_BYTES) + 1
     parts = []

@@ -58,6 +58,15 @@ def test_long_benchmark_items_are_found():
     assert [[i for i, _, _ in found] for found in items.search(edited)] == [[i // 2] for i in range(len(edited))]
 
 
+def test_benchmark_items_without_an_id_are_found(spark):
+    # Made-up items.
+    benchmark = spark.createDataFrame([(None, words(20, 1)), (None, words(20, 2)), (3, words(20, 3))], "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{words(30, 10 + i)} {words(20, i)}") for i in range(1, 5)], "doc_id long, text string")
+    found = docs.select("doc_id", F.inline(decontamination.contained_items(F.col("text"), benchmark))).collect()
+    assert sorted((r.doc_id, r.item) for r in found) == [(1, None), (2, None), (3, 3)]
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()] == [4]
+
+
 def test_license_spellings(spark, odd_docs, no_docs):
     known = spark.createDataFrame(licenses.KNOWN_TEXTS, "license string, text string")
     mit = licenses.KNOWN_TEXTS[0][1].replace("<year> <copyright holders>", "2020 Somebody").replace("License", "LICENCE")
