@@ -22,8 +22,8 @@ from roadlens.llm.frames import read_table
 GRAM = 3
 BUCKETS, DIMENSIONS = 1 << 14, 16
 EPOCHS, RATE = 8, 2.0
-# Labelled rows the model is fitted on, over all languages, and languages told apart, at most.
-SAMPLE_ROWS, MAX_LANGUAGES = 4_000, 200
+# Labelled rows the model is fitted on, over all languages; with many languages, so many of each.
+SAMPLE_ROWS, LANGUAGE_ROWS = 4_000, 20
 # One sampled row in so many sets temperature and threshold instead of the weights.
 CALIBRATION_PART = 5
 # Share of the right calibration rows that the threshold may reject, and its upper bound.
@@ -113,15 +113,16 @@ def train(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, languag
 def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     """A model of ``labelled`` (``key``, ``text``, ``lang``), or None if no row has a label.
 
-    At most ``SAMPLE_ROWS`` rows are expected to reach the driver, evenly over the languages,
-    each as its subword counts. The sample depends on ``key`` alone, so a rerun is the same.
+    Every label is learned. ``SAMPLE_ROWS`` rows, or ``LANGUAGE_ROWS`` a language if that is more,
+    are expected to reach the driver at most, evenly over the languages, each as its subword counts. The sample depends on ``key`` alone, so a rerun is the same.
     """
     spark = labelled.sparkSession
     labelled = labelled.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").collect()
     if not counts:
         return None
-    rates = [(r["lang"], min(1.0, SAMPLE_ROWS / len(counts) / r["count"])) for r in counts]
+    each = max(SAMPLE_ROWS / len(counts), LANGUAGE_ROWS)
+    rates = [(r["lang"], min(1.0, each / r["count"])) for r in counts]
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("sample"), "key"), 33) / float(1 << 31)
     rates_table = F.broadcast(spark.createDataFrame(rates, "lang string, rate double"))
     sample = labelled.join(rates_table, "lang").where(draw < F.col("rate")).select("key", "lang", F.lower("text").alias("text"))

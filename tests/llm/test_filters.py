@@ -24,6 +24,13 @@ def test_language_of_held_out_documents(spark, odd_docs, no_docs):
     assert language.drop_unidentified(no_docs).count() == 0
 
 
+def test_every_language_label_is_learned(spark):
+    # Made-up labels and texts.
+    rows = [(i, words(10, i), f"l{i % 210}") for i in range(420)]
+    model = language.fit_languages(spark.createDataFrame(rows, "key long, text string, lang string"))
+    assert set(model.languages) == {lang for _, _, lang in rows}
+
+
 def test_edited_benchmark_items_are_found(spark, odd_docs, no_docs):
     # Made-up items, each hidden in other text with every fifth word edited at random.
     rng, rows = random.Random(3), []
