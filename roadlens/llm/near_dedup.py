@@ -3,24 +3,23 @@
 A text's runs of five words are labelled with how often they occurred before, so repeats
 count. Each of several hash functions picks the two labelled runs with the smallest values
 and keeps them in text order; documents with much the same runs in much the same order
-share many of these sketches. Documents are first compared with one well-connected document
-of every sketch they share. Where that leaves a sketch's documents in several groups, those
-of different groups are compared too if they share one of their rarest runs, as all texts
-that are alike do. A banded alignment of the runs decides: the longest chain of runs that
-both texts have in the same order must be at least 0.8 of all their runs. Chains of such
-links form the groups.
+share many of these sketches. All documents that share one are compared with the best
+connected among them, its centre. Texts of different groups that differ from their centre
+in the same way are then compared with each other, again by one partner for all, and so on
+until a round finds nothing new. A banded alignment of the runs decides: the longest chain
+of runs that both texts have in the same order must be at least 0.8 of all their runs.
+Chains of such links form the groups.
 """
 
 from __future__ import annotations
 
-import math
 from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from roadlens.llm.components import components
 from roadlens.llm.frames import read_table, rows_chosen, saved, text_digest
@@ -31,8 +30,8 @@ SIMILARITY = 0.8
 # At the least similarity a sketch agrees with a chance of 0.64. Of 16, fewer than 3 agree
 # once in 15,000 such pairs; those are the pairs that the candidate search may miss.
 SKETCHES, MIN_AGREEING = 16, 3
-# Counters of how common runs are; runs that share one only count as more common.
-RUN_COUNTERS = 1 << 20
+# How far a similarity found by way of a third text may be below the aligned one.
+SLACK = 0.02
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64) * _STEP) | np.uint64(1)
 
@@ -92,173 +91,159 @@ def _sketch_batches(batches):
         yield pa.RecordBatch.from_arrays([batch["id"], batch["node"], values], ["id", "node", "sketch"])
 
 
-def _longest_chain(places: np.ndarray) -> int:
-    """Length of the longest increasing subsequence."""
+def longest_chain(places: np.ndarray) -> np.ndarray:
+    """Where the longest increasing subsequence of ``places`` takes its values."""
     if (np.diff(places) > 0).all():
-        return len(places)
+        return np.arange(len(places))
     tails: list[int] = []
-    for p in places.tolist():
+    ends: list[int] = []
+    before: list[int] = []
+    for i, p in enumerate(places.tolist()):
         at = bisect_left(tails, p)
-        tails[at : at + 1] = [p]
-    return len(tails)
+        before.append(ends[at - 1] if at else -1)
+        tails[at : at + 1], ends[at : at + 1] = [p], [i]
+    chain, i = [], ends[-1]
+    while i >= 0:
+        chain.append(i)
+        i = before[i]
+    return np.array(chain[::-1])
 
 
-def aligned_similarity(one: str, two: str, least: float = SIMILARITY) -> float:
-    """Share of both texts' runs that a banded alignment keeps in order; below ``least`` it
-    may be smaller than without the band, which is as wide as that similarity permits."""
+def align(one: str, two: str, least: float = SIMILARITY) -> tuple[float, int, np.ndarray]:
+    """Share of both texts' runs that a banded alignment keeps in order, the number of runs of
+    ``one``, and all runs that aren't kept.
+
+    The band is as wide as a similarity of ``least`` permits; below that, the share may be
+    smaller than without it. Runs that only ``one`` has come marked apart from those of ``two``.
+    """
     words = next(words_of([one.encode(), two.encode()], 1 << 62))
     if not len(words.hashes):
-        return 0.0
+        return 0.0, 0, np.zeros(0, np.uint64)
     runs, offsets = labelled_runs(words)
     a, b = runs[: offsets[1]], runs[offsets[1] :]
     band = max(len(a), len(b)) - least / (1 + least) * (len(a) + len(b))
     _, at_a, at_b = np.intersect1d(a, b, assume_unique=True, return_indices=True)
     near = np.abs(at_a - at_b) <= band + 1
     at_a, at_b = at_a[near], at_b[near]
-    kept = _longest_chain(at_b[np.argsort(at_a)])
-    return kept / (len(a) + len(b) - kept)
-
+    order = np.argsort(at_a)
+    kept = order[longest_chain(at_b[order])] if len(order) else order
+    differing = np.concatenate([np.delete(a, at_a[kept]), ~np.delete(b, at_b[kept])])
+    return len(kept) / (len(a) + len(b) - len(kept)), len(a), differing
 
-@F.arrow_udf(DoubleType())
-def aligned(one: pa.Array, two: pa.Array) -> pa.Array:
-    return pa.array([aligned_similarity(a.as_py(), b.as_py()) for a, b in zip(one, two)], pa.float64())
 
+@F.arrow_udf(StructType().add("similarity", DoubleType()).add("n_runs", LongType()).add("differing", ArrayType(LongType())))
+def _aligned(one: pa.Array, two: pa.Array) -> pa.Array:
+    shares, counts, differing = zip(*(align(a.as_py(), b.as_py()) for a, b in zip(one, two)))
+    differing = pa.array([d.view(np.int64) for d in differing], pa.list_(pa.int64()))
+    return pa.StructArray.from_arrays([pa.array(shares, pa.float64()), pa.array(counts, pa.int64()), differing], ["similarity", "n_runs", "differing"])
 
-def _agreeing(one: Column, two: Column) -> Column:
-    return F.size(F.filter(F.zip_with(one, two, lambda x, y: x == y), lambda same: same))
 
+def first_partners(nodes: DataFrame) -> DataFrame:
+    """The texts that each text is compared with first: ``node`` and its partner, the ``centre``.
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs of texts worth comparing: ``a`` and ``b``, at most two per text and sketch.
-
-    ``nodes`` has ``node`` and ``sketch``. Among the texts that share a sketch, one is
-    compared with each of the others: the one whose sketches are shared most. The same is
-    done among those that share the next sketch too, so texts that only have a widespread
-    passage in common don't stand between those that are alike.
+    ``nodes`` has ``node`` and ``sketch``. Texts that share a sketch are all compared with one
+    of them, the one whose sketches are shared most. The same is done among those that share
+    two and three sketches at once, so texts that only have a widespread passage in common
+    don't stand between those that are alike.
     """
     keys = nodes.select("node", F.posexplode("sketch").alias("i", "key"), F.col("sketch").alias("all"))
-    keys = keys.select("node", "i", "key", F.get("all", (F.col("i") + 1) % SKETCHES).alias("next"))
+    further = {f"key_{step}": F.get("all", (F.col("i") + step) % SKETCHES) for step in (1, 2, 5, 10)}
+    keys = keys.select("node", "i", "key", *(c.alias(name) for name, c in further.items()))
     shared = keys.groupBy("i", "key").agg(F.count("*").alias("n")).where("n > 1").withColumnsRenamed({"i": "shared_i", "key": "shared_key"})
-    keys = saved(keys.join(shared, (F.col("i") == F.col("shared_i")) & (F.col("key") == F.col("shared_key"))).select("node", "i", "key", "next", "n"))
+    keys = saved(keys.join(shared, (F.col("i") == F.col("shared_i")) & (F.col("key") == F.col("shared_key"))).drop("shared_i", "shared_key"))
     weight = keys.groupBy(F.col("node").alias("weighed")).agg(F.sum("n").alias("weight"))
-    weighed = nodes.join(weight, F.col("node") == F.col("weighed")).select("weighed", F.struct("weight", "node", "sketch").alias("self"))
-    keys = saved(keys.join(weighed, F.col("node") == F.col("weighed")).select("i", "key", "next", "self"))
-    pairs = []
-    for by in (["i", "key"], ["i", "key", "next"]):
-        best = keys.groupBy(*by).agg(F.max("self").alias("best"), F.count("*").alias("n")).where("n > 1")
+    keys = saved(keys.join(weight, F.col("node") == F.col("weighed")).drop("n", "weighed"))
+    pairs = None
+    for by in (["i", "key"], ["i", "key", "key_1"], ["i", "key", "key_1", "key_2"], ["i", "key", "key_5", "key_10"]):
+        best = keys.groupBy(*by).agg(F.max(F.struct("weight", "node")).alias("best"), F.count("*").alias("n")).where("n > 1")
         best = best.withColumnsRenamed({c: f"best_{c}" for c in by})
         same = [F.col(c) == F.col(f"best_{c}") for c in by]
-        pairs.append(keys.join(best, same).where(F.col("self.node") != F.col("best.node")).select("self", "best"))
-    pairs = pairs[0].unionByName(pairs[1]).where(_agreeing(F.col("self.sketch"), F.col("best.sketch")) >= MIN_AGREEING)
-    return pairs.select(F.greatest("self.node", "best.node").alias("a"), F.least("self.node", "best.node").alias("b")).distinct()
-
-
-def _runs_of(batches):
-    """Node, and labelled runs, of every text that has runs."""
-    for batch in batches:
-        nodes = batch["node"].to_pylist()
-        for words in words_of(batch["text"].cast(pa.binary()).to_pylist()):
-            if len(words.hashes):
-                runs, offsets = labelled_runs(words)
-                for i in np.flatnonzero(np.diff(offsets)).tolist():
-                    yield nodes[words.first + i], runs[offsets[i] : offsets[i + 1]]
-
-
-def _counted_runs(batches):
-    counts = np.zeros(RUN_COUNTERS, np.int64)
-    for _, runs in _runs_of(batches):
-        np.add.at(counts, runs % np.uint64(RUN_COUNTERS), 1)
-    used = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["counter", "n"])
+        found = keys.join(best, same).select("node", F.col("best.node").alias("centre")).where("node <> centre")
+        pairs = found if pairs is None else pairs.unionByName(found)
+    return pairs.distinct()
 
 
-def prefix_lengths(n_runs: int, least: float) -> tuple[int, int]:
-    """How many of a text's rarest runs must be looked at to meet every text alike to it:
-    for texts that are no shorter, and for any."""
-    return tuple(n_runs - math.ceil(share * n_runs - 1e-9) + 1 for share in (2 * least / (1 + least), least))
+def next_partners(compared: DataFrame, parts: DataFrame, least: float) -> DataFrame:
+    """Partners from other groups that are alike by what both differ from a common centre.
 
-
-def rare_runs(texts: DataFrame, least: float) -> DataFrame:
-    """The rarest runs of every text: ``node``, ``run``, its ``place``, ``n_runs`` and ``short``.
-
-    Two texts with a similarity of ``least`` share one of them, and it is ``short`` in the
-    text with fewer runs. That holds for any order of the runs that is the same for all texts.
+    ``compared`` has ``node``, ``centre``, ``n_runs`` and their ``differing`` runs, ``parts`` the
+    group of every linked node. If two texts are more alike than they are to the centre that
+    both were compared with, they differ from it in the same runs. So those that share one,
+    two or three differing runs get one of them as their partner, the one with the fewest
+    others. That makes at most three pairs for a differing run, however many texts share it.
+    What two texts differ in follows from their differences to the centre, without the texts.
     """
-    counted = texts.mapInArrow(_counted_runs, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(RUN_COUNTERS, np.int64)
-    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    groups = parts.select(F.col("node").alias("linked"), "component")
+    placed = compared.join(groups, F.col("node") == F.col("linked"), "left")
+    placed = placed.select("node", "centre", "n_runs", "differing", F.coalesce("component", "node").alias("part"))
+    mixed = compared.select("centre").distinct().join(groups, F.col("centre") == F.col("linked"), "left")
+    mixed = placed.select("centre", "part").unionByName(mixed.select("centre", F.coalesce("component", "centre").alias("part")))
+    mixed = mixed.groupBy(F.col("centre").alias("mixed")).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
+    placed = saved(placed.join(mixed, F.col("centre") == F.col("mixed")).drop("mixed", "low", "high"))
+    runs = placed.select("node", "centre", "part", F.size("differing").alias("n_differing"), F.explode("differing").alias("run"))
+    shared = runs.groupBy(F.col("centre").alias("held_centre"), F.col("run").alias("held_run")).agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    same = (F.col("centre") == F.col("held_centre")) & (F.col("run") == F.col("held_run"))
+    runs = runs.join(shared.where("low <> high"), same).select("node", "centre", "part", "n_differing", "run")
+    following = Window.partitionBy("centre", "node").orderBy("run")
+    runs = saved(runs.withColumns({"run_1": F.lead("run", 1).over(following), "run_2": F.lead("run", 2).over(following)}))
+    pairs = None
+    for by in (["centre", "run"], ["centre", "run", "run_1"], ["centre", "run", "run_1", "run_2"]):
+        best = runs.groupBy(*by).agg(F.min(F.struct("n_differing", "node", "part")).alias("best"), F.max("part").alias("high"), F.min("part").alias("low"))
+        best = best.where("low <> high").withColumnsRenamed({c: f"best_{c}" for c in by})
+        same = [F.col(c) == F.col(f"best_{c}") for c in by]
+        found = runs.join(best, same).where(F.col("part") != F.col("best.part")).select("node", "centre", F.col("best.node").alias("partner"))
+        pairs = found if pairs is None else pairs.unionByName(found)
+    pairs = pairs.distinct()
+    for end in ("node", "partner"):
+        own = placed.select(F.col("node").alias(f"{end}_held"), F.col("centre").alias(f"{end}_centre"), F.struct("n_runs", "differing").alias(f"{end}_own"))
+        pairs = pairs.join(own, (F.col(end) == F.col(f"{end}_held")) & (F.col("centre") == F.col(f"{end}_centre")))
+    apart = F.size("node_own.differing") + F.size("partner_own.differing") - 2 * F.size(F.array_intersect("node_own.differing", "partner_own.differing"))
+    runs_of_both = F.col("node_own.n_runs") + F.col("partner_own.n_runs")
+    alike = runs_of_both - apart >= (least - SLACK) * (runs_of_both + apart)
+    return pairs.where(alike).select("node", F.col("partner").alias("centre")).distinct()
 
-    def rarest(batches):
-        for node, runs in _runs_of(batches):
-            short, long = prefix_lengths(len(runs), least)
-            first = runs[np.lexsort((runs, shared.value[runs % np.uint64(RUN_COUNTERS)]))[:long]]
-            places = np.arange(len(first))
-            columns = [pa.array([node] * len(first), pa.binary()), first.view(np.int64), places, np.full(len(first), len(runs)), places < short]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "run", "place", "n_runs", "short"])
 
-    return texts.mapInArrow(rarest, "node binary, run long, place long, n_runs long, short boolean")
+def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``pairs`` that agree in enough sketches to be alike."""
+    for end in ("node", "centre"):
+        sketch = nodes.select(F.col("node").alias(f"{end}_held"), F.col("sketch").alias(f"{end}_sketch"))
+        pairs = pairs.join(sketch, F.col(end) == F.col(f"{end}_held"))
+    agreeing = F.filter(F.zip_with("node_sketch", "centre_sketch", lambda x, y: x == y), lambda same: same)
+    return pairs.where(F.size(agreeing) >= MIN_AGREEING).select("node", "centre")
 
 
-def unsettled_nodes(nodes: DataFrame, parts: DataFrame) -> DataFrame:
-    """Texts that may be alike to one of another group they weren't compared with: ``node``,
-    ``sketch``, ``part``.
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with the ``similarity`` of their texts and their ``differing`` runs."""
+    ends = {end: texts.select(F.col("node").alias(f"{end}_held"), F.col("text").alias(f"{end}_text")) for end in ("node", "centre")}
+    both = pairs.join(ends["node"], F.col("node") == F.col("node_held")).join(ends["centre"], F.col("centre") == F.col("centre_held"))
+    return saved(both.select("node", "centre", _aligned("node_text", "centre_text").alias("found")).select("node", "centre", "found.*"))
 
-    ``parts`` has the group of each linked ``node``. Such a text shares enough sketches with
-    texts of several groups. Of two texts with a sketch in common, both have been compared.
-    """
-    placed = nodes.join(parts.select(F.col("node").alias("linked"), "component"), F.col("node") == F.col("linked"), "left")
-    placed = saved(placed.select("node", "sketch", F.coalesce("component", "node").alias("part")))
-    keys = placed.select("node", "part", F.posexplode("sketch").alias("i", "key"))
-    mixed = keys.groupBy("i", "key").agg(F.count("*").alias("n"), F.min("part").alias("least"), F.max("part").alias("most"))
-    mixed = mixed.where("n > 2 AND least <> most").select(F.col("i").alias("mixed_i"), F.col("key").alias("mixed_key"))
-    open_keys = keys.join(mixed, (F.col("i") == F.col("mixed_i")) & (F.col("key") == F.col("mixed_key")))
-    unsettled = open_keys.groupBy(F.col("node").alias("open")).agg(F.count("*").alias("n")).where(F.col("n") >= MIN_AGREEING)
-    return saved(placed.join(unsettled, F.col("node") == F.col("open")).select("node", "sketch", "part"))
+
+def _linked(compared: DataFrame, least: float) -> DataFrame:
+    return compared.where(F.col("similarity") >= least).select(F.greatest("node", "centre").alias("a"), F.least("node", "centre").alias("b"))
 
 
-def pairs_across_groups(unsettled: DataFrame, texts: DataFrame, least: float) -> DataFrame:
-    """All pairs of texts worth comparing that are in different groups: ``a`` and ``b``.
+def similar_texts(texts: DataFrame, members: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
+    """Links between different texts (``a``, ``b``) and the group of each linked ``node``.
 
-    ``texts`` has the ``node`` and ``text`` of all ``unsettled`` ones. Pairs within a group
-    are never formed, however large it is.
+    ``texts`` has ``id``, ``node`` and ``text``, ``members`` the ``sketch`` instead of the text.
+    Rounds of comparisons across groups follow each other until one finds no further link.
     """
-    parts = unsettled.select(F.col("node").alias("placed"), "part")
-    runs = saved(rare_runs(texts, least).join(parts, F.col("node") == F.col("placed")).drop("placed"))
-    useful = runs.groupBy("run").agg(F.min("part").alias("low"), F.max("part").alias("high"), F.bool_or("short").alias("any_short"))
-    useful = useful.where("any_short AND low <> high").select(F.col("run").alias("useful"))
-    runs = saved(runs.join(useful, F.col("run") == F.col("useful")).drop("useful"))
-    one = runs.where("short").select(*(F.col(c).alias(f"a_{c}") for c in ("node", "run", "place", "n_runs", "part")))
-    two = runs.select(*(F.col(c).alias(f"b_{c}") for c in ("node", "run", "place", "n_runs", "part")))
-    across = one.select(F.col("a_run").alias("run"), F.col("a_part").alias("from")).distinct()
-    others = two.select("b_run", F.col("b_part").alias("to")).distinct()
-    across = across.join(others, (F.col("run") == F.col("b_run")) & (F.col("from") != F.col("to"))).select("run", "from", "to")
-    # Runs that two texts alike must share; the rarest shared one leaves room for them in both.
-    common = F.lit(least / (1 + least)) * (F.col("a_n_runs") + F.col("b_n_runs")) - 1e-6
-    shorter = F.struct("a_n_runs", "a_node") < F.struct(F.col("b_n_runs").alias("a_n_runs"), F.col("b_node").alias("a_node"))
-    room = (F.col("a_n_runs") - F.col("a_place") >= common) & (F.col("b_n_runs") - F.col("b_place") >= common)
-    met = across.join(one, (F.col("run") == F.col("a_run")) & (F.col("from") == F.col("a_part")))
-    met = met.join(two, (F.col("run") == F.col("b_run")) & (F.col("to") == F.col("b_part")) & shorter & room)
-    pairs = met.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct()
-    for end in ("a", "b"):
-        sketch = unsettled.select(F.col("node").alias(f"{end}_node"), F.col("sketch").alias(f"{end}_sketch"))
-        pairs = pairs.join(sketch, F.col(end) == F.col(f"{end}_node"))
-    pairs = pairs.where(_agreeing(F.col("a_sketch"), F.col("b_sketch")) >= MIN_AGREEING)
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-
-
-def _texts_of(texts: DataFrame, nodes: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``node`` and ``text`` of every ``wanted`` node, once."""
-    wanted = wanted.join(nodes.select(F.col("node").alias("held"), F.col("id").alias("held_id")), F.col("wanted") == F.col("held"))
+    nodes = members.where("sketch IS NOT NULL").groupBy("node").agg(F.max("id").alias("id"), F.any_value("sketch").alias("sketch"))
+    pairs = saved(_promising(first_partners(nodes.select("node", "sketch")), nodes))
+    wanted = pairs.select(F.explode(F.array("node", "centre")).alias("wanted")).distinct()
+    wanted = wanted.join(nodes, F.col("wanted") == F.col("node")).select("wanted", F.col("id").alias("held_id"))
     one_row = (F.col("node") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("held_id"))
-    return saved(texts.join(wanted.select("wanted", "held_id"), one_row).select("node", "text").dropDuplicates(["node"]))
-
-
-def _links(pairs: DataFrame, compared: DataFrame, least: float) -> DataFrame:
-    """The ``pairs`` whose texts are alike."""
-    ends = {end: compared.select(F.col("node").alias(f"{end}_node"), F.col("text").alias(f"{end}_text")) for end in ("a", "b")}
-    both = pairs.join(ends["a"], F.col("a") == F.col("a_node")).join(ends["b"], F.col("b") == F.col("b_node"))
-    return saved(both.select("a", "b", aligned("a_text", "b_text").alias("similarity")).where(F.col("similarity") >= least))
+    held = saved(texts.join(wanted, one_row).select("node", "text").dropDuplicates(["node"]))
+    compared = _compared(pairs, held)
+    links = _linked(compared, least)
+    parts = components(links)
+    while True:
+        found = _linked(_compared(next_partners(compared, parts, least), held), least)
+        if found.isEmpty():
+            return links.distinct(), parts
+        links = links.unionByName(found)
+        parts = components(found.unionByName(parts.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least: float = SIMILARITY) -> DataFrame:
@@ -266,28 +251,16 @@ def near_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     Equal texts are in one group. Different texts are linked when their similarity is at
     least ``least``, and groups are chains of links. ``part`` tells groups apart even where
-    different texts share an id. ``group_id`` is the largest id in the group, and ``links`` counts the other texts that this one was found alike to. A null
-    text counts as empty; texts without a word are alike only if equal. Repeated rows get
-    a row each. Other columns are ignored, and an empty table gives no rows.
+    different texts share an id. ``group_id`` is the largest id in the group, and ``links``
+    counts the other texts that this one was found alike to. A null text counts as empty;
+    texts without a word are alike only if equal. Repeated rows get a row each. Other
+    columns are ignored, and an empty table gives no rows.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     digest = text_digest(F.col(text_col))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), digest.alias("node"), text.alias("text"))
     members = saved(texts.mapInArrow(_sketch_batches, "id long, node binary, sketch array<long>"))
-    nodes = members.groupBy("node").agg(F.max("id").alias("id"), F.any_value("sketch").alias("sketch"))
-    sketched = nodes.where("sketch IS NOT NULL").select("node", "sketch")
-    pairs = saved(candidate_pairs(sketched))
-
-    compared = _texts_of(texts, nodes, pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct())
-    links = _links(pairs, compared, least)
-
-    parts = components(links)
-    unsettled = unsettled_nodes(sketched, parts)
-    if not unsettled.isEmpty():
-        compared = _texts_of(texts, nodes, unsettled.select(F.col("node").alias("wanted")))
-        further = saved(pairs_across_groups(unsettled, compared, least).join(pairs, ["a", "b"], "left_anti"))
-        links = links.unionByName(_links(further, compared, least))
-        parts = components(links)
+    links, parts = similar_texts(texts, members, least)
     degrees = links.select(F.explode(F.array("a", "b")).alias("linked")).groupBy("linked").agg(F.count("*").alias("links"))
     parts = parts.join(degrees, F.col("node") == F.col("linked")).select(F.col("node").alias("linked"), "component", "links")
     grouped = members.join(parts, F.col("node") == F.col("linked"), "left")

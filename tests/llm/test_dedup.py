@@ -117,8 +117,8 @@ def test_near_copies_among_pages_of_one_template(spark):
     for i in range(150):
         own = words(26, 1000 + i)
         pages += [(2 * i + k, f"{template} {own} {words(96, 2000 + 2 * i + k)}") for k in (0, 1)]
-    similar = near_dedup.aligned_similarity
-    assert similar(pages[0][1], pages[1][1]) > 0.8 > similar(pages[0][1], pages[2][1]) > 0.76
+    alike, apart = (near_dedup.align(pages[0][1], pages[i][1])[0] for i in (1, 2))
+    assert alike > 0.8 > apart > 0.76
     groups = near_dedup.near_groups(spark.createDataFrame(pages, "doc_id long, text string")).collect()
     assert {r.id: r.group_id for r in groups} == {i: i | 1 for i, _ in pages}
 
