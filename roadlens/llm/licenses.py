@@ -1,6 +1,6 @@
 """Detection of known licence texts by the digest of their canonical form.
 
-Texts that differ only in case, punctuation, line breaks, copyright lines or equivalent
+Texts that differ only in case, punctuation, line breaks, copyright holders or equivalent
 spellings have one canonical form. A document's whole text and each of its lines are looked
 up among the known texts by an equality join on the form's digest. Everything runs as Spark
 expressions.
@@ -28,16 +28,17 @@ SPELLINGS = [
     ("v 3", "version 3"),
 ]
 
-# Words that follow "copyright" in running text, which can begin a line wherever it is wrapped.
-_PROSE = (
-    "and|are|as|by|disclaimer|doctrines|for|holders?|if|in|interests?|is|laws?|licenses?|notices?|of|on|or|owners?|ownership"
-    "|permission|protection|rights?|statements?|that|the|to|treaty|under"
-)
-# A line that names the holder, with or without a sign or a year, or only reserves all rights.
-COPYRIGHT_LINE = (
-    r"^((copyright|c) (c |copyright )*(\d{4}|year)\b|(copyright c|c copyright)\b"
-    rf"|copyright (?!({_PROSE})\b)[\p{{L}}\p{{N}}]|all rights reserved$)"
-)
+# What follows the lines that name the holders, in canonical form.
+OPENINGS = [
+    "everyone is permitted to copy",
+    "licensed under the",
+    "permission is hereby granted",
+    "permission to use",
+    "redistribution and use",
+    "this program is free software",
+]
+# Holders are named between a copyright mark and one of these, in a few lines at most.
+HOLDERS = rf"\b((c )?copyright|c \d{{4}}|all rights reserved) .{{0,1000}}?(?=\b({'|'.join(OPENINGS)})\b)"
 
 _MIT = """MIT License
 
@@ -86,22 +87,20 @@ def whole_texts() -> list[tuple[str, str]]:
     return sorted(texts + [(name, text[: text.index(_TERMS_END) + len(_TERMS_END)]) for name, text in texts if _TERMS_END in text])
 
 
-def canonical_lines(text: Column) -> Column:
-    """The text's lines in canonical form; copyright and blank lines become empty."""
-    plain = F.regexp_replace(F.lower(text), "©", " copyright c ")
-    plain = F.regexp_replace(plain, r"[^\p{L}\p{N}\n]+", " ")
-    for written, canonical in SPELLINGS:
-        plain = F.replace(plain, F.lit(written), F.lit(canonical))
+def _plain(text: Column) -> Column:
+    """Lower-case words with single spaces or line ends between them."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), "©", " copyright c "), r"[^\p{L}\p{N}\n]+", " ")
 
-    def canonical(line: Column) -> Column:
-        line = F.btrim(line)
-        return F.when(line.rlike(COPYRIGHT_LINE), "").otherwise(line)
 
-    return F.transform(F.split(plain, "\n"), canonical)
+def _spelled(words: Column) -> Column:
+    for written, canonical in SPELLINGS:
+        words = F.replace(words, F.lit(written), F.lit(canonical))
+    return words
 
 
-def whole_form(lines: Column) -> Column:
-    return F.array_join(F.filter(lines, lambda x: x != ""), " ")
+def whole_form(plain: Column) -> Column:
+    """A plain text on one line, without the names of its copyright holders."""
+    return F.btrim(F.regexp_replace(_spelled(F.regexp_replace(plain, r"\s+", " ")), HOLDERS, ""))
 
 
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -112,12 +111,12 @@ def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     has no row, nor has a null or empty one, and an empty known text matches nothing. Rows
     that share an id count as one document. Other columns are ignored.
     """
-    forms = known.select("license", F.sha2(whole_form(canonical_lines(F.col("text"))), 256).alias("known_digest"))
+    forms = known.select("license", F.sha2(whole_form(_plain(F.col("text"))), 256).alias("known_digest"))
     forms = forms.where(F.col("known_digest") != F.sha2(F.lit(""), 256)).distinct()
-    lines = docs.select(F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("lines"))
-    whole = F.struct(whole_form(F.col("lines")).alias("form"), F.lit(True).alias("whole"))
-    each = F.transform("lines", lambda x: F.struct(x.alias("form"), F.lit(False).alias("whole")))
-    units = lines.select("id", F.inline(F.array_append(each, whole))).where("form != ''")
+    plain = docs.select(F.col(id_col).alias("id"), _plain(F.col(text_col)).alias("plain"))
+    whole = F.struct(whole_form(F.col("plain")).alias("form"), F.lit(True).alias("whole"))
+    each = F.transform(F.split(_spelled(F.col("plain")), "\n"), lambda x: F.struct(F.btrim(x).alias("form"), F.lit(False).alias("whole")))
+    units = plain.select("id", F.inline(F.array_append(each, whole))).where("form != ''")
     found = units.join(bounded_broadcast(forms), F.sha2("form", 256) == F.col("known_digest"))
     return found.groupBy("id", "license").agg(F.bool_or("whole").alias("whole_text"), F.count_if(~F.col("whole")).alias("n_lines"))
 

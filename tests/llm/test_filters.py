@@ -1,6 +1,8 @@
 """Language, licence, URL and benchmark filters, chat formatting and mixing."""
 
 import random
+import re
+import textwrap
 
 from pyspark.sql import functions as F
 
@@ -106,6 +108,16 @@ def test_whole_license_texts(spark, tmp_path):
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     got = {(r.doc_id, r.license) for r in licenses.licensed_documents_job(spark, str(tmp_path)).collect() if r.whole_text}
     assert got == {(i, name) for i, (name, _) in enumerate(texts)}
+    # However the text is wrapped, and whoever holds the rights (made-up names).
+    wrapped = []
+    for name, text in texts + [(n, t) for n, t in licenses.KNOWN_TEXTS if "\n" in t]:
+        held = re.sub(r"(?im)^ *copyright \(c\) (<year>|\d{4}).*", "Copyright 2019, 2020 Jane Doe and others\n(c) 2021 Example Ltd", text, count=1)
+        for t in (text, held):
+            wrapped += [(name, textwrap.fill(t, width)) for width in (60, 72, 100, 10**7)]
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(wrapped)], "doc_id long, text string")
+    known = spark.createDataFrame(licenses.KNOWN_TEXTS + texts, "license string, text string")
+    got = {(r.id, r.license) for r in licenses.find_licenses(docs, known).where("whole_text").collect()}
+    assert got == {(i, name) for i, (name, _) in enumerate(wrapped)}
     assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0"} <= {name for name, _ in texts}
 
 
