@@ -10,6 +10,7 @@ import pytest
 from roadlens.plans import ingest
 from roadlens.schemas import ACCIDENT_FIELDS, ACCIDENTS_SCHEMA, BOOLEAN, DOUBLE, INT, TIMESTAMP
 from roadlens.sources import csv_lines, tables
+from roadlens.streaming import csv_files
 from tests.conftest import rows_of, spark_rows, tables_dir
 
 TS = re.compile(r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?")
@@ -174,6 +175,23 @@ def test_export_files_on_disk(spark, tmp_path):
     assert {r.file_name.rsplit("/", 1)[-1]: r.bad_lines for r in rejected.collect()} == {"wide.csv": 1, "short.csv": 1}
 
 
+def test_blank_lines_count_alike_in_all_loaders(spark, tmp_path):
+    # Made up for the test: a blank header, a blank record, and a header that looks like a record.
+    files = {"blank_header": ["", GOOD_LINE], "blank_record": ["h", GOOD_LINE, "", GOOD_LINE], "good_header": [GOOD_LINE, GOOD_LINE], "only_header": ["h"]}
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for name, lines in files.items():
+        (landing / name).write_text("".join(f"{line}\n" for line in lines))
+    rows = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    table = csv_lines.accepted_records(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    out, rejected = str(tmp_path / "out"), str(tmp_path / "rejected")
+    csv_files.run_csv_file_ingest(spark, str(landing), out, rejected, str(tmp_path / "checkpoint"))
+    streamed = csv_files.read_ingested(spark, out), spark.read.parquet(rejected)
+    for accepted, bad in (table, csv_lines.csv_typed_ingest(spark, str(landing)), streamed):
+        assert accepted.count() == 2
+        assert [(r.file_name.rsplit("/", 1)[-1], r.bad_lines) for r in bad.collect()] == [("blank_record", 1)]
+
+
 def test_large_export_is_read_in_splits(spark, tmp_path):
     export, table = tmp_path / "export.csv", str(tmp_path / "accidents")
     lines = [GOOD_LINE.replace("A-1", f"A-{i}") for i in range(5000)]
