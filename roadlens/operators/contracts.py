@@ -1,16 +1,20 @@
 """Checking summary tables against their stored-table contracts before writing.
 
 A contract names required columns (present and non-null), exact types and allowed
-values. Checks run as one aggregate per table; a table with any failing row is not
-written at all, so a failed contract never leaves a partial table behind.
+values. A table with any failing row is not written at all, so a failed contract never
+leaves a partial table behind.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from roadlens.schemas import Contract
+from roadlens.sources import sinks
 
 
 Check = tuple[str, str, Column]
@@ -59,15 +63,6 @@ def contract_violations(df: DataFrame, contract: Contract) -> DataFrame:
     return out.where(F.col("failing_rows") > 0).withColumn("failing_rows", F.col("failing_rows").cast("long"))
 
 
-def contract_summary(df: DataFrame, contract: Contract) -> DataFrame:
-    """One row: ``row_count`` and ``rejected_rows`` (rows failing any rule)."""
-    checks = _checks(df, contract)
-    any_fail = F.lit(False)
-    for _, _, fails in checks:
-        any_fail = any_fail | fails
-    return df.agg(F.count(F.lit(1)).alias("row_count"), F.count_if(any_fail).alias("rejected_rows"))
-
-
 def split_valid(df: DataFrame, contract: Contract) -> tuple[DataFrame, DataFrame]:
     """``(valid_rows, rejected_rows)``; rejected rows carry ``broken_rules``."""
     checks = _checks(df, contract)
@@ -83,19 +78,50 @@ class ContractError(ValueError):
     """Raised when a table breaks its contract; nothing has been written."""
 
 
+@dataclass(frozen=True)
+class WriteReport:
+    """What a checked write found: all rows, failing rows, and these by column and rule."""
+
+    row_count: int
+    rejected_rows: int
+    violations: dict[tuple[str, str], int]
+    rows: DataFrame
+
+    @property
+    def written(self) -> bool:
+        return not self.rejected_rows
+
+
+def checked_write(df: DataFrame, contract: Contract, path: str, mode: str = "overwrite") -> WriteReport:
+    """Write ``df`` to the table at ``path`` if every row meets ``contract``.
+
+    Failing rows are counted while ``df`` is written to a folder of its own, so it is
+    computed once. Only a table without any is then copied to ``path``; otherwise what is
+    there stays as it was.
+    """
+    checks = _checks(df, contract)
+    fails = reduce(lambda a, b: a | b, (f for _, _, f in checks), F.lit(False))
+    metrics = [F.count(F.lit(1)).alias("rows"), F.count_if(fails).alias("rejected")]
+    seen = Observation()
+    rows = sinks.staged(df.observe(seen, *metrics, *[F.count_if(f).alias(f"c{i}") for i, (_, _, f) in enumerate(checks)]))
+    found = seen.get
+    violations = {(c, rule): found[f"c{i}"] for i, (c, rule, _) in enumerate(checks) if found[f"c{i}"]}
+    report = WriteReport(found["rows"], found["rejected"], violations, rows)
+    if report.written:
+        rows.write.mode(mode).parquet(path)
+    return report
+
+
 def validated_write(df: DataFrame, contract: Contract, path: str, mode: str = "overwrite", return_rejected: bool = False):
-    """Write ``df`` only if every row meets ``contract``.
+    """:func:`checked_write` for callers that can't go on with a broken table.
 
-    The check is one aggregate over ``df``; on failure nothing is written and either
-    a ``ContractError`` naming the broken rules is raised or, with
-    ``return_rejected``, the failing rows are returned (with ``broken_rules``).
-    Returns ``None`` after a successful write.
+    Raises a ``ContractError`` naming the broken rules or, with ``return_rejected``,
+    returns the failing rows (with ``broken_rules``). Returns ``None`` after a write.
     """
-    violations = contract_violations(df, contract).collect()
-    if violations:
-        if return_rejected:
-            return split_valid(df, contract)[1]
-        detail = ", ".join(f"{v.column_name}:{v.rule} ({v.failing_rows} rows)" for v in violations)
-        raise ContractError(f"{contract.name}: {detail}")
-    df.write.mode(mode).parquet(path)
-    return None
+    report = checked_write(df, contract, path, mode)
+    if report.written:
+        return None
+    if return_rejected:
+        return split_valid(report.rows, contract)[1]
+    detail = ", ".join(f"{column}:{rule} ({n} rows)" for (column, rule), n in report.violations.items())
+    raise ContractError(f"{contract.name}: {detail}")

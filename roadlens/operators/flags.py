@@ -28,9 +28,14 @@ def flag_counts(df: DataFrame, keys: list[str], flags: dict[str, str] = COUNTED_
     one aggregate per key first and unpivots only that small result, so the fact
     rows are never expanded 11 times.
     """
-    per_key = df.groupBy(*keys).agg(*[F.count_if(F.col(c)).alias(n) for c, n in flags.items()])
+    return named_counts(df.groupBy(*keys).agg(*[F.count_if(F.col(c)).alias(c) for c in flags]), keys, flags)
+
+
+def named_counts(per_key: DataFrame, keys: list[str], flags: dict[str, str] = COUNTED_FLAGS) -> DataFrame:
+    """One row per key and flag with a count above zero, from one column of counts per flag."""
     return (
-        per_key.unpivot(keys, list(flags.values()), "location", "count")
+        per_key.select(*keys, *[F.col(c).alias(n) for c, n in flags.items()])
+        .unpivot(keys, list(flags.values()), "location", "count")
         .where(F.col("count") > 0)
         .select(*keys, "location", F.col("count").cast("long").alias("count"))
     )

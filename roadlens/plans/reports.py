@@ -108,10 +108,8 @@ def report_years_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yearly_series_by_category_job(spark: SparkSession, root: str) -> DataFrame:
-    accidents = tables.accidents(spark, root)
-    return yearly_series_by_category(
-        summaries.yearly_totals(accidents), summaries.location_shares(accidents), summaries.weather_shares(accidents)
-    )
+    found = summaries.profile_summaries(summaries.accident_profile(tables.accidents(spark, root)), tables.centroids(spark, root))
+    return yearly_series_by_category(found["totals"], found["location"], found["weather"])
 
 
 def state_density_grid_job(spark: SparkSession, root: str) -> DataFrame:

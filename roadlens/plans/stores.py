@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from roadlens.operators.contracts import contract_summary, contract_violations
+from roadlens.operators.contracts import checked_write, contract_violations
 from roadlens.plans import summaries
 from roadlens.schemas import SUMMARY_CONTRACTS, TOTALS_CONTRACT
 from roadlens.session import job_folder
@@ -23,13 +23,8 @@ SUMMARY_SCHEMA = T.StructType(
 
 
 def compute_summaries(accidents: DataFrame, centroids: DataFrame) -> dict[str, DataFrame]:
-    """The four summaries under their stored table names."""
-    return {
-        "totals": summaries.yearly_totals(accidents),
-        "location": summaries.location_shares(accidents),
-        "states": summaries.state_counts(accidents, centroids),
-        "weather": summaries.weather_shares(accidents),
-    }
+    """The four summaries under their stored table names, from one scan of the accidents."""
+    return summaries.profile_summaries(summaries.accident_profile(accidents), centroids)
 
 
 def result_contract_check(accidents: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -47,18 +42,13 @@ def result_contract_check(accidents: DataFrame, centroids: DataFrame) -> DataFra
 def refresh_all(spark: SparkSession, accidents: DataFrame, centroids: DataFrame, folder: str) -> DataFrame:
     """Rebuild the four summaries and replace the stored tables that pass their contracts.
 
-    Each summary is checkpointed once (it is small: one row per year and key), so
-    the check and the write read the same rows without rescanning the accidents.
-    A table with any failing row is not written at all.
+    Each summary is computed once and checked while it is written. A table with any
+    failing row stays as it was.
     """
     results = []
     for name, df in compute_summaries(accidents, centroids).items():
-        frozen = df.checkpoint(eager=True)
-        stats = contract_summary(frozen, SUMMARY_CONTRACTS[name]).first()
-        ok = stats.rejected_rows == 0
-        if ok:
-            sinks.replace_table(frozen, f"{folder}/{name}")
-        results.append((name, int(stats.row_count), int(stats.rejected_rows), ok))
+        report = checked_write(df, SUMMARY_CONTRACTS[name], f"{folder}/{name}")
+        results.append((name, report.row_count, report.rejected_rows, report.written))
     return spark.createDataFrame(results, SUMMARY_SCHEMA)
 
 

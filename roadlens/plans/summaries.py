@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from roadlens.functions.labels import condition_tokens, is_present_label, tokens_sql
 from roadlens.functions.time import extract_year
 from roadlens.operators.aggregates import count_by_keys, share_of_partition, sum_by_keys
-from roadlens.operators.flags import flag_counts
+from roadlens.operators.filters import filter_non_blank
+from roadlens.operators.flags import flag_counts, named_counts
 from roadlens.operators.lookup import lookup_centroid
 from roadlens.schemas import COUNTED_FLAGS
+from roadlens.session import checkpoint_root
 from roadlens.sources import tables
 
 
@@ -83,6 +85,31 @@ def weather_shares(accidents: DataFrame) -> DataFrame:
     return share_of_partition(counted, ["year"]).select("year", "condition", "count", "perc")
 
 
+def accident_profile(accidents: DataFrame) -> DataFrame:
+    """Accidents, and true flags, per year, state and weather label; kept, as several read it.
+
+    All four summaries follow from it, so computing them together scans the accidents once.
+    Its size depends on the years, states and labels, not on the accidents.
+    """
+    used = with_year(accidents.select("start_time", "state", "weather_condition", *COUNTED_FLAGS))
+    flags = [F.count_if(F.col(c)).alias(c) for c in COUNTED_FLAGS]
+    checkpoint_root(accidents.sparkSession)
+    return used.groupBy("year", "state", "weather_condition").agg(F.count(F.lit(1)).alias("rows"), *flags).checkpoint()
+
+
+def profile_summaries(profile: DataFrame, centroids: DataFrame) -> dict[str, DataFrame]:
+    """The four summaries, equal to those of the accidents, under their stored table names."""
+    flags = profile.groupBy("year").agg(*[F.sum(c).alias(c) for c in COUNTED_FLAGS])
+    located = lookup_centroid(sum_by_keys(profile, ["year", "state"], value="rows"), centroids)
+    labels = profile.where(is_present_label("weather_condition")).withColumnRenamed("weather_condition", "label")
+    return {
+        "totals": sum_by_keys(profile, ["year"], value="rows"),
+        "location": share_of_partition(named_counts(flags, ["year"]), ["year"]).select("year", "location", "count", "perc"),
+        "states": sum_by_keys(located, ["year", "lat", "lon"]).select("year", "lat", "lon", "count"),
+        "weather": share_of_partition(token_counts(labels, ["year"]), ["year"]).select("year", "condition", "count", "perc"),
+    }
+
+
 def weather_label_tokens(accidents: DataFrame) -> DataFrame:
     """Each distinct present label with its row count and its tokens."""
     labels = label_counts(accidents.select("weather_condition"), [])
@@ -91,7 +118,7 @@ def weather_label_tokens(accidents: DataFrame) -> DataFrame:
 
 def filter_non_blank_weather(accidents: DataFrame) -> DataFrame:
     """Accidents whose weather label is present and not empty, as the weather job keeps."""
-    return accidents.where(is_present_label("weather_condition")).select("id", "start_time", "weather_condition")
+    return filter_non_blank(accidents, "weather_condition").select("id", "start_time", "weather_condition")
 
 
 # --- jobs over a folder of tables -------------------------------------------------

@@ -105,6 +105,9 @@ FEED_FIELDS: list[tuple[str, T.DataType]] = [
 FEED_COLUMNS: list[str] = [n for n, _ in FEED_FIELDS]
 FEED_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in FEED_FIELDS])
 
+CENTROIDS_SCHEMA = T.StructType().add("state", STRING).add("lat", DOUBLE).add("lon", DOUBLE)
+CSV_LINES_SCHEMA = T.StructType().add("file_name", STRING).add("line_no", LONG).add("line", STRING)
+
 # The merged accidents table kept up to date from the feed.
 MERGED_FIELDS: list[tuple[str, T.DataType]] = [("id", STRING), ("revision", INT), *FEED_VALUE_FIELDS]
 MERGED_COLUMNS: list[str] = [n for n, _ in MERGED_FIELDS]

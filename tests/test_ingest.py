@@ -6,10 +6,12 @@ import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from roadlens.plans import ingest
 from roadlens.schemas import ACCIDENT_FIELDS, ACCIDENTS_SCHEMA, BOOLEAN, DOUBLE, INT, TIMESTAMP
 from roadlens.sources import csv_lines, tables
+from roadlens.sources.sinks import clustered_scan
 from roadlens.streaming import csv_files
 from tests.conftest import rows_of, spark_rows, tables_dir
 
@@ -154,8 +156,6 @@ def test_clustered_round_trip(spark, tmp_path):
     back = ingest.clustered_fact_write(spark, acc, str(tmp_path / "c"))
     assert back.schema == ACCIDENTS_SCHEMA
     assert spark_rows(back) == spark_rows(acc)
-    from roadlens.sources.sinks import clustered_scan
-
     only = clustered_scan(spark, str(tmp_path / "c"), [" TX", None])
     assert spark_rows(only) == spark_rows(acc.where("state = ' TX' OR state IS NULL"))
 
@@ -237,6 +237,23 @@ def test_clustered_files_are_ordered(spark, tmp_path):
         assert labels == sorted(labels, key=lambda x: (x is not None, (x or "").encode()))
 
 
+def test_lookup_by_label_skips_row_groups(spark, tmp_path):
+    # Labels made up for the test: every state has the same first and last label.
+    labels = [f"Label {i:03d}" for i in range(0, 400, 2)]
+    rows = spark.createDataFrame([(s, label) for s in ("CA", "NY", "TX") for label in labels], "state string, weather_condition string")
+    missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in ACCIDENTS_SCHEMA.fields if f.name not in rows.columns]
+    ingest.clustered_fact_write(spark, rows.select("*", *missing), str(tmp_path / "c"))
+
+    def scanned(*wanted):
+        df = clustered_scan(spark, str(tmp_path / "c"), labels=list(wanted)).select("state")
+        found = df.collect()
+        return len(found), df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert scanned("Label 100")[0] == 3
+    # Between the first and the last label, so only the Bloom filter can tell.
+    assert scanned("Label 101") == (0, 0)
+
+
 def test_very_wide_line_rejects_its_file(spark):
     # Lines made up for the test: one export file has a line of 300 fields.
     good = ",".join(["A-1", "S", "2", "2020-01-01 00:00:00"] + [""] * 25 + ["0"] * 13 + ["Night"] * 4)

@@ -1,11 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from roadlens.__main__ import tables_of
 from roadlens.operators.contracts import contract_violations, split_valid
-from roadlens.plans import stores
+from roadlens.plans import stores, summaries
 from roadlens.schemas import LOCATION_CONTRACT, TOTALS_CONTRACT, WEATHER_CONTRACT
-from roadlens.sources import tables
-from tests.conftest import assert_same_rows, duck, tables_dir
+from roadlens.sources import sinks, tables
+from tests.conftest import assert_same_rows, duck, spark_rows, tables_dir
 
 
 @pytest.mark.parametrize("tables_name", ["sf0.001", "odd"])
@@ -58,3 +59,39 @@ def test_contract_rules(spark):
     }
     valid, rejected = split_valid(bad.withColumn("year", F.col("year").cast("long")), TOTALS_CONTRACT)
     assert valid.count() == 1 and rejected.count() == 1
+
+
+def test_summaries_share_one_scan(spark):
+    folder = tables_dir("odd")
+    acc, centroids = tables.accidents(spark, folder), tables.centroids(spark, folder)
+    found = stores.compute_summaries(acc, centroids)
+    alone = {
+        "totals": summaries.yearly_totals(acc), "location": summaries.location_shares(acc),
+        "states": summaries.state_counts(acc, centroids), "weather": summaries.weather_shares(acc),
+    }
+    for name, df in found.items():
+        assert df.schema.simpleString() == alone[name].schema.simpleString()
+        assert spark_rows(df) == spark_rows(alone[name])
+        assert "accidents.parquet" not in df._jdf.queryExecution().toString()
+
+
+def test_failing_write_keeps_the_old_table(spark, tmp_path):
+    path = str(tmp_path / "t")
+    sinks.replace_table(spark.range(5), path)
+    with pytest.raises(Exception, match="made to fail"):
+        sinks.replace_table(spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).alias("id")), path)
+    assert spark.read.parquet(path).count() == 5
+    # A table may be replaced by something computed from itself.
+    sinks.replace_table(spark.read.parquet(path).where("id < 2"), path)
+    assert spark.read.parquet(path).count() == 2
+
+
+@pytest.mark.parametrize("fmt", ["json", "orc"])
+def test_jobs_read_other_formats(spark, tmp_path, fmt):
+    folder = tables_dir("odd")
+    for name in ("accidents", "state_centroids"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.format(fmt).save(f"{tmp_path}/{name}.{fmt}")
+    source = tables_of(str(tmp_path), fmt, ["mergeSchema=false", "accidents.pathGlobFilter=part-*"])
+    assert source.each == {"accidents": {"pathGlobFilter": "part-*"}}
+    for job, sql in ((summaries.weather_shares_job, summaries.WEATHER_SHARES_SQL), (stores.refresh_all_job, stores.REFRESH_ALL_SQL)):
+        assert_same_rows(job(spark, source), duck(folder), sql)
