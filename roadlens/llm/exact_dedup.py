@@ -11,6 +11,9 @@ next index generation, in which every new document then finds the one that stays
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -132,12 +135,13 @@ def look_up(texts: DataFrame, index: DataFrame, n_blocks: int) -> DataFrame:
 
 
 def deduplicate(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", history: tuple[DataFrame, int] | None = None
-) -> tuple[DataFrame, tuple[DataFrame, int]]:
-    """Find the document that stays for every text, and the index of the new texts.
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", history: Sequence[tuple[DataFrame, int]] = ()
+) -> tuple[DataFrame, list[tuple[DataFrame, int]]]:
+    """Find the document that stays for every text, and the index of all texts so far.
 
-    ``history`` is an index returned by an earlier call: its documents stay, and new copies
-    of them are repeats. Of equal new texts the row with the largest id stays.
+    ``history`` is what an earlier call returned: its documents stay, and new copies of
+    them are repeats. Of equal new texts the row with the largest id stays. The new index is
+    the old one with one more generation, which holds the new texts.
 
     The first result has one row per distinct pair of id and text: ``id``, ``digest``,
     ``n_rows`` (how often the pair occurs), ``keep_id`` and ``group_size`` (rows with this
@@ -147,16 +151,16 @@ def deduplicate(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), text_digest(F.col(text_col)).alias("digest"))
     texts = saved(texts.groupBy("id", "digest").agg(F.count("*").alias("n_rows")))
-    known = None
-    if history is not None:
-        found = saved(look_up(texts, *history))
-        known = found.where("group_size > 0")
+    known = []
+    for generation in history:
+        found = saved(look_up(texts, *generation))
+        known.append(found.where("group_size > 0").withColumn("keep_id", F.nullif("keep_id", F.lit(NO_ID))))
         texts = found.where("group_size = 0").select("id", "digest", "n_rows")
     groups = saved(texts.groupBy("digest").agg(F.max("id").alias("keep_id"), F.sum("n_rows").alias("group_size")))
     n_blocks = groups.count() // KEYS_PER_BLOCK + 1
     index = saved(build_index(groups.withColumn("keep_id", F.coalesce("keep_id", F.lit(NO_ID))), n_blocks))
     found = look_up(texts, index, n_blocks).withColumn("keep_id", F.nullif("keep_id", F.lit(NO_ID)))
-    return (found if known is None else known.unionByName(found)), (index, n_blocks)
+    return reduce(DataFrame.unionByName, known, found), [*history, (index, n_blocks)]
 
 
 # Stands in the index for a group whose documents all lack an id.

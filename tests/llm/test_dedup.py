@@ -53,6 +53,15 @@ def test_texts_of_an_earlier_index_are_repeats(spark):
     assert sorted((r.id, r.keep_id) for r in found.collect()) == [(8, 2), (9, 10), (10, 10)]
 
 
+def test_a_third_load_knows_the_first_two(spark):
+    loads = [[(1, "a"), (None, "n")], [(2, "b"), (3, "a")], [(4, "a"), (5, "b"), (6, "c"), (7, "n")]]
+    history, found = (), []
+    for rows in loads:
+        groups, history = exact_dedup.deduplicate(spark.createDataFrame(rows, "doc_id long, text string"), history=history)
+        found.append({r.id: r.keep_id for r in groups.collect()})
+    assert found == [{1: 1, None: None}, {2: 2, 3: 1}, {4: 1, 5: 2, 6: 6, 7: None}]
+
+
 def test_repeated_lines_match_sql(spark):
     folder = tables_dir("sf0.01")
     con = duckdb.connect()
