@@ -8,6 +8,7 @@ that is missing or unknown. The merge rule lives in ``roadlens.operators.merge``
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,14 +22,14 @@ from roadlens.operators.merge import (
     is_valid_op,
     merge_feed,
     normalized_op,
+    surviving,
     winning_versions,
 )
 from roadlens.operators.prefix import running_max_before
 from roadlens.plans import summaries
 from roadlens.schemas import COUNTED_FLAGS, FEED_VALUE_COLUMNS, MERGED_COLUMNS, SUMMARY_CONTRACTS
 from roadlens.session import checkpoint_root, job_folder
-from roadlens.sources import sinks, tables
-from roadlens.sources.changelog import ChangeLogTable, Commit
+from roadlens.sources import merged_table, sinks, tables
 
 
 def deliveries(feed: DataFrame) -> DataFrame:
@@ -146,20 +147,6 @@ def feed_year_impact(accidents: DataFrame, feed: DataFrame) -> DataFrame:
 # --- merging in runs that can stop and resume ----------------------------------------
 
 
-def start_store(table: ChangeLogTable, accidents: DataFrame) -> Commit:
-    """Start a merge table from the stored accidents: run 0.
-
-    The stored rows are written as versions without first reducing them to one per
-    id: reads take the greatest version per id anyway, and repeated rows are equal
-    versions, so the start costs one scan and one write, no shuffle.
-    """
-    head = table.latest_commit()
-    if head is not None:
-        return head
-    table.write_base(base_versions(accidents, keep_other=True))
-    return table.commit(0, -1)
-
-
 def first_deliveries(seqs: DataFrame, n: int, block_size: int = 65_536) -> DataFrame:
     """The last part of the first ``n`` delivery numbers, holding the greatest of them.
 
@@ -176,89 +163,82 @@ def first_deliveries(seqs: DataFrame, n: int, block_size: int = 65_536) -> DataF
     return seqs.where(block == edge.block).orderBy("feed_seq").limit(n - edge.before)
 
 
-def apply_feed_run(table: ChangeLogTable, feed: DataFrame, max_deliveries: int | None = None) -> Commit:
-    """Apply the next deliveries after the last committed one, and commit.
+def _last(spark: SparkSession, path: str) -> int | None:
+    """The largest delivery number recorded at ``path``, one row for each completed run."""
+    try:
+        return spark.read.schema("feed_seq long").parquet(path).agg(F.max("feed_seq").alias("last")).first().last
+    except AnalysisException:
+        return None
+
+
+def _record(spark: SparkSession, path: str, feed_seq: int) -> None:
+    spark.range(1).select(F.lit(feed_seq).cast("long").alias("feed_seq")).write.mode("append").parquet(path)
+
 
-    A run takes deliveries in ``feed_seq`` order, at most ``max_deliveries`` of
-    them, and writes only their versions (as the table's next change batch) and
-    their invalid ones (to the quarantine folder), then its commit entry with the
-    last applied ``feed_seq``. A run that stops before its commit leaves nothing
-    visible; the next run starts again from the last commit under the same number.
+def apply_feed_run(spark: SparkSession, folder: str, feed: DataFrame, max_deliveries: int | None = None) -> int:
+    """Merge the next deliveries into ``{folder}/accidents``; return the last one applied.
+
+    A run takes the deliveries after the last completed run in ``feed_seq`` order, at most
+    ``max_deliveries`` of them. It stores the years it touches and the invalid deliveries,
+    then the merged accidents, and last its progress. A run that stopped before that is
+    done again, which changes nothing that it had merged already.
     """
-    head = table.latest_commit()
-    if head is None:
-        raise ValueError("start the table with start_store() first")
-    pending = feed.where(F.col("feed_seq") > F.lit(head.last_feed_seq))
+    done = _last(spark, f"{folder}/progress")
+    done = -1 if done is None else done
+    pending = feed.where(F.col("feed_seq") > F.lit(done))
     seqs = pending.select("feed_seq").distinct()
     if max_deliveries is not None:
         seqs = first_deliveries(seqs, max_deliveries)
     cut = seqs.agg(F.max("feed_seq").alias("cut")).first().cut
     if cut is None:
-        return head
-    run = head.batch + 1
+        return done
     batch = pending.where(F.col("feed_seq") <= F.lit(cut))
-    table.append(feed_versions(batch, keep_other=True), run)
-    feed_invalid_rows(batch).write.mode("overwrite").parquet(f"{table.path}/quarantine/batch={run}")
-    return table.commit(run, cut)
+    merged = merged_table.merge_versions(feed_versions(batch, keep_other=True), f"{folder}/accidents")
+    touched_years(merged).write.mode("append").parquet(f"{folder}/touched/after={done}")
+    feed_invalid_rows(batch).write.mode("overwrite").parquet(f"{folder}/quarantine/after={done}")
+    merged_table.overwrite_parts(merged, f"{folder}/accidents")
+    _record(spark, f"{folder}/progress", cut)
+    return cut
 
 
 def merge_in_runs(
-    table: ChangeLogTable, accidents: DataFrame, feed: DataFrame, max_deliveries: int | None = None
+    spark: SparkSession, folder: str, accidents: DataFrame, feed: DataFrame, max_deliveries: int | None = None
 ) -> DataFrame:
     """Run :func:`apply_feed_run` until the feed is used up; return the merged rows."""
-    head = start_store(table, accidents)
-    while True:
-        nxt = apply_feed_run(table, feed, max_deliveries)
-        if nxt == head:
-            break
-        head = nxt
-    return table.read()
+    merged_table.start_table(accidents, f"{folder}/accidents")
+    last = None
+    while last != (last := apply_feed_run(spark, folder, feed, max_deliveries)):
+        pass
+    return surviving(merged_table.read_versions(spark, f"{folder}/accidents"))
 
 
-def stored_accidents(table: ChangeLogTable) -> DataFrame:
+def stored_accidents(spark: SparkSession, folder: str) -> DataFrame:
     """The full merged accidents table (46 columns + revision)."""
-    return full_rows(table.winners())
+    return full_rows(merged_table.read_versions(spark, f"{folder}/accidents"))
 
 
 # --- rewriting only the summary years a merge touched --------------------------------
 
-SUMMARY_BUILDERS = {
-    "totals": lambda facts, centroids: summaries.yearly_totals(facts),
-    "location": lambda facts, centroids: summaries.location_shares(facts),
-    "states": lambda facts, centroids: summaries.state_counts(facts, centroids),
-    "weather": lambda facts, centroids: summaries.weather_shares(facts),
-}
-
+def write_summaries(facts: DataFrame, centroids: DataFrame | None, folder: str, years: DataFrame | None = None) -> None:
+    """Write the summaries partitioned by year; with ``years``, only those years.
 
-def write_summaries(facts: DataFrame, centroids: DataFrame, folder: str, years: DataFrame | None = None) -> None:
-    """Write the four summaries partitioned by year; with ``years``, only those years.
-
-    The needed columns of the facts are saved once, so a merge behind ``facts`` runs once
-    for all four. Writes replace the years they hold and leave others as they are; a
-    given year for which a summary has no row any more is replaced by an empty partition.
-    Shares are per year, so a rewritten year is complete on its own.
+    The facts are read once for all. Writes replace the years they hold and leave others as
+    they are; a given year for which a summary has no row any more is replaced by an empty
+    partition. Shares are per year, so a rewritten year is complete on its own. Without
+    ``centroids`` there are no counts by state.
     """
-    spark = facts.sparkSession
-    checkpoint_root(spark)
-    given = None
+    given = set()
     if years is not None:
         # At most one row per calendar year.
         given = {r.year for r in years.collect()}
         touched = F.broadcast(years.select(F.col("year").alias("_touched")))
         facts = facts.join(touched, extract_year("start_time").eqNullSafe(F.col("_touched")), "left_semi")
-    facts = facts.select("start_time", "state", "weather_condition", *COUNTED_FLAGS).checkpoint()
-    for name, build in SUMMARY_BUILDERS.items():
-        out = build(facts, centroids).checkpoint()
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year")
-            .parquet(f"{folder}/{name}")
-        )
-        if given is not None:
-            for year in given - {r.year for r in out.select("year").distinct().collect()}:
-                part = "__HIVE_DEFAULT_PARTITION__" if year is None else year
-                out.drop("year").limit(0).write.mode("overwrite").parquet(f"{folder}/{name}/year={part}")
+    for name, found in summaries.profile_summaries(summaries.accident_profile(facts), centroids).items():
+        out = found.checkpoint()
+        out.repartition("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(f"{folder}/{name}")
+        for year in given - {r.year for r in out.select("year").distinct().collect()}:
+            part = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+            out.drop("year").limit(0).write.mode("overwrite").parquet(f"{folder}/{name}/year={part}")
 
 
 def read_summary(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -268,54 +248,40 @@ def read_summary(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{name}").select(*contract.columns)
 
 
-def _version_and_year(df: DataFrame, suffix: str) -> DataFrame:
-    return df.select(
-        "id",
-        F.struct("revision", "origin", "feed_seq").alias(f"v{suffix}"),
-        F.when(~F.col("is_delete"), F.struct(extract_year("start_time").alias("y"))).alias(f"y{suffix}"),
-    )
-
-
-def touched_years(before: DataFrame, after: DataFrame) -> DataFrame:
+def touched_years(merged: DataFrame) -> DataFrame:
     """Years of ids whose winning version changed: the old row's year and the new row's."""
-    changed = _version_and_year(after, "a").join(_version_and_year(before, "b"), "id", "full_outer")
-    changed = changed.where(~F.col("va").eqNullSafe(F.col("vb")))
-    years = changed.select(F.explode(F.array_compact(F.array("yb", "ya"))).alias("s"))
-    return years.select(F.col("s.y").alias("year")).distinct()
+    changed = merged.where(
+        F.col("before").isNull() | ~F.struct("revision", "origin", "feed_seq").eqNullSafe(F.struct("before.revision", "before.origin", "before.feed_seq"))
+    )
+    was = F.when(F.col("before").isNotNull() & ~F.col("before.is_delete"), F.struct(extract_year("before.start_time").alias("year")))
+    now = F.when(~F.col("is_delete"), F.struct(extract_year("start_time").alias("year")))
+    return changed.select(F.explode(F.array_compact(F.array(was, now))).alias("at")).select("at.year").distinct()
 
 
 def incremental_summary_refresh(
-    spark: SparkSession,
-    table_path: str,
-    summaries_path: str,
-    accidents: DataFrame,
-    feed: DataFrame,
-    centroids: DataFrame,
+    spark: SparkSession, folder: str, summaries_path: str, accidents: DataFrame, feed: DataFrame, centroids: DataFrame
 ) -> DataFrame:
     """Merge the feed, then rewrite only the touched years of the stored summaries.
 
-    On first use the table is started from ``accidents`` and the summaries are built
-    in full from it. The table records which run the summaries include, apart from the
-    run's own commit, so whatever a stopped process left behind is caught up by the next
-    call. Only ids named by the runs since then can have changed, so the before/after
-    comparison reads just those ids. Returns the years rewritten.
+    On first use the table is started from ``accidents`` and the summaries are built in full
+    from it. How far the summaries follow the feed is recorded apart from the merge, so
+    whatever a stopped process left behind is caught up by the next call. Returns the
+    years rewritten.
     """
-    table = ChangeLogTable(spark, table_path)
-    head = start_store(table, accidents)
-    included = table.summarised_batch()
+    table = f"{folder}/accidents"
+    merged_table.start_table(accidents, table)
+    included = _last(spark, f"{folder}/summarised")
     if included is None:
-        write_summaries(table.read(), centroids, summaries_path)
-        table.mark_summarised(head.batch)
-        included = head.batch
-    head = apply_feed_run(table, feed)
-    if head.batch == included:
+        done = _last(spark, f"{folder}/progress")
+        write_summaries(surviving(merged_table.read_versions(spark, table)), centroids, summaries_path)
+        included = -1 if done is None else done
+        _record(spark, f"{folder}/summarised", included)
+    last = apply_feed_run(spark, folder, feed)
+    if last == included:
         return spark.createDataFrame([], "year long")
-    ids = table.changed_ids(included)
-    years = touched_years(table.winners(before_batch=included + 1, ids=ids), table.winners(ids=ids))
-    years.write.mode("overwrite").parquet(f"{table.path}/touched/batch={head.batch}")
-    years = spark.read.schema("year long").parquet(f"{table.path}/touched/batch={head.batch}")
-    write_summaries(table.read(), centroids, summaries_path, years)
-    table.mark_summarised(head.batch)
+    years = spark.read.schema("year long, after long").parquet(f"{folder}/touched").where(F.col("after") >= included).select("year").distinct()
+    write_summaries(surviving(merged_table.read_versions(spark, table)), centroids, summaries_path, years)
+    _record(spark, f"{folder}/summarised", last)
     return years
 
 
@@ -362,15 +328,14 @@ def feed_merge_resume_job(spark: SparkSession, root: str, runs: int = 4) -> Data
     """Merge the feed in ``runs`` runs of equal size into a new store; return the result."""
     feed = tables.feed(spark, root)
     n = feed.select("feed_seq").distinct().count()
-    table = ChangeLogTable(spark, job_folder(spark, "feed-merge"))
     per_run = max(1, -(-n // runs))
-    return merge_in_runs(table, tables.accidents(spark, root), feed, per_run).select(*MERGED_COLUMNS)
+    return merge_in_runs(spark, job_folder(spark, "feed-merge"), tables.accidents(spark, root), feed, per_run)
 
 
 def incremental_summary_refresh_job(spark: SparkSession, root: str) -> DataFrame:
     folder = job_folder(spark, "summary-refresh")
     return incremental_summary_refresh(
-        spark, f"{folder}/accidents", f"{folder}/summaries",
+        spark, f"{folder}/merge", f"{folder}/summaries",
         tables.accidents(spark, root), tables.feed(spark, root), tables.centroids(spark, root),
     )
 

@@ -97,15 +97,21 @@ def accident_profile(accidents: DataFrame) -> DataFrame:
     return used.groupBy("year", "state", "weather_condition").agg(F.count(F.lit(1)).alias("rows"), *flags).checkpoint()
 
 
-def profile_summaries(profile: DataFrame, centroids: DataFrame) -> dict[str, DataFrame]:
-    """The four summaries, equal to those of the accidents, under their stored table names."""
+def profile_summaries(profile: DataFrame, centroids: DataFrame | None) -> dict[str, DataFrame]:
+    """The summaries, equal to those of the accidents, under their stored table names.
+
+    Counts by state need ``centroids``, and are left out without them.
+    """
     flags = profile.groupBy("year").agg(*[F.sum(c).alias(c) for c in COUNTED_FLAGS])
-    located = lookup_centroid(sum_by_keys(profile, ["year", "state"], value="rows"), centroids)
     labels = profile.where(is_present_label("weather_condition")).withColumnRenamed("weather_condition", "label")
+    states = {}
+    if centroids is not None:
+        located = lookup_centroid(sum_by_keys(profile, ["year", "state"], value="rows"), centroids)
+        states["states"] = sum_by_keys(located, ["year", "lat", "lon"]).select("year", "lat", "lon", "count")
     return {
         "totals": sum_by_keys(profile, ["year"], value="rows"),
         "location": share_of_partition(named_counts(flags, ["year"]), ["year"]).select("year", "location", "count", "perc"),
-        "states": sum_by_keys(located, ["year", "lat", "lon"]).select("year", "lat", "lon", "count"),
+        **states,
         "weather": share_of_partition(token_counts(labels, ["year"]), ["year"]).select("year", "condition", "count", "perc"),
     }
 

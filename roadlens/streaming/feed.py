@@ -15,18 +15,18 @@ processed file, and a restart neither loses nor repeats a delivery.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from roadlens.functions.time import as_event_time, from_event_time
-from roadlens.operators.aggregates import share_of_partition
-from roadlens.operators.merge import base_versions, feed_versions, normalized_op, surviving, winning_versions
-from roadlens.plans import summaries
-from roadlens.schemas import FEED_COLUMNS, FEED_SCHEMA, MERGED_COLUMNS
+from roadlens.operators.merge import feed_versions, normalized_op, surviving
+from roadlens.plans.feed import read_summary, touched_years, write_summaries
+from roadlens.schemas import FEED_COLUMNS, FEED_SCHEMA
 from roadlens.session import checkpoint_root
-from roadlens.sources.changelog import ChangeLogTable
+from roadlens.sources import merged_table
 
 
 def feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -198,39 +198,6 @@ def read_state_sessions(spark: SparkSession, out: str) -> DataFrame:
 # --- the merged accidents table and the summaries that follow it -------------------------
 
 
-def start_merged_table(table: ChangeLogTable, accidents: DataFrame, summaries_out: str | None = None) -> None:
-    """Write the table's base from the stored accidents, and its summary counts.
-
-    Each is written unless an earlier start completed it.
-    """
-    if not table.has_base():
-        table.write_base(base_versions(accidents))
-    if summaries_out and table.summarised_batch() is None:
-        _write_deltas(summaries_out, -1, summary_counts(surviving(table.winners(before_batch=0))), None)
-        table.mark_summarised(-1)
-
-
-def summary_counts(merged: DataFrame) -> dict[str, DataFrame]:
-    """Counts that the running summaries add up: per year, and per year and token."""
-    totals = summaries.yearly_totals(merged)
-    tokens = summaries.token_counts(
-        summaries.label_counts(summaries.with_year(merged.select("start_time", "weather_condition")), ["year"]),
-        ["year"],
-    )
-    return {"totals": totals, "weather": tokens}
-
-
-def _write_deltas(out: str, batch_id: int, after: dict[str, DataFrame], before: dict[str, DataFrame] | None) -> None:
-    keys = {"totals": ["year"], "weather": ["year", "condition"]}
-    for name, df in after.items():
-        delta = df
-        if before is not None:
-            minus = before[name].withColumn("count", -F.col("count"))
-            delta = df.unionByName(minus).groupBy(*keys[name]).agg(F.sum("count").alias("count"))
-            delta = delta.where(F.col("count") != 0)
-        delta.write.mode("overwrite").parquet(f"{out}/{name}/batch={int(batch_id)}")
-
-
 def run_feed_upsert(
     spark: SparkSession,
     landing: str,
@@ -241,41 +208,45 @@ def run_feed_upsert(
 ) -> None:
     """Merge landed deliveries into the stored accidents; optionally keep summaries current.
 
-    For each micro-batch the deliveries' versions are appended to the table's change
-    log. With ``summaries_out`` the batch also writes, per summary, the difference
-    between its ids' merged rows after and before the batch, so the running totals
-    are the sum of all deltas: inserts add, deletes subtract and corrections move a
-    count from the old year (or token) to the new one.
+    On first use the table is started from ``accidents``. Each micro-batch rewrites the
+    partitions of the table that its ids fall in and, with ``summaries_out``, the summaries
+    of the years it touched. A micro-batch that is replayed after a stop merges to the same
+    rows, and the years it touched are read from where its first try noted them.
     """
-    table = ChangeLogTable(spark, table_path)
-    start_merged_table(table, accidents, summaries_out)
+    merged_table.start_table(accidents, table_path)
     checkpoint_root(spark)
+    if summaries_out and not _has_summaries(spark, summaries_out):
+        write_summaries(read_merged(spark, table_path), None, summaries_out)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        versions = feed_versions(batch)
-        table.append(versions, batch_id)
+        merged = merged_table.merge_versions(feed_versions(batch, keep_other=True), table_path)
+        touched = f"{summaries_out}/touched/batch={int(batch_id)}"
+        if summaries_out:
+            touched_years(merged).write.mode("append").parquet(touched)
+        merged_table.overwrite_parts(merged, table_path)
         if summaries_out:
-            # The stored table is read once; what the batch makes of it follows from the result.
-            before = table.winners(before_batch=batch_id, ids=versions.select("id")).checkpoint()
-            after = winning_versions(before.unionByName(versions)).checkpoint()
-            _write_deltas(summaries_out, batch_id, summary_counts(surviving(after)), summary_counts(surviving(before)))
+            years = spark.read.schema("year long").parquet(touched).distinct()
+            write_summaries(read_merged(spark, table_path), None, summaries_out, years)
 
     stream = feed_stream(spark, landing).select(*FEED_COLUMNS)
     run_to_end(_writer(stream, checkpoint).foreachBatch(apply).start())
 
 
+def _has_summaries(spark: SparkSession, summaries_out: str) -> bool:
+    """Whether the last of the summaries has been written."""
+    try:
+        return bool(spark.read.parquet(f"{summaries_out}/weather").columns)
+    except AnalysisException:
+        return False
+
+
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
-    return ChangeLogTable(spark, table_path).read().select(*MERGED_COLUMNS)
+    return surviving(merged_table.read_versions(spark, table_path))
 
 
 def read_running_totals(spark: SparkSession, summaries_out: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{summaries_out}/totals")
-    out = deltas.groupBy("year").agg(F.sum("count").cast("long").alias("count"))
-    return out.where(F.col("count") > 0)
+    return read_summary(spark, summaries_out, "totals")
 
 
 def read_running_weather(spark: SparkSession, summaries_out: str) -> DataFrame:
-    deltas = spark.read.parquet(f"{summaries_out}/weather")
-    out = deltas.groupBy("year", "condition").agg(F.sum("count").cast("long").alias("count"))
-    out = out.where(F.col("count") > 0)
-    return share_of_partition(out, ["year"]).select("year", "condition", "count", "perc")
+    return read_summary(spark, summaries_out, "weather")

@@ -2,8 +2,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadlens.plans import feed, summaries
-from roadlens.sources import tables
-from roadlens.sources.changelog import ChangeLogTable
+from roadlens.plans.stores import compute_summaries
+from roadlens.sources import merged_table, tables
 from tests.conftest import assert_same_rows, duck, spark_rows, tables_dir
 
 SETS = ["sf0.001", "odd"]
@@ -36,8 +36,7 @@ def test_runs_equal_one_merge(spark, tmp_path, per_run):
     folder = tables_dir("odd")
     acc, fd = tables.accidents(spark, folder), tables.feed(spark, folder)
     fd = fd.where(F.col("feed_seq") <= 40)
-    table = ChangeLogTable(spark, str(tmp_path / "store"))
-    got = feed.merge_in_runs(table, acc, fd, per_run)
+    got = feed.merge_in_runs(spark, str(tmp_path), acc, fd, per_run)
     assert spark_rows(got) == spark_rows(feed.feed_upsert_merge(acc, fd))
 
 
@@ -49,21 +48,21 @@ def test_first_deliveries_are_found_by_block(spark):
         assert max(r.feed_seq for r in feed.first_deliveries(seqs, n, 10).collect()) == numbers[:n][-1]
 
 
-def test_stop_before_commit_is_invisible(spark, tmp_path):
-    folder = tables_dir("odd")
-    acc, fd = tables.accidents(spark, folder), tables.feed(spark, folder)
-    table = ChangeLogTable(spark, str(tmp_path / "store"))
-    head = feed.start_store(table, acc)
-    first = feed.apply_feed_run(table, fd, 30)
-    before = spark_rows(table.read())
-    # A run that wrote its changes but stopped before its commit entry.
-    from roadlens.operators.merge import feed_versions
-
-    table.append(feed_versions(fd.where(F.col("feed_seq") > first.last_feed_seq).limit(5)), first.batch + 1)
-    assert table.latest_commit() == first
-    assert spark_rows(table.read()) == before
-    got = feed.merge_in_runs(table, acc, fd, 40)
-    assert head.batch == 0
+def test_stopped_run_is_done_again(spark, tmp_path, monkeypatch):
+    acc, fd = tables.accidents(spark, tables_dir("odd")), tables.feed(spark, tables_dir("odd"))
+    merged_table.start_table(acc, f"{tmp_path}/accidents")
+    last = feed.apply_feed_run(spark, str(tmp_path), fd, 30)
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    # Stop a run once before it merges, and once before it records its progress.
+    for owner, name in ((merged_table, "overwrite_parts"), (feed, "_record")):
+        with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped for the test"):
+            broken.setattr(owner, name, stop)
+            feed.apply_feed_run(spark, str(tmp_path), fd, 50)
+        assert feed._last(spark, f"{tmp_path}/progress") == last
+    got = feed.merge_in_runs(spark, str(tmp_path), acc, fd, 400)
     assert spark_rows(got) == spark_rows(feed.feed_upsert_merge(acc, fd))
 
 
@@ -98,20 +97,19 @@ def test_refresh_catches_up_after_a_stop_and_empties_years(spark, tmp_path):
     feed.incremental_summary_refresh(*args, fd.limit(0), cen)
     assert feed.read_summary(spark, args[2], "totals").where("year = 1999").count() == 1
     # A process that stopped after committing the feed, before it wrote the summaries.
-    feed.apply_feed_run(ChangeLogTable(spark, args[1]), changes)
+    feed.apply_feed_run(spark, args[1], changes)
     assert 1999 in {r.year for r in feed.incremental_summary_refresh(*args, changes, cen).collect()}
     merged = feed.feed_upsert_merge(acc, changes)
-    for name, build in feed.SUMMARY_BUILDERS.items():
-        assert spark_rows(feed.read_summary(spark, args[2], name)) == spark_rows(build(merged, cen)), name
+    for name, want in compute_summaries(merged, cen).items():
+        assert spark_rows(feed.read_summary(spark, args[2], name)) == spark_rows(want), name
     assert feed.incremental_summary_refresh(*args, changes, cen).count() == 0
 
 
 def test_full_rows_keep_other_columns(spark, tmp_path):
     folder = tables_dir("sf0.001")
     acc, fd = tables.accidents(spark, folder), tables.feed(spark, folder)
-    table = ChangeLogTable(spark, str(tmp_path / "store"))
-    feed.merge_in_runs(table, acc, fd)
-    full = feed.stored_accidents(table)
+    feed.merge_in_runs(spark, str(tmp_path), acc, fd)
+    full = feed.stored_accidents(spark, str(tmp_path))
     assert full.count() == feed.feed_upsert_merge(acc, fd).count()
     corrected = full.join(acc.select("id", F.col("description").alias("d0")).distinct(), "id").where(
         F.col("revision") > 1

@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pytest
 
-from roadlens.operators.merge import base_versions, feed_versions, merge_feed, winning_versions
+from roadlens.operators.merge import feed_versions, merge_feed
 from roadlens.plans import summaries
+from roadlens.plans.feed import touched_years
 from roadlens.schemas import ACCIDENTS_SCHEMA, FEED_SCHEMA
-from roadlens.sources.changelog import ChangeLogTable
+from roadlens.sources import merged_table
 from roadlens.streaming import csv_files
 from roadlens.streaming import feed as streams
 from tests.conftest import spark_rows
@@ -53,6 +55,11 @@ def _land(spark, landing, rows):
     spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
 
 
+def _landed(spark, landing, rows):
+    _land(spark, landing, rows)
+    return landing
+
+
 def test_feed_stream_restarts_equal_batch_merge(spark, tmp_path):
     acc = _acc(spark)
     first, second = _feed_parts()
@@ -71,17 +78,18 @@ def test_feed_stream_restarts_equal_batch_merge(spark, tmp_path):
     assert spark_rows(streams.read_merged(spark, table)) == spark_rows(merged)
 
 
-def test_change_log_replay_is_harmless(spark, tmp_path):
-    acc = _acc(spark)
-    first, _ = _feed_parts()
-    table = ChangeLogTable(spark, str(tmp_path / "t"))
-    table.write_base(winning_versions(base_versions(acc)))
-    batch = feed_versions(spark.createDataFrame(first, FEED_SCHEMA))
-    table.append(batch, 0)
-    once = spark_rows(table.read())
-    table.append(batch, 0)
-    table.append(batch, 1)
-    assert spark_rows(table.read()) == once
+def test_merging_again_changes_nothing(spark, tmp_path):
+    path, (first, _) = str(tmp_path / "t"), _feed_parts()
+    merged_table.start_table(_acc(spark), path, digits=2)
+    batch = feed_versions(spark.createDataFrame(first, FEED_SCHEMA), keep_other=True)
+    stored = []
+    for _ in range(2):
+        merged = merged_table.merge_versions(batch, path)
+        stored.append(({r.year for r in touched_years(merged).collect()}, spark_rows(merged.drop("before"))))
+        merged_table.overwrite_parts(merged, path)
+    # The deleted A-2 had the year of A-1 before its correction.
+    assert stored[0] == ({2021, 2022}, stored[1][1]) and stored[1][0] == set()
+    assert spark_rows(streams.read_merged(spark, path)) == spark_rows(merge_feed(_acc(spark), spark.createDataFrame(first, FEED_SCHEMA)))
 
 
 def test_dedup_and_alerts_across_files(spark, tmp_path):
@@ -145,14 +153,22 @@ def test_file_landing_days_late_loses_nothing(spark, tmp_path):
     assert [r.deliveries for r in streams.read_state_sessions(spark, str(tmp_path / "sessions")).collect()] == [3]
 
 
-def test_stop_between_base_and_its_summaries(spark, tmp_path):
+def test_stop_between_merge_and_summaries(spark, tmp_path, monkeypatch):
     acc, (first, second) = _acc(spark), _feed_parts()
     landing, table, ckpt, sums = (str(tmp_path / x) for x in ("landing", "table", "ckpt", "sums"))
-    ChangeLogTable(spark, table).write_base(base_versions(acc))
+    streams.run_feed_upsert(spark, _landed(spark, landing, []), table, ckpt, acc, summaries_out=sums)
     _land(spark, landing, first + second)
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as broken, pytest.raises(Exception, match="stopped for the test"):
+        broken.setattr(streams, "write_summaries", stop)
+        streams.run_feed_upsert(spark, landing, table, ckpt, acc, summaries_out=sums)
     streams.run_feed_upsert(spark, landing, table, ckpt, acc, summaries_out=sums)
     merged = merge_feed(acc, spark.createDataFrame(first + second, FEED_SCHEMA))
     assert spark_rows(streams.read_running_totals(spark, sums)) == spark_rows(summaries.yearly_totals(merged))
+    assert spark_rows(streams.read_running_weather(spark, sums)) == spark_rows(summaries.weather_shares(merged))
 
 
 def test_sessions_exactly_one_gap_apart_stay_separate(spark, tmp_path):
