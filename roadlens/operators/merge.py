@@ -73,20 +73,26 @@ def base_other_type() -> str:
     return "struct<" + ",".join(f"{c}:{types[c].simpleString()}" for c in OTHER_COLUMNS) + ">"
 
 
-def winning_versions(versions: DataFrame) -> DataFrame:
+def winning_versions(versions: DataFrame, *placed_by: str) -> DataFrame:
     """The greatest version per id, tombstones included.
 
-    When the versions carry an ``other`` struct (the stored columns the feed does not
-    send) or ``before`` (what was stored), these are taken from the stored version of the
-    id, if any: they are null in feed versions, which ``max`` skips.
+    Rows that are dealt out by columns which follow from the id, ``placed_by``, are merged
+    where they are; these columns come last in the result.
+
+    When the versions carry an ``other`` struct (the stored columns the feed does
+    not send), it is taken from the stored version of the id, if any: feed
+    versions carry a null ``other``, which ``max`` skips.
     """
     version = F.struct(*VERSION_KEYS, *FEED_VALUE_COLUMNS)
     aggs = [F.max(version).alias("w")]
-    carried = [c for c in ("other", "before") if c in versions.columns]
-    aggs += [F.max(c).alias(c) for c in carried]
-    won = versions.groupBy("id").agg(*aggs)
+    has_other = "other" in versions.columns
+    if has_other:
+        aggs.append(F.max("other").alias("other"))
+    won = versions.groupBy("id", *placed_by).agg(*aggs)
     out = [F.col("id"), *[F.col(f"w.{c}").alias(c) for c in VERSION_KEYS + FEED_VALUE_COLUMNS]]
-    return won.select(*out, *carried)
+    if has_other:
+        out.append(F.col("other"))
+    return won.select(*out, *placed_by)
 
 
 def surviving(winners: DataFrame) -> DataFrame:

@@ -193,10 +193,10 @@ def apply_feed_run(spark: SparkSession, folder: str, feed: DataFrame, max_delive
     if cut is None:
         return done
     batch = pending.where(F.col("feed_seq") <= F.lit(cut))
-    merged = merged_table.merge_versions(feed_versions(batch, keep_other=True), f"{folder}/accidents")
-    touched_years(merged).write.mode("append").parquet(f"{folder}/touched/after={done}")
+    versions = feed_versions(batch, keep_other=True)
+    touched_years(versions, f"{folder}/accidents").write.mode("append").parquet(f"{folder}/touched/after={done}")
     feed_invalid_rows(batch).write.mode("overwrite").parquet(f"{folder}/quarantine/after={done}")
-    merged_table.overwrite_parts(merged, f"{folder}/accidents")
+    merged_table.merge_versions(versions, f"{folder}/accidents")
     _record(spark, f"{folder}/progress", cut)
     return cut
 
@@ -248,14 +248,13 @@ def read_summary(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/{name}").select(*contract.columns)
 
 
-def touched_years(merged: DataFrame) -> DataFrame:
-    """Years of ids whose winning version changed: the old row's year and the new row's."""
-    changed = merged.where(
-        F.col("before").isNull() | ~F.struct("revision", "origin", "feed_seq").eqNullSafe(F.struct("before.revision", "before.origin", "before.feed_seq"))
-    )
-    was = F.when(F.col("before").isNotNull() & ~F.col("before.is_delete"), F.struct(extract_year("before.start_time").alias("year")))
-    now = F.when(~F.col("is_delete"), F.struct(extract_year("start_time").alias("year")))
-    return changed.select(F.explode(F.array_compact(F.array(was, now))).alias("at")).select("at.year").distinct()
+def touched_years(versions: DataFrame, table_path: str) -> DataFrame:
+    """Years of ids that merging ``versions`` changes: the old row's year and the new row's."""
+    years = [
+        F.when(~F.col(f"{side}.is_delete"), F.struct(extract_year(f"{side}.start_time").alias("year"))) for side in ("before", "after")
+    ]
+    changed = merged_table.changed_versions(versions, table_path)
+    return changed.select(F.explode(F.array_compact(F.array(*years))).alias("at")).select("at.year").distinct()
 
 
 def incremental_summary_refresh(

@@ -12,9 +12,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadlens.operators.merge import base_versions, winning_versions
+from roadlens.operators.merge import VERSION_KEYS, base_versions, winning_versions
 from roadlens.schemas import ACCIDENTS_SCHEMA
-from roadlens.session import checkpoint_root
 
 
 def _part(digits: int) -> Column:
@@ -40,31 +39,35 @@ def read_versions(spark: SparkSession, path: str) -> DataFrame:
 def start_table(accidents: DataFrame, path: str, digits: int = 1) -> None:
     """Write the stored accidents as the table at ``path``, unless it is there already."""
     if not _is_started(accidents.sparkSession, path):
-        rows = winning_versions(base_versions(accidents, keep_other=True)).withColumn("part", _part(digits))
-        rows.repartition("part").write.mode("overwrite").partitionBy("part").parquet(path)
+        rows = base_versions(accidents, keep_other=True).withColumn("part", _part(digits)).repartition("part")
+        winning_versions(rows, "part").write.mode("overwrite").partitionBy("part").parquet(path)
 
 
-def merge_versions(versions: DataFrame, path: str) -> DataFrame:
-    """The partitions that ``versions`` fall in, as merging makes them.
-
-    Each row also has ``before``, what the table held for its id, or null. Nothing is written
-    yet, so that a caller can record what changes first; see :func:`overwrite_parts`.
-    """
-    spark = versions.sparkSession
-    checkpoint_root(spark)
-    stored = read_versions(spark, path)
+def _stored_parts(versions: DataFrame, path: str) -> tuple[DataFrame, Column]:
+    """The stored rows of the partitions that ``versions`` fall in, and how ids are placed."""
+    stored = read_versions(versions.sparkSession, path)
     first = stored.select("part").first()
     part = _part(len(first.part) - 1 if first else 1)
     # At most one value per partition of the table.
     parts = [r.part for r in versions.select(part.alias("part")).distinct().collect()]
-    stored = stored.where(F.col("part").isin(parts)).drop("part")
-    before = F.struct("revision", "origin", "feed_seq", "is_delete", "start_time")
-    unknown = F.lit(None).cast(stored.select(before.alias("b")).schema["b"].dataType)
-    merged = winning_versions(stored.withColumn("before", before).unionByName(versions.withColumn("before", unknown)))
-    return merged.withColumn("part", part).checkpoint()
+    return stored.where(F.col("part").isin(parts)).drop("part"), part
 
 
-def overwrite_parts(merged: DataFrame, path: str) -> None:
-    """Replace the partitions of the table that ``merged`` has rows of."""
-    rows = merged.drop("before").repartition("part")
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)
+def changed_versions(versions: DataFrame, path: str) -> DataFrame:
+    """What merging ``versions`` would change: the winning version ``before`` and ``after``.
+
+    Ids whose stored version wins have no row, and ``before`` is null for new ids. Versions
+    have their keys and their ``start_time``.
+    """
+    version = F.struct(*VERSION_KEYS, "start_time")
+    stored = _stored_parts(versions, path)[0].select(F.col("id").alias("stored_id"), version.alias("before"))
+    newest = versions.groupBy("id").agg(F.max(version).alias("after"))
+    joined = newest.join(stored, F.col("id").eqNullSafe(F.col("stored_id")), "left")
+    return joined.where(F.col("before").isNull() | (F.col("after") > F.col("before"))).select("id", "before", "after")
+
+
+def merge_versions(versions: DataFrame, path: str) -> None:
+    """Merge ``versions`` into the table; only the partitions they fall in are rewritten."""
+    stored, part = _stored_parts(versions, path)
+    rows = stored.unionByName(versions).withColumn("part", part).repartition("part")
+    winning_versions(rows, "part").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(path)

@@ -219,11 +219,11 @@ def run_feed_upsert(
         write_summaries(read_merged(spark, table_path), None, summaries_out)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = merged_table.merge_versions(feed_versions(batch, keep_other=True), table_path)
+        versions = feed_versions(batch, keep_other=True)
         touched = f"{summaries_out}/touched/batch={int(batch_id)}"
         if summaries_out:
-            touched_years(merged).write.mode("append").parquet(touched)
-        merged_table.overwrite_parts(merged, table_path)
+            touched_years(versions, table_path).write.mode("append").parquet(touched)
+        merged_table.merge_versions(versions, table_path)
         if summaries_out:
             years = spark.read.schema("year long").parquet(touched).distinct()
             write_summaries(read_merged(spark, table_path), None, summaries_out, years)

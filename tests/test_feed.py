@@ -57,7 +57,7 @@ def test_stopped_run_is_done_again(spark, tmp_path, monkeypatch):
         raise RuntimeError("stopped for the test")
 
     # Stop a run once before it merges, and once before it records its progress.
-    for owner, name in ((merged_table, "overwrite_parts"), (feed, "_record")):
+    for owner, name in ((merged_table, "merge_versions"), (feed, "_record")):
         with monkeypatch.context() as broken, pytest.raises(RuntimeError, match="stopped for the test"):
             broken.setattr(owner, name, stop)
             feed.apply_feed_run(spark, str(tmp_path), fd, 50)

@@ -84,9 +84,9 @@ def test_merging_again_changes_nothing(spark, tmp_path):
     batch = feed_versions(spark.createDataFrame(first, FEED_SCHEMA), keep_other=True)
     stored = []
     for _ in range(2):
-        merged = merged_table.merge_versions(batch, path)
-        stored.append(({r.year for r in touched_years(merged).collect()}, spark_rows(merged.drop("before"))))
-        merged_table.overwrite_parts(merged, path)
+        years = {r.year for r in touched_years(batch, path).collect()}
+        merged_table.merge_versions(batch, path)
+        stored.append((years, spark_rows(merged_table.read_versions(spark, path))))
     # The deleted A-2 had the year of A-1 before its correction.
     assert stored[0] == ({2021, 2022}, stored[1][1]) and stored[1][0] == set()
     assert spark_rows(streams.read_merged(spark, path)) == spark_rows(merge_feed(_acc(spark), spark.createDataFrame(first, FEED_SCHEMA)))
