@@ -24,12 +24,15 @@ from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 from roadlens.llm.components import components
 from roadlens.llm.frames import read_table, rows_chosen, saved, text_digest
 from roadlens.llm.words import Words, mix, words_of
+from roadlens.operators.lookup import bounded_broadcast
 
 RUN_WORDS = 5
 SIMILARITY = 0.8
 # At the least similarity a sketch agrees with a chance of 0.64. Of 16, fewer than 3 agree
 # once in 15,000 such pairs; those are the pairs that the candidate search may miss.
 SKETCHES, MIN_AGREEING = 16, 3
+# Ids and digests of this many texts take some 50 MB.
+MOST_BROADCAST = 500_000
 # How far a similarity found by way of a third text may be below the aligned one.
 SLACK = 0.02
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -146,13 +149,13 @@ def first_partners(nodes: DataFrame) -> DataFrame:
     two and three sketches at once, so texts that only have a widespread passage in common
     don't stand between those that are alike.
     """
-    keys = nodes.select("node", F.posexplode("sketch").alias("i", "key"), F.col("sketch").alias("all"))
-    further = {f"key_{step}": F.get("all", (F.col("i") + step) % SKETCHES) for step in (1, 2, 5, 10)}
-    keys = keys.select("node", "i", "key", *(c.alias(name) for name, c in further.items()))
+    keys = nodes.select("node", F.posexplode("sketch").alias("i", "key"))
     shared = keys.groupBy("i", "key").agg(F.count("*").alias("n")).where("n > 1").withColumnsRenamed({"i": "shared_i", "key": "shared_key"})
-    keys = saved(keys.join(shared, (F.col("i") == F.col("shared_i")) & (F.col("key") == F.col("shared_key"))).drop("shared_i", "shared_key"))
+    keys = saved(keys.join(shared, (F.col("i") == F.col("shared_i")) & (F.col("key") == F.col("shared_key"))).select("node", "i", "key", "n"))
     weight = keys.groupBy(F.col("node").alias("weighed")).agg(F.sum("n").alias("weight"))
-    keys = saved(keys.join(weight, F.col("node") == F.col("weighed")).drop("n", "weighed"))
+    weight = nodes.join(weight, F.col("node") == F.col("weighed")).select("weighed", "weight", "sketch")
+    further = [F.get("sketch", (F.col("i") + step) % SKETCHES).alias(f"key_{step}") for step in (1, 2, 5, 10)]
+    keys = saved(keys.join(weight, F.col("node") == F.col("weighed")).select("node", "weight", "i", "key", *further))
     pairs = None
     for by in (["i", "key"], ["i", "key", "key_1"], ["i", "key", "key_1", "key_2"], ["i", "key", "key_5", "key_10"]):
         best = keys.groupBy(*by).agg(F.max(F.struct("weight", "node")).alias("best"), F.count("*").alias("n")).where("n > 1")
@@ -180,27 +183,29 @@ def next_partners(compared: DataFrame, parts: DataFrame, least: float) -> DataFr
     mixed = placed.select("centre", "part").unionByName(mixed.select("centre", F.coalesce("component", "centre").alias("part")))
     mixed = mixed.groupBy(F.col("centre").alias("mixed")).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
     placed = saved(placed.join(mixed, F.col("centre") == F.col("mixed")).drop("mixed", "low", "high"))
-    runs = placed.select("node", "centre", "part", F.size("differing").alias("n_differing"), F.explode("differing").alias("run"))
-    shared = runs.groupBy(F.col("centre").alias("held_centre"), F.col("run").alias("held_run")).agg(F.min("part").alias("low"), F.max("part").alias("high"))
-    same = (F.col("centre") == F.col("held_centre")) & (F.col("run") == F.col("held_run"))
-    runs = runs.join(shared.where("low <> high"), same).select("node", "centre", "part", "n_differing", "run")
-    following = Window.partitionBy("centre", "node").orderBy("run")
+    # Hashes stand for the longer keys here; should two agree, that only adds a comparison.
+    pair = F.xxhash64("node", "centre").alias("pair")
+    runs = placed.select(pair, F.xxhash64("part").alias("group"), F.size("differing").alias("n_differing"), "centre", F.explode("differing").alias("run"))
+    runs = runs.select("pair", "group", "n_differing", F.xxhash64("centre", "run").alias("run"))
+    shared = runs.groupBy(F.col("run").alias("held")).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
+    runs = runs.join(shared, F.col("run") == F.col("held")).select("pair", "group", "n_differing", "run")
+    following = Window.partitionBy("pair").orderBy("run")
     runs = saved(runs.withColumns({"run_1": F.lead("run", 1).over(following), "run_2": F.lead("run", 2).over(following)}))
     pairs = None
-    for by in (["centre", "run"], ["centre", "run", "run_1"], ["centre", "run", "run_1", "run_2"]):
-        best = runs.groupBy(*by).agg(F.min(F.struct("n_differing", "node", "part")).alias("best"), F.max("part").alias("high"), F.min("part").alias("low"))
+    for by in (["run"], ["run", "run_1"], ["run", "run_1", "run_2"]):
+        best = runs.groupBy(*by).agg(F.min(F.struct("n_differing", "pair", "group")).alias("best"), F.max("group").alias("high"), F.min("group").alias("low"))
         best = best.where("low <> high").withColumnsRenamed({c: f"best_{c}" for c in by})
         same = [F.col(c) == F.col(f"best_{c}") for c in by]
-        found = runs.join(best, same).where(F.col("part") != F.col("best.part")).select("node", "centre", F.col("best.node").alias("partner"))
+        found = runs.join(best, same).where(F.col("group") != F.col("best.group")).select("pair", F.col("best.pair").alias("other"))
         pairs = found if pairs is None else pairs.unionByName(found)
     pairs = pairs.distinct()
-    for end in ("node", "partner"):
-        own = placed.select(F.col("node").alias(f"{end}_held"), F.col("centre").alias(f"{end}_centre"), F.struct("n_runs", "differing").alias(f"{end}_own"))
-        pairs = pairs.join(own, (F.col(end) == F.col(f"{end}_held")) & (F.col("centre") == F.col(f"{end}_centre")))
+    for end, by in (("node", "pair"), ("partner", "other")):
+        own = placed.select(F.xxhash64("node", "centre").alias(f"{end}_held"), F.col("node").alias(end), F.struct("n_runs", "differing").alias(f"{end}_own"))
+        pairs = pairs.join(own, F.col(by) == F.col(f"{end}_held"))
     apart = F.size("node_own.differing") + F.size("partner_own.differing") - 2 * F.size(F.array_intersect("node_own.differing", "partner_own.differing"))
     runs_of_both = F.col("node_own.n_runs") + F.col("partner_own.n_runs")
     alike = runs_of_both - apart >= (least - SLACK) * (runs_of_both + apart)
-    return pairs.where(alike).select("node", F.col("partner").alias("centre")).distinct()
+    return pairs.where(alike & (F.col("node") != F.col("partner"))).select("node", F.col("partner").alias("centre")).distinct()
 
 
 def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -229,10 +234,12 @@ def similar_texts(texts: DataFrame, members: DataFrame, least: float) -> tuple[D
     ``texts`` has ``id``, ``node`` and ``text``, ``members`` the ``sketch`` instead of the text.
     Rounds of comparisons across groups follow each other until one finds no further link.
     """
-    nodes = members.where("sketch IS NOT NULL").groupBy("node").agg(F.max("id").alias("id"), F.any_value("sketch").alias("sketch"))
+    nodes = saved(members.where("sketch IS NOT NULL").groupBy("node").agg(F.max("id").alias("id"), F.any_value("sketch").alias("sketch")))
     pairs = saved(_promising(first_partners(nodes.select("node", "sketch")), nodes))
     wanted = pairs.select(F.explode(F.array("node", "centre")).alias("wanted")).distinct()
-    wanted = wanted.join(nodes, F.col("wanted") == F.col("node")).select("wanted", F.col("id").alias("held_id"))
+    wanted = saved(wanted.join(nodes, F.col("wanted") == F.col("node")).select("wanted", F.col("id").alias("held_id")))
+    # A short list goes to the texts, so that only the wanted ones are shuffled.
+    wanted = bounded_broadcast(wanted, MOST_BROADCAST)
     one_row = (F.col("node") == F.col("wanted")) & F.col("id").eqNullSafe(F.col("held_id"))
     held = saved(texts.join(wanted, one_row).select("node", "text").dropDuplicates(["node"]))
     compared = _compared(pairs, held)
