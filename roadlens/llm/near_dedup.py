@@ -17,7 +17,7 @@ from bisect import bisect_left
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
@@ -166,46 +166,53 @@ def first_partners(nodes: DataFrame) -> DataFrame:
     return pairs.distinct()
 
 
-def next_partners(compared: DataFrame, parts: DataFrame, least: float) -> DataFrame:
+def _pair() -> Column:
+    """A hash that stands for a compared pair; should two agree, that only adds a comparison."""
+    return F.xxhash64("node", "centre").alias("pair")
+
+
+def shared_differences(compared: DataFrame) -> DataFrame:
+    """What several texts differ in from the same centre: ``key``, ``pair``, ``n_differing``.
+
+    ``compared`` has ``node``, ``centre`` and their ``differing`` runs. One changed word changes
+    five runs, and a changed passage many more. Runs held by exactly the same pairs lead to the
+    same comparisons, so one of them stands for all.
+    """
+    runs = compared.select(_pair(), F.size("differing").alias("n_differing"), "centre", F.explode("differing").alias("run"))
+    runs = runs.select(F.xxhash64("centre", "run").alias("key"), "pair", "n_differing")
+    holders = [F.bit_xor("pair").alias("holders"), F.bit_xor(F.xxhash64("pair")).alias("holders_again"), F.count("*").alias("n")]
+    keys = runs.groupBy("key").agg(*holders).where("n > 1")
+    keys = keys.groupBy("holders", "holders_again", "n").agg(F.min("key").alias("chosen"))
+    return saved(runs.join(keys.select("chosen"), F.col("key") == F.col("chosen"), "left_semi"))
+
+
+def next_partners(compared: DataFrame, shared: DataFrame, parts: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
     """Partners from other groups that are alike by what both differ from a common centre.
 
-    ``compared`` has ``node``, ``centre``, ``n_runs`` and their ``differing`` runs, ``parts`` the
-    group of every linked node. If two texts are more alike than they are to the centre that
-    both were compared with, they differ from it in the same runs. So those that share one,
-    two or three differing runs get one of them as their partner, the one with the fewest
-    others. That makes at most three pairs for a differing run, however many texts share it.
-    What two texts differ in follows from their differences to the centre, without the texts.
+    ``compared`` has ``node``, ``centre``, ``n_runs`` and their ``differing`` runs, ``shared`` is
+    what :func:`shared_differences` makes of it, and ``parts`` has the group of every linked
+    node. If two texts are more alike than they are to the centre that both were compared with,
+    they differ from it in the same runs. So all that share a difference get one of them as
+    their partner, the one with the fewest others. That makes one pair for a shared difference,
+    however many texts have it. What two texts differ in follows from their differences to the
+    centre, without the texts. The second result is ``shared`` for the next round: without the
+    partners just used, and without differences that only one group has.
     """
-    groups = parts.select(F.col("node").alias("linked"), "component")
-    placed = compared.join(groups, F.col("node") == F.col("linked"), "left")
-    placed = placed.select("node", "centre", "n_runs", "differing", F.coalesce("component", "node").alias("part"))
-    mixed = compared.select("centre").distinct().join(groups, F.col("centre") == F.col("linked"), "left")
-    mixed = placed.select("centre", "part").unionByName(mixed.select("centre", F.coalesce("component", "centre").alias("part")))
-    mixed = mixed.groupBy(F.col("centre").alias("mixed")).agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low <> high")
-    placed = saved(placed.join(mixed, F.col("centre") == F.col("mixed")).drop("mixed", "low", "high"))
-    # Hashes stand for the longer keys here; should two agree, that only adds a comparison.
-    pair = F.xxhash64("node", "centre").alias("pair")
-    runs = placed.select(pair, F.xxhash64("part").alias("group"), F.size("differing").alias("n_differing"), "centre", F.explode("differing").alias("run"))
-    runs = runs.select("pair", "group", "n_differing", F.xxhash64("centre", "run").alias("run"))
-    shared = runs.groupBy(F.col("run").alias("held")).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high")
-    runs = runs.join(shared, F.col("run") == F.col("held")).select("pair", "group", "n_differing", "run")
-    following = Window.partitionBy("pair").orderBy("run")
-    runs = saved(runs.withColumns({"run_1": F.lead("run", 1).over(following), "run_2": F.lead("run", 2).over(following)}))
-    pairs = None
-    for by in (["run"], ["run", "run_1"], ["run", "run_1", "run_2"]):
-        best = runs.groupBy(*by).agg(F.min(F.struct("n_differing", "pair", "group")).alias("best"), F.max("group").alias("high"), F.min("group").alias("low"))
-        best = best.where("low <> high").withColumnsRenamed({c: f"best_{c}" for c in by})
-        same = [F.col(c) == F.col(f"best_{c}") for c in by]
-        found = runs.join(best, same).where(F.col("group") != F.col("best.group")).select("pair", F.col("best.pair").alias("other"))
-        pairs = found if pairs is None else pairs.unionByName(found)
-    pairs = pairs.distinct()
+    placed = compared.select(_pair(), "node").join(parts.withColumnRenamed("node", "linked"), F.col("node") == F.col("linked"), "left")
+    placed = placed.select(F.col("pair").alias("placed"), F.xxhash64(F.coalesce("component", "node")).alias("part"))
+    rows = shared.join(placed, F.col("pair") == F.col("placed")).select("key", "pair", "n_differing", "part")
+    best = rows.groupBy(F.col("key").alias("best_key")).agg(F.min(F.struct("n_differing", "pair", "part")).alias("best"), F.min("part").alias("low"), F.max("part").alias("high"))
+    best = best.where("low <> high").select("best_key", F.col("best.pair").alias("other"), F.col("best.part").alias("other_part"))
+    rows = saved(rows.join(best, F.col("key") == F.col("best_key")).where("pair <> other").drop("best_key"))
+    pairs = rows.where("part <> other_part").select("pair", "other").distinct()
     for end, by in (("node", "pair"), ("partner", "other")):
-        own = placed.select(F.xxhash64("node", "centre").alias(f"{end}_held"), F.col("node").alias(end), F.struct("n_runs", "differing").alias(f"{end}_own"))
+        own = compared.select(_pair().alias(f"{end}_held"), F.col("node").alias(end), F.struct("n_runs", "differing").alias(f"{end}_own"))
         pairs = pairs.join(own, F.col(by) == F.col(f"{end}_held"))
     apart = F.size("node_own.differing") + F.size("partner_own.differing") - 2 * F.size(F.array_intersect("node_own.differing", "partner_own.differing"))
     runs_of_both = F.col("node_own.n_runs") + F.col("partner_own.n_runs")
     alike = runs_of_both - apart >= (least - SLACK) * (runs_of_both + apart)
-    return pairs.where(alike & (F.col("node") != F.col("partner"))).select("node", F.col("partner").alias("centre")).distinct()
+    pairs = pairs.where(alike & (F.col("node") != F.col("partner"))).select("node", F.col("partner").alias("centre")).distinct()
+    return pairs, rows.select("key", "pair", "n_differing")
 
 
 def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -245,8 +252,10 @@ def similar_texts(texts: DataFrame, members: DataFrame, least: float) -> tuple[D
     compared = _compared(pairs, held)
     links = _linked(compared, least)
     parts = components(links)
+    shared = shared_differences(compared)
     while True:
-        found = _linked(_compared(next_partners(compared, parts, least), held), least)
+        pairs, shared = next_partners(compared, shared, parts, least)
+        found = _linked(_compared(pairs, held), least)
         if found.isEmpty():
             return links.distinct(), parts
         links = links.unionByName(found)
