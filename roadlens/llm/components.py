@@ -45,4 +45,4 @@ def components(links: DataFrame) -> DataFrame:
         n_tasks = state[0] // LINKS_PER_TASK + 1
         links = saved(_toward_least(_toward_least(links, True, n_tasks), False, n_tasks))
     ends = links.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return ends.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    return ends.unionByName(links.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()).coalesce(n_tasks)

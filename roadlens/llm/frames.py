@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from roadlens.session import checkpoint_root
 
+# What one task takes of a table that was gathered; Spark aims at the same size after a shuffle.
+BYTES_PER_TASK = 64 << 20
+
 # What the operators treat as white space inside a regular expression.
 BLANK = r"\x20\x09-\x0D"
 
@@ -26,6 +29,17 @@ def saved(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def gathered(df: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Like :func:`saved`, in as few partitions as the size of its rows calls for.
+
+    Every shuffle writes files for each partition it reads, however few rows that has. A
+    table in one partition is joined and grouped with others like it without any shuffle.
+    """
+    df = saved(df)
+    size = df.agg(F.sum(F.lit(row_bytes) if isinstance(row_bytes, int) else row_bytes)).first()[0] or 0
+    return df.coalesce(size // BYTES_PER_TASK + 1)
+
+
 def rows_chosen(docs: DataFrame, chosen: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The rows of ``docs`` whose id and text digest are in ``chosen`` (``id``, ``digest``).
 

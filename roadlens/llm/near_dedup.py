@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, LongType, StructType
 
 from roadlens.llm.components import components
-from roadlens.llm.frames import read_table, rows_chosen, saved, text_digest
+from roadlens.llm.frames import gathered, read_table, rows_chosen, saved, text_digest
 from roadlens.llm.words import Words, mix, words_of
 from roadlens.operators.lookup import bounded_broadcast
 
@@ -33,6 +33,8 @@ SIMILARITY = 0.8
 SKETCHES, MIN_AGREEING = 16, 3
 # Ids and digests of this many texts take some 50 MB.
 MOST_BROADCAST = 500_000
+# Size of a row with an id and a digest, without its lists, and of one with a text's sketches.
+ROW_BYTES, SKETCH_BYTES = 100, 100 + 8 * SKETCHES
 # How far a similarity found by way of a third text may be below the aligned one.
 SLACK = 0.02
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -151,11 +153,12 @@ def first_partners(nodes: DataFrame) -> DataFrame:
     """
     keys = nodes.select("node", F.posexplode("sketch").alias("i", "key"))
     shared = keys.groupBy("i", "key").agg(F.count("*").alias("n")).where("n > 1").withColumnsRenamed({"i": "shared_i", "key": "shared_key"})
-    keys = saved(keys.join(shared, (F.col("i") == F.col("shared_i")) & (F.col("key") == F.col("shared_key"))).select("node", "i", "key", "n"))
+    keys = keys.join(shared, (F.col("i") == F.col("shared_i")) & (F.col("key") == F.col("shared_key"))).select("node", "i", "key", "n")
+    keys = gathered(keys, ROW_BYTES)
     weight = keys.groupBy(F.col("node").alias("weighed")).agg(F.sum("n").alias("weight"))
     weight = nodes.join(weight, F.col("node") == F.col("weighed")).select("weighed", "weight", "sketch")
     further = [F.get("sketch", (F.col("i") + step) % SKETCHES).alias(f"key_{step}") for step in (1, 2, 5, 10)]
-    keys = saved(keys.join(weight, F.col("node") == F.col("weighed")).select("node", "weight", "i", "key", *further))
+    keys = gathered(keys.join(weight, F.col("node") == F.col("weighed")).select("node", "weight", "i", "key", *further), ROW_BYTES)
     pairs = None
     for by in (["i", "key"], ["i", "key", "key_1"], ["i", "key", "key_1", "key_2"], ["i", "key", "key_5", "key_10"]):
         best = keys.groupBy(*by).agg(F.max(F.struct("weight", "node")).alias("best"), F.count("*").alias("n")).where("n > 1")
@@ -183,7 +186,7 @@ def shared_differences(compared: DataFrame) -> DataFrame:
     holders = [F.bit_xor("pair").alias("holders"), F.bit_xor(F.xxhash64("pair")).alias("holders_again"), F.count("*").alias("n")]
     keys = runs.groupBy("key").agg(*holders).where("n > 1")
     keys = keys.groupBy("holders", "holders_again", "n").agg(F.min("key").alias("chosen"))
-    return saved(runs.join(keys.select("chosen"), F.col("key") == F.col("chosen"), "left_semi"))
+    return gathered(runs.join(keys.select("chosen"), F.col("key") == F.col("chosen"), "left_semi"), ROW_BYTES)
 
 
 def next_partners(compared: DataFrame, shared: DataFrame, parts: DataFrame, least: float) -> tuple[DataFrame, DataFrame]:
@@ -203,7 +206,7 @@ def next_partners(compared: DataFrame, shared: DataFrame, parts: DataFrame, leas
     rows = shared.join(placed, F.col("pair") == F.col("placed")).select("key", "pair", "n_differing", "part")
     best = rows.groupBy(F.col("key").alias("best_key")).agg(F.min(F.struct("n_differing", "pair", "part")).alias("best"), F.min("part").alias("low"), F.max("part").alias("high"))
     best = best.where("low <> high").select("best_key", F.col("best.pair").alias("other"), F.col("best.part").alias("other_part"))
-    rows = saved(rows.join(best, F.col("key") == F.col("best_key")).where("pair <> other").drop("best_key"))
+    rows = gathered(rows.join(best, F.col("key") == F.col("best_key")).where("pair <> other").drop("best_key"), ROW_BYTES)
     pairs = rows.where("part <> other_part").select("pair", "other").distinct()
     for end, by in (("node", "pair"), ("partner", "other")):
         own = compared.select(_pair().alias(f"{end}_held"), F.col("node").alias(end), F.struct("n_runs", "differing").alias(f"{end}_own"))
@@ -227,8 +230,9 @@ def _promising(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs`` with the ``similarity`` of their texts and their ``differing`` runs."""
     ends = {end: texts.select(F.col("node").alias(f"{end}_held"), F.col("text").alias(f"{end}_text")) for end in ("node", "centre")}
-    both = pairs.join(ends["node"], F.col("node") == F.col("node_held")).join(ends["centre"], F.col("centre") == F.col("centre_held"))
-    return saved(both.select("node", "centre", _aligned("node_text", "centre_text").alias("found")).select("node", "centre", "found.*"))
+    both = pairs.repartition("node").join(ends["node"], F.col("node") == F.col("node_held")).join(ends["centre"], F.col("centre") == F.col("centre_held"))
+    both = both.select("node", "centre", _aligned("node_text", "centre_text").alias("found")).select("node", "centre", "found.*")
+    return gathered(both, 8 * F.size("differing") + ROW_BYTES)
 
 
 def _linked(compared: DataFrame, least: float) -> DataFrame:
@@ -241,8 +245,9 @@ def similar_texts(texts: DataFrame, members: DataFrame, least: float) -> tuple[D
     ``texts`` has ``id``, ``node`` and ``text``, ``members`` the ``sketch`` instead of the text.
     Rounds of comparisons across groups follow each other until one finds no further link.
     """
-    nodes = saved(members.where("sketch IS NOT NULL").groupBy("node").agg(F.max("id").alias("id"), F.any_value("sketch").alias("sketch")))
-    pairs = saved(_promising(first_partners(nodes.select("node", "sketch")), nodes))
+    nodes = members.where("sketch IS NOT NULL").groupBy("node").agg(F.max("id").alias("id"), F.any_value("sketch").alias("sketch"))
+    nodes = gathered(nodes, SKETCH_BYTES)
+    pairs = gathered(_promising(first_partners(nodes.select("node", "sketch")), nodes), ROW_BYTES)
     wanted = pairs.select(F.explode(F.array("node", "centre")).alias("wanted")).distinct()
     wanted = saved(wanted.join(nodes, F.col("wanted") == F.col("node")).select("wanted", F.col("id").alias("held_id")))
     # A short list goes to the texts, so that only the wanted ones are shuffled.
