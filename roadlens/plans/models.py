@@ -28,11 +28,21 @@ NUMERIC_FEATURES = [
 CATEGORY_FEATURES = ["state", "sunrise_sunset", "source"]
 # Features that category values and weather tokens are hashed to, however many there are.
 CATEGORY_SLOTS = 128
+# Training keeps about 1 KB of features for each accident, however few bytes its row has.
+TASK_ROWS = 100_000
 
 
 def severity_features(accidents: DataFrame) -> DataFrame:
-    """One row per distinct id with a severity: time, place, weather and road features."""
-    rows = accidents.where(F.col("severity").isNotNull() & F.col("start_time").isNotNull()).dropDuplicates(["id"])
+    """One row per distinct id with a severity: time, place, weather and road features.
+
+    Large tables are dealt out by their number of rows, so that no task has many more than
+    ``TASK_ROWS`` of them.
+    """
+    rows = accidents.where(F.col("severity").isNotNull() & F.col("start_time").isNotNull())
+    tasks = -(-rows.count() // TASK_ROWS)
+    if tasks > 1:
+        rows = rows.repartition(max(tasks, accidents.sparkSession.sparkContext.defaultParallelism), "id")
+    rows = rows.dropDuplicates(["id"])
     values = [F.concat(F.lit(f"{c}="), F.coalesce(F.col(c), F.lit(""))) for c in CATEGORY_FEATURES]
     weather = condition_tokens(F.coalesce("weather_condition", F.lit("")))
     return rows.select(

@@ -33,6 +33,15 @@ def test_classifier_finds_a_planted_signal(spark):
     assert scored.agg(F.avg((F.col("severity") == F.col("predicted")).cast("int"))).first()[0] > 0.95
 
 
+def test_large_tables_are_dealt_out_by_rows(spark, monkeypatch):
+    acc = tables.accidents(spark, tables_dir("sf0.01"))
+    features = models.severity_features(acc)
+    monkeypatch.setattr(models, "TASK_ROWS", 200)
+    dealt = models.severity_features(acc)
+    held = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(held) == features.count() and max(held) < 2 * 200
+
+
 def _backtest(acc, cut):
     past = acc.where(F.col("start_time") < F.lit(cut))
     end = dt.datetime(cut.year + (cut.month + 5) // 12, (cut.month + 5) % 12 + 1, 1)
