@@ -88,7 +88,8 @@ def winning_versions(versions: DataFrame, *placed_by: str) -> DataFrame:
     has_other = "other" in versions.columns
     if has_other:
         aggs.append(F.max("other").alias("other"))
-    won = versions.groupBy("id", *placed_by).agg(*aggs)
+    # Led by these columns, the order of the grouping also serves a write partitioned by them.
+    won = versions.groupBy(*placed_by, "id").agg(*aggs)
     out = [F.col("id"), *[F.col(f"w.{c}").alias(c) for c in VERSION_KEYS + FEED_VALUE_COLUMNS]]
     if has_other:
         out.append(F.col("other"))

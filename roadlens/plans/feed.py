@@ -193,7 +193,7 @@ def apply_feed_run(spark: SparkSession, folder: str, feed: DataFrame, max_delive
     if cut is None:
         return done
     batch = pending.where(F.col("feed_seq") <= F.lit(cut))
-    versions = feed_versions(batch, keep_other=True)
+    versions = feed_versions(batch)
     touched_years(versions, f"{folder}/accidents").write.mode("append").parquet(f"{folder}/touched/after={done}")
     feed_invalid_rows(batch).write.mode("overwrite").parquet(f"{folder}/quarantine/after={done}")
     merged_table.merge_versions(versions, f"{folder}/accidents")
@@ -214,7 +214,7 @@ def merge_in_runs(
 
 def stored_accidents(spark: SparkSession, folder: str) -> DataFrame:
     """The full merged accidents table (46 columns + revision)."""
-    return full_rows(merged_table.read_versions(spark, f"{folder}/accidents"))
+    return full_rows(merged_table.read_full_versions(spark, f"{folder}/accidents"))
 
 
 # --- rewriting only the summary years a merge touched --------------------------------

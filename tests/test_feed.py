@@ -119,6 +119,19 @@ def test_full_rows_keep_other_columns(spark, tmp_path):
     assert new_ids.where(F.col("description").isNotNull()).count() == 0
 
 
+def test_runs_leave_fixed_columns_alone(spark, tmp_path, monkeypatch):
+    acc, fd = tables.accidents(spark, tables_dir("odd")), tables.feed(spark, tables_dir("odd"))
+    monkeypatch.setattr(merged_table, "PART_ROWS", acc.count() // 20)
+    merged = feed.merge_in_runs(spark, str(tmp_path), acc, fd)
+    assert spark_rows(merged) == spark_rows(feed.feed_upsert_merge(acc, fd))
+    # Each run writes only what deliveries carry, and a larger table has more partitions.
+    stored = spark.read.parquet(f"{tmp_path}/accidents")
+    assert not {"other", "description", "street"} & set(stored.columns)
+    assert {len(r.part) for r in stored.select("part").distinct().collect()} == {3}
+    whole = feed.store_merged_feed(acc, fd, str(tmp_path / "whole")).sparkSession.read.parquet(f"{tmp_path}/whole/accidents")
+    assert spark_rows(feed.stored_accidents(spark, str(tmp_path))) == spark_rows(whole)
+
+
 def test_merged_feed_is_stored_in_full(spark, tmp_path):
     acc, changes = tables.accidents(spark, tables_dir("odd")), tables.feed(spark, tables_dir("odd"))
     merged = feed.store_merged_feed(acc, changes, str(tmp_path))
